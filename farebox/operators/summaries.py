@@ -102,16 +102,11 @@ def vendor_mix(enriched: DataFrame) -> DataFrame:
 def _share_of_total(counts: DataFrame, count_col: str, partition: list[str]) -> DataFrame:
     """Add ``share_pct``: 100 * count over the partition's total, exactly rounded.
 
-    The total is a second, tiny aggregate joined back on the partition key
-    (or broadcast as one row when there is no key), so no window gathers all
-    groups into one task.
+    ``counts`` is already aggregated (one row per label), so the window sum
+    runs over a handful of rows per partition, not over trips.
     """
-    if partition:
-        totals = counts.groupBy(*partition).agg(F.sum(count_col).alias("_whole"))
-        out = counts.join(F.broadcast(totals), partition)
-    else:
-        totals = counts.agg(F.sum(count_col).alias("_whole")).withColumn("_one", F.lit(1))
-        out = counts.withColumn("_one", F.lit(1)).join(F.broadcast(totals), "_one").drop("_one")
+    total = F.sum(count_col).over(Window.partitionBy(*partition))
+    out = counts.withColumn("_whole", total)
     return out.withColumn("share_pct", rounded_pct(q(count_col), "_whole")).drop("_whole")
 
 
