@@ -62,8 +62,8 @@ def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast_zone_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast November 2025's hourly pickups per zone from June to October."""
-    return M.demand_forecast_zone_hourly(I.backfill_cleansed(spark, root), I.BACKFILL_START, TEST_MONTH)
+    """Forecast November 2025's hourly pickups per zone from the four weeks before it."""
+    return M.demand_forecast_zone_hourly(I.backfill_cleansed(spark, root), TEST_MONTH)
 
 
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:

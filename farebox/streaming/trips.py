@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from farebox.functions.rounding import round_div_sql
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_range, stamp_processed
@@ -26,11 +27,18 @@ from farebox.schema import ENRICHED_NAMES, EXPORT_NAMES, LANDING_MONTH, RAW_NAME
 from farebox.sources.landed import conform_raw
 
 
-def landed_stream(spark: SparkSession, sources: Sequence[tuple[str, str]], files_per_trigger: int = 1) -> DataFrame:
-    """Landed rows as a stream: one file stream per (folder, file-name pattern) layout."""
+def landed_stream(spark: SparkSession, sources: Sequence[tuple[str, str]], files_per_trigger: int = 1,
+                  schemas: dict[str, StructType] | None = None) -> DataFrame:
+    """Landed rows as a stream: one file stream per (folder, file-name pattern) layout.
+
+    A layout's file schema comes from ``schemas`` (by pattern) or from the
+    files already landed under it.
+    """
     streams = []
     for folder, pattern in sources:
-        schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+        schema = (schemas or {}).get(pattern)
+        if schema is None:
+            schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
         stream = (spark.readStream.schema(schema)
                   .option("pathGlobFilter", pattern)
                   .option("maxFilesPerTrigger", files_per_trigger)
@@ -86,23 +94,25 @@ def export_rows(enriched: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------------------- stateful aggregations
 
-DAILY_STATE = [
-    F.count(F.lit(1)).alias("total_trips"),
-    F.sum(F.col("passenger_count").cast("bigint")).alias("passengers"),
-    F.count("passenger_count").alias("passenger_rows"),
-    F.sum(F.col("trip_distance").cast("decimal(18,2)")).alias("distance"),
-    F.count("trip_distance").alias("distance_rows"),
-    F.sum(F.col("fare_amount").cast("decimal(18,2)")).alias("fares"),
-    F.count("fare_amount").alias("fare_rows"),
-    F.max("fare_amount").alias("max_fare"),
-    F.min("fare_amount").alias("min_fare"),
-    F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue"),
-]
+def daily_state_aggs() -> list:
+    """Exact sums and counts per day, from which the daily measures are rounded."""
+    return [
+        F.count(F.lit(1)).alias("total_trips"),
+        F.sum(F.col("passenger_count").cast("bigint")).alias("passengers"),
+        F.count("passenger_count").alias("passenger_rows"),
+        F.sum(F.col("trip_distance").cast("decimal(18,2)")).alias("distance"),
+        F.count("trip_distance").alias("distance_rows"),
+        F.sum(F.col("fare_amount").cast("decimal(18,2)")).alias("fares"),
+        F.count("fare_amount").alias("fare_rows"),
+        F.max("fare_amount").alias("max_fare"),
+        F.min("fare_amount").alias("min_fare"),
+        F.sum(F.col("total_amount").cast("decimal(18,2)")).alias("revenue"),
+    ]
 
 
 def daily_state(cleansed: DataFrame, key) -> DataFrame:
     """Exact running sums and counts per day: the state the daily measures are built from."""
-    return cleansed.groupBy(key).agg(*DAILY_STATE)
+    return cleansed.groupBy(key).agg(*daily_state_aggs())
 
 
 def daily_measures_from_state(state: DataFrame) -> DataFrame:
