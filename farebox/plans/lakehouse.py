@@ -74,7 +74,11 @@ class Lakehouse:
 
     def register(self, layer: str, name: str, fmt: str = "parquet", schema: T.StructType | None = None,
                  partition_by: Sequence[str] = ()) -> None:
-        """(Re)point the catalog table ``<layer>.<name>`` at the folder."""
+        """(Re)point the catalog table ``<layer>.<name>`` at the folder.
+
+        Given the schema, the table is declared with it; without, Spark
+        infers it from the files' footers.
+        """
         if self.catalog_prefix is None:
             return
         self.ensure_layers()
@@ -102,13 +106,13 @@ class Lakehouse:
                   fmt: str = "parquet") -> None:
         """Replace the whole table."""
         self._writer(df, fmt, partition_by).mode("overwrite").save(self.path(layer, name))
-        self.register(layer, name, fmt, df.schema if fmt == "json" else None, partition_by)
+        self.register(layer, name, fmt, df.schema, partition_by)
 
     def append(self, df: DataFrame, layer: str, name: str, partition_by: Sequence[str] = (),
                fmt: str = "parquet") -> None:
         """Append rows, creating the table if absent."""
         self._writer(df, fmt, partition_by).mode("append").save(self.path(layer, name))
-        self.register(layer, name, fmt, df.schema if fmt == "json" else None, partition_by)
+        self.register(layer, name, fmt, df.schema, partition_by)
 
     def replace_partition(self, df: DataFrame, layer: str, name: str, column: str, value: str,
                           fmt: str = "parquet", sub_partition_by: Sequence[str] = ()) -> None:
@@ -121,6 +125,7 @@ class Lakehouse:
         target = f"{self.path(layer, name)}/{column}={_escape_partition_value(value)}"
         rows = df.filter(F.col(column) == value).drop(column)
         self._writer(rows, fmt, sub_partition_by).mode("overwrite").save(target)
+        self.register(layer, name, fmt, df.schema, [column, *sub_partition_by])
 
     def replace_subpartitions(self, df: DataFrame, layer: str, name: str, outer: str, inner: str,
                               inner_value: str, outer_values_before: Sequence[str], fmt: str = "json") -> None:
@@ -145,8 +150,9 @@ class Lakehouse:
         """Replace a table that ``df`` itself reads: write a staging copy, then overwrite from it."""
         staging = self.path(layer, f"_staging_{name}_{uuid.uuid4().hex[:8]}")
         df.write.mode("overwrite").parquet(staging)
-        self.spark.read.parquet(staging).write.mode("overwrite").parquet(self.path(layer, name))
-        self.register(layer, name)
+        staged = self.spark.read.parquet(staging)
+        staged.write.mode("overwrite").parquet(self.path(layer, name))
+        self.register(layer, name, schema=staged.schema)
 
     # ------------------------------------------------------------------ reads
     def read(self, layer: str, name: str, fmt: str = "parquet", schema: T.StructType | None = None) -> DataFrame:

@@ -106,10 +106,14 @@ def export_rows(enriched: DataFrame) -> DataFrame:
 
 
 def _balanced(df: DataFrame, *cols: str) -> DataFrame:
-    """Cluster rows by partition columns, letting adaptive execution split big ones.
-
-    The rebalance hint keeps each output partition folder to a few files of
-    advisory size instead of one file per task per folder.
+    """Cluster rows by the export's partition columns before writing.
+
+    Each task would otherwise write one file into every vendor and month
+    folder it sees; the rebalance hint shuffles rows by those columns and
+    lets adaptive execution split large folders into files of advisory size.
+    Trip layers are not rebalanced: their input is already clustered by
+    month (landed files, month partitions), so tasks write to one or two
+    folders each and no shuffle is spent on file sizing.
     """
     return df.hint("rebalance", *cols)
 
@@ -120,13 +124,12 @@ def write_bronze(lake: Lakehouse, landed: DataFrame, at) -> None:
     """Replace bronze with every landed row, stamped with the load time."""
     lake.ensure_layers()
     bronze = stamp_processed(landed, at).select(*raw_schema().fieldNames())
-    lake.overwrite(_balanced(bronze, LANDING_MONTH), *BRONZE, partition_by=[LANDING_MONTH])
+    lake.overwrite(bronze, *BRONZE, partition_by=[LANDING_MONTH])
 
 
 def replace_bronze_month(lake: Lakehouse, landed: DataFrame, month: str, at) -> None:
     rows = stamp_processed(landed.filter(F.col(LANDING_MONTH) == month), at)
     lake.replace_partition(rows.select(*raw_schema().fieldNames()), *BRONZE, LANDING_MONTH, month)
-    lake.register(*BRONZE)
 
 
 # ---------------------------------------------------------------------------- zones
@@ -195,11 +198,11 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
     lake.ensure_layers()
     write_bronze(lake, inputs.landed, at)
     cleansed = with_pickup_month(cleanse_trips(filter_range(read_bronze(lake), PICKUP, start, end)))
-    lake.overwrite(_balanced(cleansed, YEAR_MONTH), *CLEANSED, partition_by=[YEAR_MONTH])
+    lake.overwrite(cleansed, *CLEANSED, partition_by=[YEAR_MONTH])
     if zones is not None:
         lake.overwrite(zones, *ZONES)
     enriched = with_pickup_month(enrich_trips(read_cleansed(lake), open_versions(read_zones(lake))))
-    lake.overwrite(_balanced(enriched, YEAR_MONTH), *ENRICHED, partition_by=[YEAR_MONTH])
+    lake.overwrite(enriched, *ENRICHED, partition_by=[YEAR_MONTH])
     daily = daily_trip_summary(read_enriched(lake)).withColumn(YEAR_MONTH, year_month("pickup_date"))
     lake.overwrite(daily, *GOLD, partition_by=[YEAR_MONTH])
     export = export_rows(read_enriched(lake))
@@ -227,16 +230,13 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
 
     cleansed = cleanse_trips(filter_month(read_bronze(lake), PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
-    lake.register(*CLEANSED)
 
     enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
     lake.replace_partition(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, YEAR_MONTH, month)
-    lake.register(*ENRICHED)
 
     month_rows = read_enriched(lake, month).drop(YEAR_MONTH)
     daily = daily_trip_summary(month_rows).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
-    lake.register(*GOLD)
 
     before = []
     if lake.exists(*EXPORT):
