@@ -392,3 +392,164 @@ ENRICH_TRIPS_ALL_VERSIONS_SQL = ("WITH " + LANDED_CTE + ","
                                  + cleansed_cte("2025-10-01 00:00:00", "2025-11-01 00:00:00")
                                  + ",\n" + zone_history_cte() + "," + enriched_cte("cleansed", "history")
                                  + "\nSELECT * FROM enriched")
+
+
+# ---------------------------------------------------------------------------- storage and zone-merge jobs
+
+_RAW_COLS = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, "
+             "store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, "
+             "tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, "
+             "cbd_congestion_fee")
+
+BRONZE_LOAD_SQL = LANDED_WITH + f"""
+SELECT {_RAW_COLS}, TIMESTAMPTZ '2026-01-10 00:00:00+00' AS processed_timestamp, landing_month FROM landed"""
+
+CLEANSE_MONTH_SQL = ("WITH " + LANDED_CTE + "," + cleansed_cte("2025-10-01 00:00:00", "2025-11-01 00:00:00")
+                     + "\nSELECT * FROM cleansed")
+
+ZONE_INITIAL_LOAD_SQL = """
+SELECT CAST(trim(LocationID) AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone,
+       TIMESTAMPTZ '2025-05-01 00:00:00+00' AS effective_date, CAST(NULL AS TIMESTAMPTZ) AS end_date
+FROM zone_snapshots WHERE snapshot_date = DATE '2025-05-01'"""
+
+# Refreshing the history of snapshots up to 2025-09-01 with 2025-11-01 at its own date equals the
+# history of every valid snapshot up to 2025-11-01.
+ZONE_REFRESH_SQL = "WITH " + zone_history_cte("2025-11-01") + "\nSELECT * FROM history"
+
+_MERGE_WITH = ("WITH " + zone_history_cte("2025-07-01") + """,
+snap AS (SELECT CAST(trim(LocationID) AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
+         FROM zone_snapshots WHERE snapshot_date = DATE '2025-09-01'),
+changed AS (
+  SELECT h.location_id FROM history h JOIN snap s ON s.location_id = h.location_id
+  WHERE h.end_date IS NULL AND (h.borough IS DISTINCT FROM s.borough OR h.zone IS DISTINCT FROM s.zone
+                                OR h.service_zone IS DISTINCT FROM s.service_zone))""")
+
+ZONE_CHANGED_KEYS_SQL = _MERGE_WITH + "\nSELECT location_id FROM changed"
+
+ZONE_EXPIRE_ROWS_SQL = _MERGE_WITH + """
+SELECT location_id, borough, zone, service_zone, effective_date,
+       CASE WHEN end_date IS NULL AND location_id IN (SELECT location_id FROM changed)
+            THEN TIMESTAMPTZ '2025-09-01 00:00:00+00' ELSE end_date END AS end_date
+FROM history"""
+
+ZONE_NEW_VERSIONS_SQL = _MERGE_WITH + """
+SELECT location_id, borough, zone, service_zone, TIMESTAMPTZ '2025-09-01 00:00:00+00' AS effective_date,
+       CAST(NULL AS TIMESTAMPTZ) AS end_date
+FROM snap WHERE location_id IN (SELECT location_id FROM changed)"""
+
+ZONE_NEW_KEYS_SQL = _MERGE_WITH + """
+SELECT location_id, borough, zone, service_zone, TIMESTAMPTZ '2025-09-01 00:00:00+00' AS effective_date,
+       CAST(NULL AS TIMESTAMPTZ) AS end_date
+FROM snap WHERE location_id NOT IN (SELECT location_id FROM history)"""
+
+QUARANTINE_INVALID_TRIPS_SQL = LANDED_WITH + f"""
+SELECT * FROM (
+  SELECT {_RAW_COLS}, landing_month,
+         CASE WHEN tpep_pickup_datetime < TIMESTAMP '2025-05-01 00:00:00'
+                OR tpep_pickup_datetime >= TIMESTAMP '2026-01-01 00:00:00' THEN 'pickup_out_of_range'
+              WHEN tpep_dropoff_datetime < tpep_pickup_datetime THEN 'dropoff_before_pickup'
+              WHEN tpep_dropoff_datetime > tpep_pickup_datetime + INTERVAL 24 HOUR THEN 'over_24_hours' END AS reason
+  FROM landed) WHERE reason IS NOT NULL"""
+
+LAYER_COUNTS_SQL = BACKFILL_WITH + """
+SELECT 'bronze' AS layer, count(*) AS row_count FROM landed
+UNION ALL SELECT 'cleansed', count(*) FROM cleansed
+UNION ALL SELECT 'enriched', count(*) FROM enriched
+UNION ALL SELECT 'gold', count(DISTINCT CAST(tpep_pickup_datetime AS DATE)) FROM enriched"""
+
+LAYER_MONTH_RECONCILIATION_SQL = BACKFILL_WITH + """
+SELECT 'bronze' AS layer, strftime(tpep_pickup_datetime, '%Y-%m') AS year_month, count(*) AS total_records
+FROM landed GROUP BY 2
+UNION ALL SELECT 'cleansed', strftime(tpep_pickup_datetime, '%Y-%m'), count(*) FROM cleansed GROUP BY 2
+UNION ALL SELECT 'enriched', strftime(tpep_pickup_datetime, '%Y-%m'), count(*) FROM enriched GROUP BY 2
+UNION ALL SELECT 'gold', strftime(tpep_pickup_datetime, '%Y-%m'), count(*) FROM enriched GROUP BY 2"""
+
+_EXPORT_SELECT = """
+SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_mins, passenger_count, trip_distance, rate_type,
+       store_and_fwd_flag, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount,
+       improvement_surcharge, total_amount, congestion_surcharge, airport_fee, cbd_congestion_fee,
+       processed_timestamp, pu_zone, pu_borough, do_zone, do_borough, vendor,
+       strftime(tpep_pickup_datetime, '%Y-%m') AS year_month"""
+
+EXPORT_TRIPS_JSON_SQL = BACKFILL_WITH + _EXPORT_SELECT + "\nFROM enriched"
+
+_DECEMBER_WITH = (cleansed_cte("2025-12-01 00:00:00", "2026-01-01 00:00:00", name="dec_cleansed",
+                               processed="2026-02-15 06:00:00+00")
+                  + ",\n" + zone_history_cte("2026-02-15")
+                  + ",\nopen_zones AS (SELECT * FROM history WHERE end_date IS NULL),"
+                  + enriched_cte("dec_cleansed", "open_zones", name="dec_enriched"))
+
+EXPORT_TRIPS_JSON_APPEND_SQL = (BACKFILL_WITH + "," + _DECEMBER_WITH + _EXPORT_SELECT + "\nFROM enriched\nUNION ALL"
+                                + _EXPORT_SELECT
+                                + "\nFROM dec_enriched WHERE tpep_pickup_datetime > TIMESTAMP '2025-12-01 00:00:00'")
+
+MONTHLY_LOAD_SQL = ("WITH " + LANDED_CTE + "," + _DECEMBER_WITH + f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {DAILY_MEASURES} FROM dec_enriched GROUP BY 1""")
+
+MONTHLY_CATCH_UP_SQL = LANDED_WITH + """,
+finished AS (
+  SELECT landing_month FROM (SELECT DISTINCT landing_month, layer FROM load_log
+                             WHERE status = 'succeeded' AND layer IN ('landing', 'bronze', 'silver_cleansed',
+                                                                      'silver_enriched', 'gold', 'export'))
+  GROUP BY 1 HAVING count(*) = 6),
+todo AS (SELECT DISTINCT landing_month FROM landed WHERE landing_month NOT IN (SELECT landing_month FROM finished))
+SELECT t.landing_month,
+       (SELECT count(*) FROM landed l WHERE l.landing_month = t.landing_month) AS bronze_rows,
+       (SELECT count(*) FROM landed l WHERE l.landing_month <= t.landing_month
+          AND strftime(l.tpep_pickup_datetime, '%Y-%m') = t.landing_month) AS cleansed_rows,
+       (SELECT count(*) FROM landed l WHERE l.landing_month <= t.landing_month
+          AND strftime(l.tpep_pickup_datetime, '%Y-%m') = t.landing_month) AS enriched_rows,
+       (SELECT count(DISTINCT CAST(l.tpep_pickup_datetime AS DATE)) FROM landed l
+          WHERE l.landing_month <= t.landing_month
+          AND strftime(l.tpep_pickup_datetime, '%Y-%m') = t.landing_month) AS gold_days
+FROM todo t"""
+
+ENRICH_TRIPS_POINT_IN_TIME_SQL = ("WITH " + LANDED_CTE + ","
+                                  + cleansed_cte("2025-05-01 00:00:00", "2026-01-01 00:00:00") + ",\n"
+                                  + zone_history_cte() + """
+SELECT c.* EXCLUDE (pu_location_id, do_location_id), p.zone AS pu_zone, p.borough AS pu_borough,
+       d.zone AS do_zone, d.borough AS do_borough
+FROM cleansed c
+LEFT JOIN history p ON c.pu_location_id = p.location_id
+  AND p.effective_date <= timezone('UTC', c.tpep_pickup_datetime)
+  AND (p.end_date IS NULL OR p.end_date > timezone('UTC', c.tpep_pickup_datetime))
+LEFT JOIN history d ON c.do_location_id = d.location_id
+  AND d.effective_date <= timezone('UTC', c.tpep_pickup_datetime)
+  AND (d.end_date IS NULL OR d.end_date > timezone('UTC', c.tpep_pickup_datetime))""")
+
+# The older monthly chain after the backfill: December's landed rows are appended to a bronze that
+# already holds them, and trips join every zone version after the 2026-01-01 snapshot is applied.
+MONTHLY_LOAD_AS_REFERENCE_SQL = "WITH " + LANDED_CTE + """,
+bronze AS (SELECT * FROM landed UNION ALL SELECT * FROM landed WHERE landing_month = '2025-12'),
+dec_rows AS (SELECT * FROM bronze WHERE tpep_pickup_datetime >= TIMESTAMP '2025-12-01 00:00:00'
+                                     AND tpep_pickup_datetime < TIMESTAMP '2026-01-01 00:00:00'),
+""" + cleansed_cte("2025-12-01 00:00:00", "2026-01-01 00:00:00").replace("FROM landed", "FROM dec_rows") + """,
+before AS (SELECT CAST(trim(LocationID) AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
+           FROM zone_snapshots WHERE snapshot_date = DATE '2025-11-01'),
+after AS (SELECT CAST(trim(LocationID) AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
+          FROM zone_snapshots WHERE snapshot_date = DATE '2026-01-01'),
+versions AS (
+  SELECT * FROM before
+  UNION ALL
+  SELECT a.* FROM after a LEFT JOIN before b ON b.location_id = a.location_id
+  WHERE b.location_id IS NULL OR a.borough IS DISTINCT FROM b.borough OR a.zone IS DISTINCT FROM b.zone
+     OR a.service_zone IS DISTINCT FROM b.service_zone),""" + enriched_cte("cleansed", "versions") + f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {DAILY_MEASURES}
+FROM enriched WHERE tpep_pickup_datetime > TIMESTAMP '2025-12-01 00:00:00' GROUP BY 1"""
+
+# ---------------------------------------------------------------------------- streaming jobs
+
+STREAM_DAILY_SUMMARY_SQL = ("WITH " + LANDED_CTE + ","
+                            + cleansed_cte("2025-05-01 00:00:00", "2026-01-01 00:00:00") + f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, {DAILY_MEASURES} FROM cleansed GROUP BY 1""")
+
+STREAM_DEDUP_TRIPS_SQL = DEDUP_TRIPS_SQL
+
+STREAM_ZONE_HOUR_WINDOWS_SQL = LANDED_WITH + """,
+kept AS (SELECT time_bucket(INTERVAL 30 MINUTE, tpep_pickup_datetime) AS b, PULocationID FROM landed
+         WHERE tpep_pickup_datetime >= TIMESTAMP '2025-05-01 00:00:00'
+           AND tpep_pickup_datetime < TIMESTAMP '2026-01-01 00:00:00' AND PULocationID IS NOT NULL),
+spread AS (SELECT b AS window_start, PULocationID FROM kept
+           UNION ALL SELECT b - INTERVAL 30 MINUTE, PULocationID FROM kept)
+SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, PULocationID, count(*) AS trips
+FROM spread GROUP BY 1, 3"""
