@@ -198,10 +198,10 @@ def monthly_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return catch_up(lake, inp, log, dt.datetime(2026, 2, 15, 6, 0, tzinfo=UTC))
 
 
-def monthly_load_as_reference(spark: SparkSession, root: str) -> DataFrame:
+def monthly_load_appending(spark: SparkSession, root: str) -> DataFrame:
     """The older monthly chain (appends, every zone version, strict gold bound) after a backfill."""
     inp = I.trip_inputs(spark, root)
-    lake, _ = _backfill(spark, root, "monthly_load_as_reference")
+    lake, _ = _backfill(spark, root, "monthly_load_appending")
     return run_month_appending(lake, inp, MONTHLY_AS_OF, MONTHLY_AT, zone_at=dt.datetime(2026, 1, 1))
 
 
@@ -264,9 +264,9 @@ def zone_history_job(spark: SparkSession, root: str) -> DataFrame:
     return _zone_job(spark, root, "zone_history", True)
 
 
-def zone_history_as_reference(spark: SparkSession, root: str) -> DataFrame:
+def zone_history_null_blind(spark: SparkSession, root: str) -> DataFrame:
     """The zone history when a change to or from NULL alone is not seen as a change."""
-    return _zone_job(spark, root, "zone_history_as_reference", False)
+    return _zone_job(spark, root, "zone_history_null_blind", False)
 
 
 def zone_initial_load(spark: SparkSession, root: str) -> DataFrame:

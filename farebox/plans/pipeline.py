@@ -36,7 +36,7 @@ from farebox.operators.scd2 import (
 from farebox.operators.summaries import daily_trip_summary
 from farebox.plans.lakehouse import Lakehouse
 from farebox.schema import (
-    CLEANSED_NAMES, DAILY_NAMES, ENRICHED_NAMES, EXPORT_NAMES, LANDING_MONTH, YEAR_MONTH,
+    DAILY_NAMES, EXPORT_NAMES, LANDING_MONTH, YEAR_MONTH,
     export_schema, raw_schema,
 )
 from farebox.sources.load_log import LAYERS as LOG_LAYERS

@@ -519,7 +519,7 @@ LEFT JOIN history d ON c.do_location_id = d.location_id
 
 # The older monthly chain after the backfill: December's landed rows are appended to a bronze that
 # already holds them, and trips join every zone version after the 2026-01-01 snapshot is applied.
-MONTHLY_LOAD_AS_REFERENCE_SQL = "WITH " + LANDED_CTE + """,
+MONTHLY_LOAD_APPENDING_SQL = "WITH " + LANDED_CTE + """,
 bronze AS (SELECT * FROM landed UNION ALL SELECT * FROM landed WHERE landing_month = '2025-12'),
 dec_rows AS (SELECT * FROM bronze WHERE tpep_pickup_datetime >= TIMESTAMP '2025-12-01 00:00:00'
                                      AND tpep_pickup_datetime < TIMESTAMP '2026-01-01 00:00:00'),

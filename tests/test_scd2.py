@@ -101,3 +101,36 @@ def test_history_laws_on_real_snapshots(spark, sf001):
     assert zone_change_log(hist).count() == len(rows) - len(by_key)
     valid_at = zones_as_of(hist, "2025-10-15T00:00:00")
     assert valid_at.count() == valid_at.select("location_id").distinct().count()
+
+
+def _fold_in_python(rows):
+    """Brute force: apply valid snapshots in date order, a change needing non-NULL values on both sides."""
+    by_date: dict = {}
+    for r in rows:
+        by_date.setdefault(r.snapshot_date, []).append(r)
+    history: dict[int, list[dict]] = {}
+    for day in sorted(by_date):
+        snap = by_date[day]
+        keys = [r.LocationID.strip() if r.LocationID is not None else "" for r in snap]
+        if any(not k.lstrip("+-").isdigit() for k in keys) or len({int(k) for k in keys}) != len(keys):
+            continue
+        at = dt.datetime(day.year, day.month, day.day)
+        for key, r in zip(keys, snap):
+            values = (r.Borough, r.Zone, r.service_zone)
+            versions = history.setdefault(int(key), [])
+            if not versions:
+                versions.append({"values": values, "start": at, "end": None})
+                continue
+            current = versions[-1]
+            if any(a is not None and b is not None and a != b for a, b in zip(current["values"], values)):
+                current["end"] = at
+                versions.append({"values": values, "start": at, "end": None})
+    return sorted((k, *v["values"], v["start"], v["end"]) for k, vs in history.items() for v in vs)
+
+
+def test_null_blind_history_matches_a_python_fold(spark, sf001):
+    from farebox.plans.inputs import snapshots
+    snaps = snapshots(spark, sf001)
+    got = sorted((r.location_id, r.borough, r.zone, r.service_zone, r.effective_date, r.end_date)
+                 for r in zone_history(snaps, null_safe=False).collect())
+    assert got == _fold_in_python(snaps.collect())
