@@ -11,7 +11,9 @@ from farebox.functions.codes import (
     PAYMENT_TYPE_DEFAULT, PAYMENT_TYPE_LABELS, RATE_TYPE_DEFAULT, RATE_TYPE_LABELS,
     VENDOR_DEFAULT, VENDOR_LABELS, decode,
 )
-from farebox.functions.time import duration_minutes, instant, month_bounds, month_of, ntz
+from farebox.functions.time import (
+    duration_minutes, instant, lagged_month, lagged_month_start, month_bounds, month_of, ntz,
+)
 from farebox.schema import CLEANSED_NAMES, PROCESSED
 
 PICKUP = "tpep_pickup_datetime"
@@ -55,6 +57,37 @@ def filter_after(df: DataFrame, col: str, start) -> DataFrame:
     return df.filter(F.col(col) > _bound(start))
 
 
+def decode_vendor(df: DataFrame) -> DataFrame:
+    """Add ``vendor``, the label of ``VendorID``."""
+    return df.withColumn("vendor", decode("VendorID", VENDOR_LABELS, VENDOR_DEFAULT))
+
+
+def decode_rate_type(df: DataFrame) -> DataFrame:
+    """Add ``rate_type``, the label of ``RatecodeID``."""
+    return df.withColumn("rate_type", decode("RatecodeID", RATE_TYPE_LABELS, RATE_TYPE_DEFAULT))
+
+
+def decode_payment_type(df: DataFrame) -> DataFrame:
+    """Replace the ``payment_type`` code with its label."""
+    return df.withColumn("payment_type", decode("payment_type", PAYMENT_TYPE_LABELS, PAYMENT_TYPE_DEFAULT))
+
+
+def with_duration(df: DataFrame, start: str = PICKUP, end: str = DROPOFF,
+                  name: str = "trip_duration_mins") -> DataFrame:
+    """Add whole trip minutes, truncated toward zero."""
+    return df.withColumn(name, duration_minutes(start, end))
+
+
+def with_lagged_month(df: DataFrame, col: str, lag: int = 2, name: str = "lagged_month") -> DataFrame:
+    """Add the ``yyyy-MM`` of the month ``lag`` months before ``col``."""
+    return df.withColumn(name, lagged_month(col, lag))
+
+
+def with_lagged_month_start(df: DataFrame, col: str, lag: int = 2, name: str = "lagged_month_start") -> DataFrame:
+    """Add the first day of the month ``lag`` months before ``col``."""
+    return df.withColumn(name, lagged_month_start(col, lag))
+
+
 def cleanse_trips(raw: DataFrame) -> DataFrame:
     """Decode codes, compute trip minutes and rename the location ids.
 

@@ -37,18 +37,26 @@ def _prefixed(lookup: DataFrame, side: str) -> DataFrame:
     )
 
 
+def join_pickup_zone(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left-join ``pu_location_id`` to the lookup, adding ``pu_zone`` and ``pu_borough``."""
+    return trips.join(_prefixed(lookup, "pu"), "pu_location_id", "left")
+
+
+def join_dropoff_zone(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Left-join ``do_location_id`` to the lookup, adding ``do_zone`` and ``do_borough``."""
+    return trips.join(_prefixed(lookup, "do"), "do_location_id", "left")
+
+
 def enrich_trips(trips: DataFrame, zones: DataFrame, max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Left-join pickup and dropoff ids to every zone row given, then drop the ids.
 
     Unknown or NULL ids keep the trip with NULL names.  Given several
     versions of a zone, a trip matches each of them (m pickup versions and
     n dropoff versions give m x n rows); pass :func:`open_versions` for one
-    row per trip.
+    row per trip.  Both joins use one (size-checked, broadcast) lookup.
     """
     lookup = bounded_broadcast(zones.select("location_id", "zone", "borough"), max_broadcast_rows)
-    out = (trips
-           .join(_prefixed(lookup, "pu"), "pu_location_id", "left")
-           .join(_prefixed(lookup, "do"), "do_location_id", "left"))
+    out = join_dropoff_zone(join_pickup_zone(trips, lookup), lookup)
     return out.select(*ENRICHED_NAMES)
 
 

@@ -28,6 +28,17 @@ def with_year_month(df: DataFrame, col: str = PICKUP, name: str = "year_month")
     return df.withColumn(name, year_month(col))
 
 
+def round_measures(df: DataFrame, places: dict[str, int]) -> DataFrame:
+    """Round columns half away from zero (``round``, not banker's ``bround``).
+
+    Doubles are rounded as the exact decimals they print as.
+    """
+    out = df
+    for name, digits in places.items():
+        out = out.withColumn(name, F.round(F.col(name).cast("decimal(38,10)"), digits).cast("double"))
+    return out
+
+
 def daily_measures() -> list:
     """The seven daily measures of the gold summary."""
     return [

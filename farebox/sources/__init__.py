@@ -4,6 +4,8 @@ from farebox.sources.landed import (
     conform_raw,
     landed_months,
     read_landed,
+    read_month_folder,
+    read_month_folders,
     scan_months,
     scan_new_months,
 )
@@ -11,6 +13,7 @@ from farebox.sources.load_log import read_load_log
 from farebox.sources.zones import read_zone_csv, read_zone_snapshots
 
 __all__ = [
-    "conform_raw", "landed_months", "read_landed", "scan_months", "scan_new_months",
+    "conform_raw", "landed_months", "read_landed", "read_month_folder", "read_month_folders", "scan_months",
+    "scan_new_months",
     "read_load_log", "read_zone_csv", "read_zone_snapshots",
 ]

@@ -57,6 +57,28 @@ def read_landed(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
     return out
 
 
+def read_month_folder(spark: SparkSession, landing_root: str, month: str) -> DataFrame:
+    """Read one month's landed folder (``<landing_root>/<yyyy-MM>/``) as raw rows.
+
+    The landing month is the folder's name.
+    """
+    df = spark.read.parquet(f"{landing_root.rstrip('/')}/{month}")
+    return conform_raw(df.withColumn(LANDING_MONTH, F.lit(month)))
+
+
+def read_month_folders(spark: SparkSession, landing_root: str, pattern: str = "[0-9][0-9][0-9][0-9]-[0-9][0-9]") -> DataFrame:
+    """Read every month folder under ``landing_root`` in one scan, as raw rows.
+
+    The landing month comes from each row's file path (the folder name), so
+    one glob scan serves all months of one file layout.  Months whose files
+    disagree in column types should be read per layout and combined with
+    :func:`read_landed` instead.
+    """
+    df = spark.read.parquet(f"{landing_root.rstrip('/')}/{pattern}")
+    month = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2})/[^/]*$", 1)
+    return conform_raw(df.withColumn(LANDING_MONTH, month))
+
+
 def landed_months(landed: DataFrame) -> DataFrame:
     """Distinct landing months present in the landed rows."""
     return landed.select(LANDING_MONTH).distinct()

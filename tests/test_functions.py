@@ -70,3 +70,24 @@ def test_average_of_all_null_values_is_null(spark):
     df = spark.createDataFrame([(1, None), (1, None)], "g int, p bigint")
     row = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"), rounded_mean("p", 1, amount=False).alias("a")).first()
     assert row["n"] == 2 and row["a"] is None
+
+
+def test_month_folders_carry_their_month(spark, sf0001, tmp_path):
+    from farebox.sources.landed import read_landed, read_month_folder, read_month_folders
+    from farebox.plans.inputs import trip_paths
+    current = spark.read.parquet(trip_paths(sf0001)[0])
+    for month in ("2025-10", "2025-11"):
+        (current.filter(F.col("landing_month") == month).drop("landing_month")
+         .write.parquet(str(tmp_path / month)))
+    both = read_month_folders(spark, str(tmp_path))
+    expected = read_landed(spark, trip_paths(sf0001)[:1]).filter(F.col("landing_month").isin("2025-10", "2025-11"))
+    assert sorted(map(repr, both.collect())) == sorted(map(repr, expected.collect()))
+    one = read_month_folder(spark, str(tmp_path), "2025-11")
+    assert one.count() == expected.filter(F.col("landing_month") == "2025-11").count()
+
+
+def test_round_measures_rounds_ties_away_from_zero(spark):
+    from farebox.operators.summaries import round_measures
+    df = spark.createDataFrame([(1.005, -2.675, 0.125)], "a double, b double, c double")
+    row = round_measures(df, {"a": 2, "b": 2, "c": 2}).first()
+    assert (row.a, row.b, row.c) == (1.01, -2.68, 0.13)
