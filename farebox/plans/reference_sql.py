@@ -553,3 +553,27 @@ spread AS (SELECT b AS window_start, PULocationID FROM kept
            UNION ALL SELECT b - INTERVAL 30 MINUTE, PULocationID FROM kept)
 SELECT window_start, window_start + INTERVAL 60 MINUTE AS window_end, PULocationID, count(*) AS trips
 FROM spread GROUP BY 1, 3"""
+
+# ---------------------------------------------------------------------------- landed schemas
+
+_RAW_TYPES = [("VendorID", "int"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),
+              ("passenger_count", "bigint"), ("trip_distance", "double"), ("RatecodeID", "bigint"),
+              ("store_and_fwd_flag", "string"), ("PULocationID", "int"), ("DOLocationID", "int"),
+              ("payment_type", "bigint"), ("fare_amount", "double"), ("extra", "double"), ("mta_tax", "double"),
+              ("tip_amount", "double"), ("tolls_amount", "double"), ("improvement_surcharge", "double"),
+              ("total_amount", "double"), ("congestion_surcharge", "double"), ("airport_fee", "double"),
+              ("cbd_congestion_fee", "double")]
+
+LANDING_SCHEMA_REPORT_SQL = """
+WITH raw(raw_column, raw_type) AS (VALUES """ + ", ".join(f"('{n}', '{t}')" for n, t in _RAW_TYPES) + """),
+tables(source_table) AS (VALUES ('trip_records'), ('trip_records_legacy')),
+cols AS (
+  SELECT table_name AS source_table, column_name,
+         CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        ELSE lower(data_type) END AS source_type
+  FROM information_schema.columns WHERE table_name IN ('trip_records', 'trip_records_legacy'))
+SELECT t.source_table, r.raw_column, c.column_name AS found_as, c.source_type,
+       coalesce(c.source_type = r.raw_type, false) AS same_type
+FROM tables t CROSS JOIN raw r
+LEFT JOIN cols c ON c.source_table = t.source_table AND lower(c.column_name) = lower(r.raw_column)"""
