@@ -64,6 +64,23 @@ class Lakehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs.exists(jpath)
 
+    def partition_values(self, layer: str, name: str, outer: str, inner: str, inner_value: str) -> list[str]:
+        """Values of ``outer`` whose folder holds ``inner = inner_value``, from a folder listing.
+
+        Reads only file-system metadata (one glob), never the files.
+        """
+        jvm = self.spark.sparkContext._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(
+            f"{self.path(layer, name)}/{outer}=*/{inner}={_escape_partition_value(inner_value)}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        statuses = fs.globStatus(pattern) or []
+        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        values = []
+        for status in statuses:
+            folder = status.getPath().getParent().getName()
+            values.append(unescape(folder.split("=", 1)[1]))
+        return sorted(values)
+
     def ensure_layers(self) -> None:
         """Create the layer databases if absent."""
         if self.catalog_prefix is None:

@@ -238,10 +238,7 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     daily = daily_trip_summary(month_rows).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
 
-    before = []
-    if lake.exists(*EXPORT):
-        before = [r[0] for r in read_export(lake).filter(F.col(YEAR_MONTH) == month)
-                  .select("vendor").distinct().collect()]
+    before = lake.partition_values(*EXPORT, "vendor", YEAR_MONTH, month) if lake.exists(*EXPORT) else []
     lake.replace_subpartitions(export_rows(month_rows), *EXPORT, "vendor", YEAR_MONTH, month, before)
     lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=["vendor", YEAR_MONTH])
     return read_gold(lake, month).select(*DAILY_NAMES)
