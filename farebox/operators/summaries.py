@@ -28,6 +28,20 @@ def with_year_month(df: DataFrame, col: str = PICKUP, name: str = "year_month")
     return df.withColumn(name, year_month(col))
 
 
+def unnamed_zone_trips_monthly(enriched: DataFrame) -> DataFrame:
+    """Per pickup month: trips whose pickup or dropoff zone got no name.
+
+    A trip gets no name when its zone id is NULL, unknown to the zone
+    dimension, or has no current version: gaps a dimension refresh should
+    close.
+    """
+    counts = (enriched.groupBy(year_month(PICKUP).alias("year_month"))
+              .agg(F.count(F.lit(1)).alias("trips"),
+                   F.count(F.when(F.col("pu_zone").isNull(), 1)).alias("unnamed_pickups"),
+                   F.count(F.when(F.col("do_zone").isNull(), 1)).alias("unnamed_dropoffs")))
+    return counts.withColumn("unnamed_pickup_pct", rounded_pct("unnamed_pickups", "trips"))
+
+
 def round_measures(df: DataFrame, places: dict[str, int]) -> DataFrame:
     """Round columns half away from zero (``round``, not banker's ``bround``).
 

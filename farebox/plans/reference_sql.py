@@ -577,3 +577,10 @@ SELECT t.source_table, r.raw_column, c.column_name AS found_as, c.source_type,
        coalesce(c.source_type = r.raw_type, false) AS same_type
 FROM tables t CROSS JOIN raw r
 LEFT JOIN cols c ON c.source_table = t.source_table AND lower(c.column_name) = lower(r.raw_column)"""
+
+UNNAMED_ZONE_TRIPS_MONTHLY_SQL = BACKFILL_WITH + f"""
+SELECT year_month, trips, unnamed_pickups, unnamed_dropoffs, {pct_sql('unnamed_pickups', 'trips')} AS unnamed_pickup_pct
+FROM (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS year_month, count(*) AS trips,
+             count(*) FILTER (WHERE pu_zone IS NULL) AS unnamed_pickups,
+             count(*) FILTER (WHERE do_zone IS NULL) AS unnamed_dropoffs
+      FROM enriched GROUP BY 1)"""

@@ -105,6 +105,11 @@ def borough_vendor_pivot(spark: SparkSession, root: str) -> DataFrame:
     return S.borough_vendor_pivot(I.backfill_enriched(spark, root))
 
 
+def unnamed_zone_trips_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill trips per month whose pickup or dropoff zone has no name."""
+    return S.unnamed_zone_trips_monthly(I.backfill_enriched(spark, root))
+
+
 def speed_outliers(spark: SparkSession, root: str) -> DataFrame:
     return S.speed_outliers(I.backfill_cleansed(spark, root))
 
