@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,28 +60,31 @@ class Lakehouse:
     def database(self, layer: str) -> str:
         return f"{self.catalog_prefix}{layer}"
 
+    def _listing(self, pattern: str) -> DataFrame:
+        """Paths of the data files under a folder or glob (file metadata only, no contents)."""
+        return (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                .load(pattern).select("path"))
+
     def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(layer, name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jpath)
+        """Whether the table's folder holds any data file."""
+        try:
+            return self._listing(self.path(layer, name)).limit(1).count() > 0
+        except AnalysisException:
+            return False
 
     def partition_values(self, layer: str, name: str, outer: str, inner: str, inner_value: str) -> list[str]:
-        """Values of ``outer`` whose folder holds ``inner = inner_value``, from a folder listing.
+        """Values of ``outer`` whose folder holds ``inner = inner_value`` data files.
 
-        Reads only file-system metadata (one glob), never the files.
+        Lists file paths only (a ``binaryFile`` scan of the ``path`` column),
+        never the files' contents.
         """
-        jvm = self.spark.sparkContext._jvm
-        pattern = jvm.org.apache.hadoop.fs.Path(
-            f"{self.path(layer, name)}/{outer}=*/{inner}={_escape_partition_value(inner_value)}")
-        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        statuses = fs.globStatus(pattern) or []
-        unescape = jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
-        values = []
-        for status in statuses:
-            folder = status.getPath().getParent().getName()
-            values.append(unescape(folder.split("=", 1)[1]))
-        return sorted(values)
+        pattern = f"{self.path(layer, name)}/{outer}=*/{inner}={_escape_partition_value(inner_value)}"
+        try:
+            files = self._listing(pattern)
+            folders = files.select(F.regexp_extract("path", rf"/{outer}=([^/]*)/{inner}=", 1).alias("v")).distinct()
+            return sorted(unquote(r.v) for r in folders.collect())
+        except AnalysisException:
+            return []
 
     def ensure_layers(self) -> None:
         """Create the layer databases if absent."""

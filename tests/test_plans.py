@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 from farebox.plans import inputs as I
 from farebox.plans import reports
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain()`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_pickup_window_reaches_the_parquet_scans(spark, sf001):
