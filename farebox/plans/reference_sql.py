@@ -584,3 +584,19 @@ FROM (SELECT strftime(tpep_pickup_datetime, '%Y-%m') AS year_month, count(*) AS
              count(*) FILTER (WHERE pu_zone IS NULL) AS unnamed_pickups,
              count(*) FILTER (WHERE do_zone IS NULL) AS unnamed_dropoffs
       FROM enriched GROUP BY 1)"""
+
+# ---------------------------------------------------------------------------- zone link groups
+
+ZONE_LINK_GROUPS_SQL = BACKFILL_WITH.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+trips AS (SELECT pu_location_id AS a, do_location_id AS b FROM cleansed
+          WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL),
+total AS (SELECT count(*) AS t FROM trips),
+nodes AS (SELECT a AS id FROM trips UNION SELECT b FROM trips),
+pairs AS (SELECT least(a, b) AS a, greatest(a, b) AS b, count(*) AS w FROM trips WHERE a <> b GROUP BY 1, 2),
+strong AS (SELECT a, b FROM pairs, total WHERE w * 2000 >= t),
+edges AS (SELECT a, b FROM strong UNION ALL SELECT b, a FROM strong),
+reach(node, other) AS (
+  SELECT id, id FROM nodes
+  UNION
+  SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other)
+SELECT CAST(node AS INTEGER) AS location_id, CAST(min(other) AS INTEGER) AS group_id FROM reach GROUP BY node"""
