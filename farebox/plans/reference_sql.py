@@ -600,3 +600,24 @@ reach(node, other) AS (
   UNION
   SELECT r.node, e.b FROM reach r JOIN edges e ON e.a = r.other)
 SELECT CAST(node AS INTEGER) AS location_id, CAST(min(other) AS INTEGER) AS group_id FROM reach GROUP BY node"""
+
+# ---------------------------------------------------------------------------- zone flow rank
+
+# PageRank with uniform teleport and dangling mass equals x / sum(x) for
+# x = 0.85 * P^T x + 0.15 / N; 300 steps shrink the error below double precision.
+ZONE_FLOW_RANK_SQL = BACKFILL_WITH.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+trips AS (SELECT pu_location_id AS a, do_location_id AS b FROM cleansed
+          WHERE pu_location_id IS NOT NULL AND do_location_id IS NOT NULL),
+nodes AS (SELECT a AS id FROM trips UNION SELECT b FROM trips),
+n AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM nodes),
+links AS (SELECT a AS src, b AS dst, count(*) AS w FROM trips GROUP BY 1, 2),
+share AS (
+  SELECT src, dst, w / sum(w) OVER (PARTITION BY src) AS p FROM links
+  UNION ALL SELECT id, id, 0.0 FROM nodes),
+pr(iter, id, x) AS (
+  SELECT 0, id, 0.15 / n FROM nodes, n
+  UNION ALL
+  SELECT any_value(pr.iter) + 1, s.dst, any_value(0.15 / n.n) + 0.85 * sum(pr.x * s.p)
+  FROM pr JOIN share s ON s.src = pr.id CROSS JOIN n
+  WHERE pr.iter < 300 GROUP BY s.dst)
+SELECT CAST(id AS INTEGER) AS location_id, x / sum(x) OVER () AS rank FROM pr WHERE iter = 300"""
