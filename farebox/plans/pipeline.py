@@ -290,9 +290,14 @@ def catch_up(lake: Lakehouse, inputs: TripInputs, log: DataFrame, at, lag: int =
 
     Each month is loaded by :func:`run_month` with ``as_of`` in the month
     ``lag`` months later; partition replacement makes a month that stopped
-    midway end as if loaded once.  Returns, per month loaded, the stored row
-    counts of its bronze, cleansed and enriched partitions and its gold days.
+    midway end as if loaded once.  Runs are logged to the lakehouse's own
+    load log, which is read together with ``log``, so a catch-up that stops
+    part way resumes with the first month it did not finish.  Returns, per
+    month loaded, the stored row counts of its bronze, cleansed and enriched
+    partitions and its gold days.
     """
+    if lake.exists(*LOAD_LOG):
+        log = log.unionByName(lake.read(*LOAD_LOG).select(*log.columns))
     done = finished_months(log)
     todo_rows = inputs.landed.select(LANDING_MONTH).distinct().join(done, LANDING_MONTH, "left_anti")
     todo = sorted(r[0] for r in todo_rows.collect())

@@ -116,3 +116,15 @@ def test_two_versions_multiply_only_on_all_versions(spark):
     trips = trips.select(*CLEANSED_NAMES)
     assert enrich_trips(trips, zones).count() == 4
     assert enrich_trips(trips, open_versions(zones)).count() == 1
+
+
+def test_catch_up_resumes_after_its_own_runs(spark, sf0001):
+    from farebox.plans.pipeline import catch_up
+    inp = I.trip_inputs(spark, sf0001)
+    lake = _lake(spark)
+    log = I.load_log(spark, sf0001)
+    write_bronze(lake, inp.landed.filter(F.col("landing_month") <= "2025-10"), I.BACKFILL_AT)
+    first = {r.landing_month for r in catch_up(lake, inp, log, dt.datetime(2026, 2, 15, 6)).collect()}
+    assert first == {"2025-11", "2025-12"}
+    again = catch_up(lake, inp, log, dt.datetime(2026, 2, 15, 6)).collect()
+    assert again == []
