@@ -52,6 +52,7 @@ class Lakehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.catalog_prefix = catalog_prefix
+        self._layers_ready = False
 
     # ------------------------------------------------------------------ naming
     def path(self, layer: str, name: str) -> str:
@@ -87,12 +88,13 @@ class Lakehouse:
             return []
 
     def ensure_layers(self) -> None:
-        """Create the layer databases if absent."""
-        if self.catalog_prefix is None:
+        """Create the layer databases if absent (once per lakehouse object)."""
+        if self.catalog_prefix is None or self._layers_ready:
             return
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database(layer)}` "
                            f"LOCATION '{self.root}/{layer}'")
+        self._layers_ready = True
 
     def register(self, layer: str, name: str, fmt: str = "parquet", schema: T.StructType | None = None,
                  partition_by: Sequence[str] = ()) -> None:

@@ -35,6 +35,7 @@ from farebox.operators.scd2 import (
 )
 from farebox.operators.summaries import daily_trip_summary
 from farebox.plans.lakehouse import Lakehouse
+from farebox.session import ensure_checkpoint_dir
 from farebox.schema import (
     DAILY_NAMES, EXPORT_NAMES, LANDING_MONTH, YEAR_MONTH,
     export_schema, raw_schema,
@@ -159,7 +160,9 @@ def refresh_zone_history(lake: Lakehouse, snapshots: DataFrame, as_of: str | dt.
     one; the applied snapshot dates are logged.
     """
     cutoff = dt.date.fromisoformat(str(as_of)[:10])
-    candidates = valid_snapshots(snapshots.filter(F.col("snapshot_date") <= F.lit(cutoff)))
+    # Validated once and checkpointed: every later step reads these rows.
+    ensure_checkpoint_dir(lake.spark)
+    candidates = valid_snapshots(snapshots.filter(F.col("snapshot_date") <= F.lit(cutoff))).checkpoint()
     if not lake.exists(*ZONES):
         history = zone_history(candidates, null_safe=True)
         lake.ensure_layers()
@@ -180,9 +183,7 @@ def refresh_zone_history(lake: Lakehouse, snapshots: DataFrame, as_of: str | dt.
         snap = conform_zones(candidates.filter(F.col("snapshot_date") == F.lit(day)))
         history = scd2_apply(history, snap, dt.datetime(day.year, day.month, day.day), null_safe=True)
     lake.overwrite_via_staging(history, *ZONES)
-    log = lake.spark.createDataFrame([(d,) for d in pending], "snapshot_date date").withColumn(
-        "applied_at", F.current_timestamp())
-    lake.append(log, *ZONE_LOG)
+    lake.append(pending_rows.withColumn("applied_at", F.current_timestamp()), *ZONE_LOG)
     return read_zones(lake)
 
 
