@@ -16,14 +16,17 @@ TEST_MONTH = "2025-11"
 
 
 def fare_quantiles_exact_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Exact lower median and 90th-percentile fare per pickup date."""
     return K.fare_quantiles_exact_daily(I.backfill_enriched(spark, root))
 
 
 def approx_fare_quantiles_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th-percentile fare per pickup date from a quantile summary."""
     return K.approx_fare_quantiles_daily(I.backfill_enriched(spark, root))
 
 
 def approx_distinct_zone_pairs_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Exact trips and an estimate of distinct pickup-dropoff zone pairs per pickup date."""
     return K.approx_distinct_zone_pairs_daily(I.backfill_cleansed(spark, root))
 
 
@@ -42,22 +45,27 @@ def stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Zones ranked by PageRank over the trip flow graph."""
     return G.zone_flow_rank(I.backfill_cleansed(spark, root))
 
 
 def zone_link_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Zones grouped into areas linked by substantial two-way traffic."""
     return G.zone_link_groups(I.backfill_cleansed(spark, root))
 
 
 def fare_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fare predicted from distance, minutes, rate, zones and hour; error against a median baseline."""
     return M.fare_model(I.backfill_cleansed(spark, root), TRAIN_BEFORE, TEST_MONTH)
 
 
 def tip_model(spark: SparkSession, root: str) -> DataFrame:
+    """Tip on card-paid trips predicted from the trip; error against a median baseline."""
     return M.tip_model(I.backfill_cleansed(spark, root), TRAIN_BEFORE, TEST_MONTH)
 
 
 def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
+    """Trip minutes predicted from distance, zones and pickup time; error against a median baseline."""
     return M.trip_duration_model(I.backfill_cleansed(spark, root), TRAIN_BEFORE, TEST_MONTH)
 
 
@@ -67,8 +75,10 @@ def demand_forecast_zone_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup zones clustered by the shape of their weekly demand."""
     return M.zone_demand_clusters(I.backfill_cleansed(spark, root), open_versions(I.backfill_zones(spark, root)))
 
 
 def fare_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per trip: how far its fare lies from comparable trips, and whether to flag it."""
     return M.fare_anomaly_scores(I.backfill_cleansed(spark, root))

@@ -316,21 +316,25 @@ MERGE_AT = "2025-09-01T00:00:00"
 
 
 def zone_changed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Zone keys the 2025-09-01 snapshot closes because a tracked value changed."""
     dim, snap = _merge_inputs(spark, root)
     return scd2_changed_keys(dim, snap, null_safe=True)
 
 
 def zone_expire_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The zone history with the open versions of changed keys closed at the run time."""
     dim, snap = _merge_inputs(spark, root)
     return scd2_expire(dim, snap, MERGE_AT, null_safe=True).select(*ZONE_NAMES)
 
 
 def zone_new_versions(spark: SparkSession, root: str) -> DataFrame:
+    """New open versions of the changed zone keys, from the snapshot's values."""
     dim, snap = _merge_inputs(spark, root)
     return scd2_new_versions(dim, snap, MERGE_AT, null_safe=True).select(*ZONE_NAMES)
 
 
 def zone_new_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Open versions for snapshot keys the zone history has never seen."""
     dim, snap = _merge_inputs(spark, root)
     return scd2_new_keys(dim, snap, MERGE_AT).select(*ZONE_NAMES)
 
@@ -342,6 +346,7 @@ def zones_as_of_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_change_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every recorded zone change: old and new values and when it took effect."""
     I.pin_utc(spark)
     return zone_change_log(zone_history(I.snapshots(spark, root)))
 
