@@ -132,3 +132,34 @@ def test_forecast_total_tracks_the_held_out_month(spark, sf001):
               .filter(F.date_format("tpep_pickup_datetime", "yyyy-MM") == "2025-11")
               .filter(F.col("pu_location_id").isNotNull()).count())
     assert abs(forecast - actual) <= 0.25 * actual
+
+
+def test_absurd_fare_is_flagged(spark, sf001):
+    from farebox.operators.models import fare_anomaly_scores
+    cleansed = I.backfill_cleansed(spark, sf001)
+    # A made-up trip: an ordinary ride priced a hundred times too high.
+    odd = cleansed.filter((F.col("rate_type") == "Standard rate") & (F.col("trip_distance").between(1, 2))
+                          & (F.col("trip_duration_mins").between(8, 12))).limit(1) \
+        .withColumn("fare_amount", F.lit(1500.0)).withColumn("vendor", F.lit("made-up"))
+    scored = fare_anomaly_scores(cleansed.unionByName(odd))
+    flagged = scored.filter(F.col("vendor") == "made-up").first()
+    assert flagged.is_anomaly and flagged.anomaly_score > 6
+    share = scored.agg(F.avg(F.col("is_anomaly").cast("double"))).first()[0]
+    assert share < 0.1
+
+
+def test_every_zone_gets_one_cluster(spark, sf001):
+    rows = A.zone_demand_clusters(spark, sf001).collect()
+    ids = [r.location_id for r in rows]
+    assert len(ids) == len(set(ids))
+    assert {r.cluster for r in rows} <= set(range(6))
+    pickup_zones = I.backfill_cleansed(spark, sf001).filter(F.col("pu_location_id").isNotNull()) \
+        .select("pu_location_id").distinct().count()
+    assert len(ids) == pickup_zones
+
+
+def test_command_line_lists_jobs(capsys):
+    from farebox.__main__ import main
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "backfill_history" in listed and "stream_export_json" in listed
