@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -139,8 +140,28 @@ def upsert_days(path: str):
     return write
 
 
-def replace_table(path: str):
-    """``foreachBatch`` writer replacing the whole result (complete mode)."""
+def merge_into_partitions(path: str, staging: str, keys: Sequence[str], partition_col: str):
+    """``foreachBatch`` writer merging updated rows into a table partitioned by ``partition_col``.
+
+    In update mode a batch holds the full new state of every key it changed.
+    For the partitions the batch touches, the stored rows of other keys are
+    kept, the batch's rows replace the rest, and the merged partitions are
+    written to one staging folder, then swapped in with dynamic partition
+    overwrite.  Untouched partitions are never read or rewritten, and a
+    replayed batch produces the same files.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        batch = batch.persist()
+        touched = batch.select(partition_col).distinct()
+        merged = batch
+        try:
+            stored = spark.read.parquet(path).join(touched, partition_col, "left_semi")
+            merged = stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
+        except AnalysisException:
+            pass
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))
+        batch.unpersist()
     return write
