@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.time import month_of, next_month, year_month
-from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_after, filter_month, filter_range, stamp_processed
+from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_month, filter_range, stamp_processed
 from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions
 from farebox.operators.quality import split_quarantine
 from farebox.operators.scd2 import (
@@ -25,14 +25,14 @@ from farebox.operators.summaries import layer_row_counts
 from farebox.plans import inputs as I
 from farebox.plans.lakehouse import Lakehouse
 from farebox.plans.pipeline import (
-    BRONZE, ZONES, TripInputs, backfill, catch_up, export_rows, finished_months, read_bronze,
+    BRONZE, ZONES, TripInputs, append_export, backfill, catch_up, finished_months, read_bronze,
     read_cleansed, read_enriched, read_export, read_gold, read_zones, refresh_zone_history, run_month,
-    run_month_appending, write_bronze, write_initial_zones,
+    run_month_appending, write_bronze, write_export, write_initial_zones,
 )
 from farebox.plans.pipeline import pending_loads as pipeline_pending_loads
 from farebox.schema import (
     CLEANSED_NAMES, DAILY_NAMES, ENRICHED_NAMES, EXPORT_NAMES, LANDING_MONTH, RAW_NAMES, YEAR_MONTH,
-    ZONE_NAMES, export_schema,
+    ZONE_NAMES,
 )
 from farebox.sources.landed import scan_months, scan_new_months
 
@@ -122,11 +122,7 @@ def layer_month_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def export_trips_json(spark: SparkSession, root: str) -> DataFrame:
     """Export the backfill's enriched trips as JSON partitioned by vendor and month."""
     lake = I.job_lakehouse(spark, "export_trips_json")
-    lake.ensure_layers()
-    enriched = I.backfill_enriched(spark, root)
-    lake.overwrite(export_rows(enriched).hint("rebalance", "vendor", YEAR_MONTH), "export", "trips_export",
-                   partition_by=["vendor", YEAR_MONTH], fmt="json")
-    lake.register("export", "trips_export", fmt="json", schema=export_schema(), partition_by=["vendor", YEAR_MONTH])
+    write_export(lake, I.backfill_enriched(spark, root))
     return read_export(lake).select(*EXPORT_NAMES)
 
 
@@ -148,13 +144,9 @@ def _monthly_enriched(spark: SparkSession, root: str, as_of: str, at: str) -> Da
 def export_trips_json_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the 2025-12 enriched trips picked up strictly after the month start to the export."""
     lake = I.job_lakehouse(spark, "export_trips_json_append")
-    lake.ensure_layers()
-    lake.overwrite(export_rows(I.backfill_enriched(spark, root)), "export", "trips_export",
-                   partition_by=["vendor", YEAR_MONTH], fmt="json")
+    write_export(lake, I.backfill_enriched(spark, root))
     month = month_of(MONTHLY_AS_OF, 2)
-    newer = filter_after(_monthly_enriched(spark, root, MONTHLY_AS_OF, MONTHLY_AT), PICKUP, I.month_window(month)[0])
-    lake.append(export_rows(newer), "export", "trips_export", partition_by=["vendor", YEAR_MONTH], fmt="json")
-    lake.register("export", "trips_export", fmt="json", schema=export_schema(), partition_by=["vendor", YEAR_MONTH])
+    append_export(lake, _monthly_enriched(spark, root, MONTHLY_AS_OF, MONTHLY_AT), I.month_window(month)[0])
     return read_export(lake).select(*EXPORT_NAMES)
 
 

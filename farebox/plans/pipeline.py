@@ -119,6 +119,27 @@ def _balanced(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+# ---------------------------------------------------------------------------- export
+
+EXPORT_PARTITIONS = ["vendor", YEAR_MONTH]
+
+
+def write_export(lake: Lakehouse, enriched: DataFrame) -> None:
+    """Replace the JSON export with ``enriched`` rows, partitioned by vendor then pickup month,
+    and register it as an external table over its folder."""
+    lake.ensure_layers()
+    rows = _balanced(export_rows(enriched), *EXPORT_PARTITIONS)
+    lake.overwrite(rows, *EXPORT, partition_by=EXPORT_PARTITIONS, fmt="json")
+    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=EXPORT_PARTITIONS)
+
+
+def append_export(lake: Lakehouse, enriched: DataFrame, after) -> None:
+    """Append enriched rows picked up strictly after ``after`` to the JSON export's partitions."""
+    rows = export_rows(filter_after(enriched, PICKUP, after))
+    lake.append(rows, *EXPORT, partition_by=EXPORT_PARTITIONS, fmt="json")
+    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=EXPORT_PARTITIONS)
+
+
 # ---------------------------------------------------------------------------- bronze
 
 def write_bronze(lake: Lakehouse, landed: DataFrame, at) -> None:
@@ -206,9 +227,7 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
     lake.overwrite(enriched, *ENRICHED, partition_by=[YEAR_MONTH])
     daily = daily_trip_summary(read_enriched(lake)).withColumn(YEAR_MONTH, year_month("pickup_date"))
     lake.overwrite(daily, *GOLD, partition_by=[YEAR_MONTH])
-    export = export_rows(read_enriched(lake))
-    lake.overwrite(_balanced(export, "vendor", YEAR_MONTH), *EXPORT, partition_by=["vendor", YEAR_MONTH], fmt="json")
-    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=["vendor", YEAR_MONTH])
+    write_export(lake, read_enriched(lake).drop(YEAR_MONTH))
     return read_gold(lake).select(*DAILY_NAMES)
 
 
@@ -362,8 +381,8 @@ def run_month_appending(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.dat
 
     # The summary has a lower bound only: every stored enriched row picked up
     # after the month's first instant, as the older chain filtered.
-    appended = filter_after(read_enriched(lake).drop(YEAR_MONTH), PICKUP, start)
-    daily = daily_trip_summary(appended)
+    stored = read_enriched(lake).drop(YEAR_MONTH)
+    daily = daily_trip_summary(filter_after(stored, PICKUP, start))
     lake.append(daily.withColumn(YEAR_MONTH, year_month("pickup_date")), *GOLD, partition_by=[YEAR_MONTH])
-    lake.append(export_rows(appended), *EXPORT, partition_by=["vendor", YEAR_MONTH], fmt="json")
+    append_export(lake, stored, start)
     return daily.select(*DAILY_NAMES)
