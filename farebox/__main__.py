@@ -1,9 +1,14 @@
-"""Run one job from the command line.
+"""Run one job, or the pipeline for a chosen date, from the command line.
 
     python -m farebox list
     python -m farebox JOB DATA_DIR [--show N] [--out PATH]
+    python -m farebox monthly DATA_DIR --lake ROOT --as-of 2026-02-15 [--at 2026-02-15T06:00:00]
+    python -m farebox backfill DATA_DIR --lake ROOT --start 2025-06-01 --end 2025-12-01 --snapshot 2025-11-01
 
-``--out`` writes the job's result as Parquet instead of showing rows.
+``--out`` writes the result as Parquet instead of showing rows.  ``monthly``
+loads the month two months before ``--as-of`` into the tables under
+``--lake`` (rerunnable); ``backfill`` rebuilds every table from all landed
+months with zones from one snapshot.
 """
 
 from __future__ import annotations
@@ -36,7 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", nargs="?", help="folder with the landed tables")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--out", help="write the result as Parquet to this path")
+    parser.add_argument("--lake", help="table root for 'monthly' and 'backfill'")
+    parser.add_argument("--as-of", help="run date for 'monthly' (yyyy-MM-dd)")
+    parser.add_argument("--at", help="load instant (UTC); defaults to now")
+    parser.add_argument("--start", help="first pickup day for 'backfill'")
+    parser.add_argument("--end", help="day after the last pickup day for 'backfill'")
+    parser.add_argument("--snapshot", help="zone snapshot date for 'backfill'")
     args = parser.parse_args(argv)
+    if args.job in ("monthly", "backfill"):
+        return _run_pipeline(parser, args)
     registry = available_jobs()
     if args.job == "list":
         for name, fn in registry.items():
@@ -55,5 +68,35 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _run_pipeline(parser: argparse.ArgumentParser, args) -> int:
+    import datetime as dt
+
+    from farebox.plans import inputs
+    from farebox.plans.lakehouse import Lakehouse
+    from farebox.plans.pipeline import backfill, run_month, write_initial_zones
+    from farebox.session import local_session
+
+    if not args.data_dir or not args.lake:
+        parser.error("give a data folder and --lake")
+    spark = SparkSession.getActiveSession() or local_session()
+    at = args.at or dt.datetime.now(dt.timezone.utc).isoformat()
+    data = inputs.trip_inputs(spark, args.data_dir)
+    lake = Lakehouse(spark, args.lake)
+    if args.job == "monthly":
+        if not args.as_of:
+            parser.error("give --as-of")
+        result = run_month(lake, data, args.as_of, at)
+    else:
+        if not (args.start and args.end and args.snapshot):
+            parser.error("give --start, --end and --snapshot")
+        write_initial_zones(lake, inputs.snapshot_rows(spark, args.data_dir, args.snapshot), at)
+        result = backfill(lake, data, f"{args.start} 00:00:00", f"{args.end} 00:00:00", None, at)
+    if args.out:
+        result.write.mode("overwrite").parquet(args.out)
+    else:
+        result.show(args.show, truncate=False)
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

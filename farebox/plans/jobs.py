@@ -19,7 +19,7 @@ from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_vers
 from farebox.operators.quality import split_quarantine
 from farebox.operators.scd2 import (
     conform_zones, require_valid_keys, scd2_apply, scd2_changed_keys, scd2_expire, scd2_new_keys,
-    scd2_initial, scd2_new_versions, snapshot_key_report, zone_change_log, zone_history, zones_as_of,
+    scd2_new_versions, snapshot_key_report, zone_change_log, zone_history, zones_as_of,
 )
 from farebox.operators.summaries import layer_row_counts
 from farebox.plans import inputs as I
@@ -81,10 +81,9 @@ def gold_daily_month(spark: SparkSession, root: str) -> DataFrame:
 def _backfill(spark: SparkSession, root: str, name: str) -> tuple[Lakehouse, DataFrame]:
     inp = I.trip_inputs(spark, root)
     lake = I.job_lakehouse(spark, name)
-    snap = I.snapshot_rows(spark, root, I.BACKFILL_SNAPSHOT)
-    require_valid_keys(snap)
-    zones = scd2_initial(conform_zones(snap), I.BACKFILL_AT)
-    daily = backfill(lake, inp, I.BACKFILL_START, I.BACKFILL_END, zones, I.BACKFILL_AT)
+    # Validates the snapshot's keys, writes the zones and logs the snapshot as applied.
+    write_initial_zones(lake, I.snapshot_rows(spark, root, I.BACKFILL_SNAPSHOT), I.BACKFILL_AT)
+    daily = backfill(lake, inp, I.BACKFILL_START, I.BACKFILL_END, None, I.BACKFILL_AT)
     return lake, daily
 
 

@@ -128,3 +128,16 @@ def test_catch_up_resumes_after_its_own_runs(spark, sf0001):
     assert first == {"2025-11", "2025-12"}
     again = catch_up(lake, inp, log, dt.datetime(2026, 2, 15, 6)).collect()
     assert again == []
+
+
+def test_monthly_run_after_backfill_applies_only_newer_snapshots(spark, sf0001):
+    from farebox.plans.pipeline import ZONE_LOG, ZONES, backfill, write_initial_zones
+    inp = I.trip_inputs(spark, sf0001)
+    lake = _lake(spark)
+    write_initial_zones(lake, I.snapshot_rows(spark, sf0001, "2025-11-01"), I.BACKFILL_AT)
+    backfill(lake, inp, I.BACKFILL_START, I.BACKFILL_END, None, I.BACKFILL_AT).collect()
+    run_month(lake, inp, "2026-02-15", "2026-02-15T06:00:00")
+    applied = sorted(r[0] for r in lake.read(*ZONE_LOG).select("snapshot_date").collect())
+    assert applied == [dt.date(2025, 11, 1), dt.date(2026, 1, 1)]
+    zones = lake.read(*ZONES)
+    assert zones.filter(F.col("end_date").isNull()).groupBy("location_id").count().filter("count > 1").count() == 0
