@@ -12,18 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from farebox.schema import ENRICHED_NAMES
 
-# Largest lookup (rows) that is broadcast to every executor.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def open_versions(zones: DataFrame) -> DataFrame:
     """Current zone versions: rows whose ``end_date`` is NULL."""
     return zones.filter(F.col("end_date").isNull())

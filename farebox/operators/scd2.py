@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.time import instant
+from farebox.operators.joins import bounded_broadcast
 from farebox.session import ensure_checkpoint_dir
 from farebox.schema import ZONE_NAMES, ZONE_TRACKED
 
@@ -77,7 +78,7 @@ def snapshot_key_report(snapshots: DataFrame) -> DataFrame:
 def valid_snapshots(snapshots: DataFrame) -> DataFrame:
     """Rows of the snapshots whose keys all pass validation."""
     ok = snapshot_key_report(snapshots).filter("valid").select("snapshot_date")
-    return snapshots.join(F.broadcast(ok), "snapshot_date", "left_semi")
+    return snapshots.join(bounded_broadcast(ok), "snapshot_date", "left_semi")
 
 
 def require_valid_keys(snapshot: DataFrame) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farebox.functions.time import month_of, next_month, year_month
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_month, filter_range, stamp_processed
 from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions
+from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import split_quarantine
 from farebox.operators.scd2 import (
     conform_zones, require_valid_keys, scd2_apply, scd2_changed_keys, scd2_expire, scd2_new_keys,
@@ -182,7 +183,7 @@ def monthly_catch_up(spark: SparkSession, root: str) -> DataFrame:
         # Months the log shows as loaded into bronze but not finished keep their bronze rows.
         stopped = (log.filter((F.col("layer") == "bronze") & (F.col("status") == "succeeded"))
                    .select(LANDING_MONTH).distinct())
-        partial = inp.landed.join(F.broadcast(stopped), LANDING_MONTH, "left_semi").filter(
+        partial = inp.landed.join(bounded_broadcast(stopped), LANDING_MONTH, "left_semi").filter(
             F.col(LANDING_MONTH) >= first_open)
         lake.append(stamp_processed(partial, I.BACKFILL_AT).select(*read_bronze(lake).columns), *BRONZE,
                     partition_by=[LANDING_MONTH])

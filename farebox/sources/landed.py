@@ -17,6 +17,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.operators.joins import bounded_broadcast
 from farebox.schema import LANDING_MONTH, RAW_COLUMNS
 
 
@@ -103,8 +104,8 @@ def scan_months(landed: DataFrame, months: Sequence[str]) -> DataFrame:
 def scan_new_months(landed: DataFrame, loaded_months: DataFrame) -> DataFrame:
     """Rows of landing months that are not in ``loaded_months`` (column ``landing_month``).
 
-    A left anti join against the (small) set of loaded months; empty with
-    the same columns when every month is loaded.
+    A left anti join against the set of loaded months (broadcast after a size
+    check); empty with the same columns when every month is loaded.
     """
     loaded = loaded_months.select(F.col(LANDING_MONTH).cast("string").alias(LANDING_MONTH)).distinct()
-    return landed.join(F.broadcast(loaded), LANDING_MONTH, "left_anti").select(*landed.columns)
+    return landed.join(bounded_broadcast(loaded), LANDING_MONTH, "left_anti").select(*landed.columns)
