@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import month_of, next_month, year_month
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_month, filter_range, stamp_processed
-from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions
+from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions, zone_version_gaps
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import split_quarantine
 from farebox.operators.scd2 import (
@@ -360,3 +360,9 @@ def enrich_trips_point_in_time(spark: SparkSession, root: str) -> DataFrame:
     """Trips of May to December 2025 named by the zone version valid at pickup."""
     trips = _month_cleansed(spark, root, "2025-05-01 00:00:00", "2026-01-01 00:00:00")
     return enrich_trips_as_of(trips, zone_history(I.snapshots(spark, root)))
+
+
+def zone_version_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per zone id: spans of pickup time where landed trips name no valid zone version."""
+    I.pin_utc(spark)
+    return zone_version_gaps(I.landed(spark, root), zone_history(I.snapshots(spark, root)))

@@ -517,6 +517,34 @@ LEFT JOIN history d ON c.do_location_id = d.location_id
   AND d.effective_date <= timezone('UTC', c.tpep_pickup_datetime)
   AND (d.end_date IS NULL OR d.end_date > timezone('UTC', c.tpep_pickup_datetime))""")
 
+# Zone ids referenced at a pickup instant that no version covers: gaps before, between and after a
+# key's versions, and ids the history never held.
+ZONE_VERSION_GAPS_SQL = "WITH " + LANDED_CTE + ",\n" + zone_history_cte() + """,
+v AS (
+  SELECT location_id, effective_date AS f, row_number() OVER w = 1 AS first,
+         max(coalesce(end_date, TIMESTAMPTZ 'infinity')) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered,
+         max(coalesce(end_date, TIMESTAMPTZ 'infinity')) OVER (PARTITION BY location_id) AS last_end
+  FROM history WINDOW w AS (PARTITION BY location_id ORDER BY effective_date)),
+gaps AS (
+  SELECT location_id, 'before_first_version' AS gap_kind, CAST(NULL AS TIMESTAMPTZ) AS gap_start, f AS gap_end FROM v WHERE first
+  UNION ALL SELECT location_id, 'between_versions', covered, f FROM v WHERE NOT first AND covered < f
+  UNION ALL SELECT location_id, 'after_last_version', last_end, NULL FROM v WHERE first AND last_end < TIMESTAMPTZ 'infinity'),
+refs AS (
+  SELECT PULocationID AS location_id, true AS is_pickup, tpep_pickup_datetime AS p FROM landed WHERE PULocationID IS NOT NULL
+  UNION ALL
+  SELECT DOLocationID, false, tpep_pickup_datetime FROM landed WHERE DOLocationID IS NOT NULL),
+hits AS (
+  SELECT r.*, g.gap_kind, g.gap_start, g.gap_end FROM refs r JOIN gaps g ON g.location_id = r.location_id
+    AND (g.gap_start IS NULL OR g.gap_start <= timezone('UTC', r.p))
+    AND (g.gap_end IS NULL OR timezone('UTC', r.p) < g.gap_end)
+  UNION ALL
+  SELECT r.*, 'unknown_key', NULL, NULL FROM refs r
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.location_id = r.location_id))
+SELECT location_id, gap_kind, gap_start, gap_end,
+       count(*) FILTER (WHERE is_pickup) AS pickup_refs, count(*) FILTER (WHERE NOT is_pickup) AS dropoff_refs,
+       min(p) AS first_pickup_at, max(p) AS last_pickup_at
+FROM hits GROUP BY location_id, gap_kind, gap_start, gap_end"""
+
 # The older monthly chain after the backfill: December's landed rows are appended to a bronze that
 # already holds them, and trips join every zone version after the 2026-01-01 snapshot is applied.
 MONTHLY_LOAD_APPENDING_SQL = "WITH " + LANDED_CTE + """,
