@@ -17,7 +17,7 @@ from farebox.functions.time import month_of, next_month, year_month
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_month, filter_range, stamp_processed
 from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions, zone_version_gaps
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.quality import split_quarantine
+from farebox.operators.quality import reconcile_export, split_quarantine
 from farebox.operators.scd2 import (
     conform_zones, require_valid_keys, scd2_apply, scd2_changed_keys, scd2_expire, scd2_new_keys,
     scd2_new_versions, snapshot_key_report, zone_change_log, zone_history, zones_as_of,
@@ -141,6 +141,12 @@ def _monthly_enriched(spark: SparkSession, root: str, as_of: str, at: str) -> Da
     return enrich_trips(cleansed, open_versions(zone_history(snaps, null_safe=True)))
 
 
+def export_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """After a backfill, the JSON export read back against the enriched table per vendor and month."""
+    lake, _ = _backfill(spark, root, "export_reconciliation")
+    return reconcile_export(read_enriched(lake), read_export(lake))
+
+
 def export_trips_json_append(spark: SparkSession, root: str) -> DataFrame:
     """Append the 2025-12 enriched trips picked up strictly after the month start to the export."""
     lake = I.job_lakehouse(spark, "export_trips_json_append")

@@ -473,6 +473,15 @@ SELECT tpep_pickup_datetime, tpep_dropoff_datetime, trip_duration_mins, passenge
 
 EXPORT_TRIPS_JSON_SQL = BACKFILL_WITH + _EXPORT_SELECT + "\nFROM enriched"
 
+# Read back after the backfill, the export holds exactly the enriched rows of every vendor and month.
+EXPORT_RECONCILIATION_SQL = BACKFILL_WITH + ",\nexported AS (" + _EXPORT_SELECT + """
+FROM enriched)
+SELECT vendor, year_month, count(*) AS enriched_rows, count(*) AS export_rows,
+       sum(CAST(total_amount AS DECIMAL(20, 2))) AS enriched_revenue,
+       sum(CAST(total_amount AS DECIMAL(20, 2))) AS export_revenue,
+       true AS contents_match, CAST(0 AS BIGINT) AS row_difference, 'match' AS status
+FROM exported GROUP BY vendor, year_month"""
+
 _DECEMBER_WITH = (cleansed_cte("2025-12-01 00:00:00", "2026-01-01 00:00:00", name="dec_cleansed",
                                processed="2026-02-15 06:00:00+00")
                   + ",\n" + zone_history_cte("2026-02-15")
