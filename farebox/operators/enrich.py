@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.time import year_month
 from farebox.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
+from farebox.operators.scd2 import scd2_changed_keys
 from farebox.schema import ENRICHED_NAMES
 
 def open_versions(zones: DataFrame) -> DataFrame:
@@ -165,3 +167,34 @@ def zone_version_gaps(trips: DataFrame, zones: DataFrame, at_col: str = "tpep_pi
         F.timestamp_micros("_start").alias("gap_start"), F.timestamp_micros("_end").alias("gap_end"),
         "pickup_refs", "dropoff_refs", "first_pickup_at", "last_pickup_at",
     )
+
+
+def zone_refresh_impact(trips: DataFrame, zones: DataFrame, snapshot: DataFrame, null_safe: bool = True,
+                        at_col: str = "tpep_pickup_datetime",
+                        max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Per zone id a conformed snapshot would change or add: trips per pickup month naming it.
+
+    ``changed`` keys have an open version whose tracked values differ from
+    the snapshot; ``new`` keys appear nowhere in the history, so trips naming
+    them have no zone names until the refresh.  Counts pickup and dropoff
+    references per month, the trips a re-enrichment after the refresh
+    rewrites.  The affected keys (bounded by the snapshot) are broadcast
+    behind a row count; the trips are read once and combined map-side.
+    """
+    changed = scd2_changed_keys(zones, snapshot, null_safe).withColumn("change_kind", F.lit("changed"))
+    new = (snapshot.select("location_id").distinct()
+           .join(zones.select("location_id").distinct(), "location_id", "left_anti")
+           .withColumn("change_kind", F.lit("new")))
+    keys = bounded_broadcast(changed.unionByName(new), max_broadcast_rows)
+    ids = ("PULocationID", "DOLocationID") if "PULocationID" in trips.columns else ("pu_location_id", "do_location_id")
+    refs = trips.select(
+        year_month(at_col).alias("year_month"),
+        F.explode(F.array(
+            F.struct(F.col(ids[0]).cast("int").alias("location_id"), F.lit(True).alias("_is_pickup")),
+            F.struct(F.col(ids[1]).cast("int").alias("location_id"), F.lit(False).alias("_is_pickup")),
+        )).alias("r"),
+    ).select("year_month", "r.location_id", "r._is_pickup")
+    return (refs.join(keys, "location_id")
+            .groupBy("location_id", "change_kind", "year_month")
+            .agg(F.count(F.when(F.col("_is_pickup"), 1)).alias("pickup_refs"),
+                 F.count(F.when(~F.col("_is_pickup"), 1)).alias("dropoff_refs")))

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from farebox.functions.time import month_of, next_month, year_month
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_month, filter_range, stamp_processed
-from farebox.operators.enrich import enrich_trips, enrich_trips_as_of, open_versions, zone_version_gaps
+from farebox.operators.enrich import (
+    enrich_trips, enrich_trips_as_of, open_versions, zone_refresh_impact, zone_version_gaps,
+)
 from farebox.operators.joins import bounded_broadcast
 from farebox.operators.quality import reconcile_export, split_quarantine
 from farebox.operators.scd2 import (
     conform_zones, require_valid_keys, scd2_apply, scd2_changed_keys, scd2_expire, scd2_new_keys,
-    scd2_new_versions, snapshot_key_report, zone_change_log, zone_history, zones_as_of,
+    scd2_new_versions, snapshot_key_report, valid_snapshots, zone_change_log, zone_history, zones_as_of,
 )
 from farebox.operators.summaries import layer_row_counts
 from farebox.plans import inputs as I
@@ -372,3 +374,14 @@ def zone_version_gaps_job(spark: SparkSession, root: str) -> DataFrame:
     """Per zone id: spans of pickup time where landed trips name no valid zone version."""
     I.pin_utc(spark)
     return zone_version_gaps(I.landed(spark, root), zone_history(I.snapshots(spark, root)))
+
+
+def zone_refresh_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    """Landed trips per month naming a zone id the newest valid snapshot changes or adds,
+    against the history of every earlier valid snapshot."""
+    I.pin_utc(spark)
+    snaps = valid_snapshots(I.snapshots(spark, root))
+    newest = snaps.agg(F.max("snapshot_date")).first()[0]
+    earlier = snaps.filter(F.col("snapshot_date") < F.lit(newest)) if newest else snaps
+    latest = conform_zones(snaps.filter(F.col("snapshot_date") == F.lit(newest)) if newest else snaps)
+    return zone_refresh_impact(I.landed(spark, root), zone_history(earlier), latest.drop("snapshot_date"))
