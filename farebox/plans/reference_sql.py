@@ -526,6 +526,31 @@ LEFT JOIN history d ON c.do_location_id = d.location_id
   AND d.effective_date <= timezone('UTC', c.tpep_pickup_datetime)
   AND (d.end_date IS NULL OR d.end_date > timezone('UTC', c.tpep_pickup_datetime))""")
 
+# The newest valid snapshot against the history of every earlier valid one: keys it changes
+# (NULL-safe) or adds, and landed trip references to them per pickup month.
+_NEWEST_VALID = "(SELECT max(snapshot_date) FROM report WHERE valid)"
+ZONE_REFRESH_IMPACT_SQL = "WITH " + LANDED_CTE + ",\n" + zone_history_cte().replace(
+    "WHERE r.valid)", f"WHERE r.valid AND z.snapshot_date < {_NEWEST_VALID})") + f""",
+newest AS (
+  SELECT CAST(trim(LocationID) AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone
+  FROM zone_snapshots WHERE snapshot_date = {_NEWEST_VALID}),
+keys AS (
+  SELECT n.location_id, 'changed' AS change_kind FROM newest n JOIN history h
+    ON h.location_id = n.location_id AND h.end_date IS NULL
+   AND (h.borough IS DISTINCT FROM n.borough OR h.zone IS DISTINCT FROM n.zone
+        OR h.service_zone IS DISTINCT FROM n.service_zone)
+  UNION
+  SELECT n.location_id, 'new' FROM newest n
+  WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.location_id = n.location_id)),
+refs AS (
+  SELECT PULocationID AS location_id, true AS is_pickup, strftime(tpep_pickup_datetime, '%Y-%m') AS year_month FROM landed
+  UNION ALL
+  SELECT DOLocationID, false, strftime(tpep_pickup_datetime, '%Y-%m') FROM landed)
+SELECT r.location_id, k.change_kind, r.year_month,
+       count(*) FILTER (WHERE is_pickup) AS pickup_refs, count(*) FILTER (WHERE NOT is_pickup) AS dropoff_refs
+FROM refs r JOIN keys k ON k.location_id = r.location_id
+GROUP BY r.location_id, k.change_kind, r.year_month"""
+
 # Zone ids referenced at a pickup instant that no version covers: gaps before, between and after a
 # key's versions, and ids the history never held.
 ZONE_VERSION_GAPS_SQL = "WITH " + LANDED_CTE + ",\n" + zone_history_cte() + """,
