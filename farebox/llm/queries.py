@@ -2,15 +2,49 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
+from farebox.llm.packing import pack_documents
+from farebox.llm.storage import shared_folder
+from farebox.llm.token_counts import count_tokens
+
+# Longest document, in tokens, that fits one training window.
+WINDOW_TOKENS = 2048
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str) -> str:
+    """Path of a tokenizer below the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near copies: three-word shingles, linked from 85 percent of their joint set."""
     return near_duplicate_groups(table(spark, data_dir, "documents"), Likeness(words=3, percent=85))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document's tokens went in packed sequences, with a checksum of each piece's ids."""
+    pieces = pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), WINDOW_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix with source weights 1, 2, 3, 1, ... takes."""
+    return mix_sources(table(spark, data_dir, "documents"), weights=(1, 2, 3))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every document and whether it overflows a training window; starts from an empty cache."""
+    counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
+                          shared_folder(spark, "token-counts"), by_word=True)
+    return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
