@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
 from farebox.llm.packing import pack_documents
+from farebox.llm.personal_data import BASE_KINDS, find_personal_data
 from farebox.llm.storage import shared_folder
 from farebox.llm.token_counts import count_tokens
+from farebox.llm.toxicity import fit_toxicity, score_toxicity
 
 # Longest document, in tokens, that fits one training window.
 WINDOW_TOKENS = 2048
@@ -38,6 +40,28 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of the documents, by a checksum of their ids, never teaches the model."""
+    documents = table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = fit_toxicity(documents, table(spark, data_dir, "labels").filter(~held_out))
+    return score_toxicity(documents, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts of the four base kinds, their digest, and all spans."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS]
+    return find_personal_data(table(spark, data_dir, "documents")).select(
+        "doc_id", *counts, F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix with source weights 1, 2, 3, 1, ... takes."""
     return mix_sources(table(spark, data_dir, "documents"), weights=(1, 2, 3))
