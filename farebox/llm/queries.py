@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
+from farebox.llm.neighbours import nearest_neighbours
 from farebox.llm.packing import pack_documents
 from farebox.llm.personal_data import BASE_KINDS, find_personal_data
 from farebox.llm.storage import shared_folder
@@ -40,6 +41,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of the documents, by a checksum of their ids, never teaches the model."""
     documents = table(spark, data_dir, "documents")
