@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.fingerprints import compare_with_next
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
 from farebox.llm.neighbours import nearest_neighbours
@@ -34,6 +35,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(table(spark, data_dir, "documents"), Likeness(words=3, percent=85))
 
 
+def fingerprint_likeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and their likeness."""
+    return compare_with_next(table(spark, data_dir, "documents"))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document's tokens went in packed sequences, with a checksum of each piece's ids."""
     pieces = pack_documents(table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), WINDOW_TOKENS)
