@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.fingerprints import compare_with_next
+from farebox.llm.language_model import score_texts
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
 from farebox.llm.neighbours import nearest_neighbours
 from farebox.llm.packing import pack_documents
 from farebox.llm.personal_data import BASE_KINDS, find_personal_data
+from farebox.llm.repeated_text import remove_repeated_text
 from farebox.llm.storage import shared_folder
 from farebox.llm.token_counts import count_tokens
 from farebox.llm.toxicity import fit_toxicity, score_toxicity
@@ -47,6 +49,14 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
                          "sequence_id", "offset")
 
 
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occurred before."""
+    length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return remove_repeated_text(table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     return nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
@@ -74,6 +84,14 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *counts, F.sha2(listed(of_kind(*BASE_KINDS)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
 
 
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every text; a tenth of the texts, by a checksum of their ids, never teaches the model."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    documents = table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("teaches"))
+    return score_texts(documents, "teaches").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document a mix with source weights 1, 2, 3, 1, ... takes."""
     return mix_sources(table(spark, data_dir, "documents"), weights=(1, 2, 3))

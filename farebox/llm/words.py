@@ -99,6 +99,22 @@ def word_hashes(part: Slice) -> tuple[np.ndarray, np.ndarray]:
     return mix(hashes), rows
 
 
+def last_bytes(part: Slice) -> np.ndarray:
+    """The last three bytes of every word in lower case, as one number; shorter words are filled with 0."""
+    separator = _tables()[0][part.data]
+    closes = ~separator
+    closes[:-1] &= separator[1:]
+    inner = part.offsets[(part.offsets > 0) & (part.offsets < len(part.data))]
+    closes[inner - 1] = ~separator[inner - 1]
+    ends = np.flatnonzero(closes)
+    lengths = ends - word_starts(part)[0]
+    letters = part.data + np.where((part.data >= 65) & (part.data <= 90), 32, 0).astype(np.uint8)
+    result = letters[ends].astype(np.int64)
+    for back in (1, 2):
+        result = result * 256 + np.where(lengths >= back, letters[np.maximum(ends - back, 0)], 0)
+    return result
+
+
 def word_counts(column: pa.Array) -> np.ndarray:
     """Number of words of each row."""
     counts = np.zeros(len(column), np.int64)
