@@ -27,8 +27,10 @@ _GRAMS = LENGTH - GRAM + 1
 SHARD_BYTES = 24_000_000
 _PLACE = np.uint64((1 << 24) - 1)
 _FILED = "shard int, grams binary, stretches binary, docs binary, starts binary, counts binary"
-_FOUND = "doc_id long, start long, count int, repeated boolean"
-_RUNS = "shard int, shared binary, rest binary, docs binary, starts binary"
+_FOUND = "doc_id long, start long, count long, open_in int"
+_RUNS = "shard int, text binary, places binary, shared binary, docs binary, starts binary, counts binary"
+# Suffixes of a sorted run.
+_RUN = 300_000
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -105,9 +107,10 @@ def _column(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarr
     return np.frombuffer(b"".join(v.as_py() for v in table.column(name)), kind)
 
 
-def _found(doc: np.ndarray, start: np.ndarray, count: np.ndarray, repeated: np.ndarray) -> pa.Table:
-    return pa.table({"doc_id": doc, "start": start.astype(np.int64), "count": count.astype(np.int32),
-                     "repeated": repeated})
+def _found(doc: np.ndarray, start: np.ndarray, count: np.ndarray, open_in: pa.Array | None) -> pa.Table:
+    """Stretches that are repeated, or still open in a shard."""
+    return pa.table({"doc_id": doc, "start": start.astype(np.int64), "count": count.astype(np.int64),
+                     "open_in": pa.nulls(len(doc), pa.int32()) if open_in is None else open_in})
 
 
 def _decide(table: pa.Table) -> pa.Table:
@@ -121,137 +124,136 @@ def _decide(table: pa.Table) -> pa.Table:
     distinct = np.add.reduceat(new, np.flatnonzero(new_gram))
     wanted = ~new | (np.repeat(distinct, np.diff(np.append(np.flatnonzero(new_gram), len(gram)))) > 1)
     order = order[wanted]
-    return _found(doc[order], start[order], count[order], ~new[wanted])
+    shard = pa.array(np.full(len(order), table.column("shard")[0].as_py(), np.int32), mask=~new[wanted])
+    return _found(doc[order], start[order], count[order], shard)
 
 
-def _sorted_runs(shards: int):
+def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, text, open stretches -> their suffixes of ``LENGTH`` bytes, sorted and front-coded, by shard."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, docs, starts, waiting = [], [], [], 0
-            for row, (doc, text, spans) in enumerate(zip(*batch.columns, strict=True)):
-                data = np.frombuffer(text.as_py().encode(), np.uint8)
-                spans = spans.values
-                first, count = spans.field("start").to_numpy(), spans.field("count").to_numpy()
-                at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-                for i in range(0, len(at), 100_000):
-                    part = at[i:i + 100_000]
-                    texts.append(np.lib.stride_tricks.sliding_window_view(data, LENGTH)[part])
-                    docs.append(np.full(len(part), doc.as_py()))
-                    starts.append(part)
-                    waiting += len(part)
-                    if waiting >= 200_000:
-                        yield _front_coded(texts, docs, starts, shards)
-                        texts, docs, starts, waiting = [], [], [], 0
-            if waiting:
-                yield _front_coded(texts, docs, starts, shards)
-    return run
-
-
-def _front_coded(texts: list, docs: list, starts: list, shards: int) -> pa.RecordBatch:
-    text, doc, start = np.concatenate(texts), np.concatenate(docs), np.concatenate(starts)
-    # Equal suffixes have equal first bytes, so these decide where a suffix is merged.
-    head = np.ascontiguousarray(text[:, :GRAM]).view(np.uint64)
-    shard = np.zeros(len(text), np.uint64)
-    for k in range(head.shape[1]):
-        shard = mix(shard * np.uint64(3) + head[:, k])
-    shard = (shard % np.uint64(shards)).astype(np.int64)
-    order = np.lexsort((start, doc))
-    order = order[np.argsort(text.view(f"S{LENGTH}").ravel()[order], kind="stable")]
-    order = order[np.argsort(shard[order], kind="stable")]
-    text, doc, start, shard = text[order], doc[order], start[order], shard[order]
-    unlike = text[1:] != text[:-1]
+    texts, stretches, waiting = [], [], 0
+    for batch in batches:
+        for doc, text, spans in zip(*batch.columns, strict=True):
+            data, spans = np.frombuffer(text.as_py().encode(), np.uint8), spans.values
+            start, count, shard = (spans.field(n).to_numpy() for n in ("start", "count", "open_in"))
+            for i in range(0, len(start), 1000):
+                part = slice(i, i + 1000)
+                texts.append(data[_ranges(start[part], count[part] + (LENGTH - 1))])
+                stretches.append(np.stack([shard[part], np.full(len(start[part]), doc.as_py()), start[part], count[part]]))
+                waiting += int(count[part].sum())
+                if waiting >= _RUN:
+                    yield _front_coded(np.concatenate(texts), *np.concatenate(stretches, axis=1))
+                    texts, stretches, waiting = [], [], 0
+    if waiting:
+        yield _front_coded(np.concatenate(texts), *np.concatenate(stretches, axis=1))
+
+
+def _ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges, one range after the other."""
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum())
+
+
+def _front_coded(text: np.ndarray, shard: np.ndarray, doc: np.ndarray, start: np.ndarray,
+                 count: np.ndarray) -> pa.RecordBatch:
+    """One sorted run per shard. The text of a run's stretches is sent once; a suffix is where it starts
+    in that text and how much it shares with the suffix before it."""
+    length = count + (LENGTH - 1)
+    order = np.argsort(shard, kind="stable")
+    text = text[_ranges((np.cumsum(length) - length)[order], length[order])]
+    shard, doc, start, count, length = (v[order] for v in (shard, doc, start, count, length))
+    place = _ranges(np.cumsum(length) - length, count)
+    owner = np.repeat(shard, count)
+    suffix = np.lib.stride_tricks.sliding_window_view(text, LENGTH)[place]
+    order = np.argsort(suffix.view(f"S{LENGTH}").ravel(), kind="stable")
+    order = order[np.argsort(owner[order], kind="stable")]
+    suffix = suffix[order]
+    unlike = suffix[1:] != suffix[:-1]
     shared = np.concatenate([[0], np.where(unlike.any(axis=1), unlike.argmax(axis=1), LENGTH)])
-    cuts = np.flatnonzero(np.diff(shard, prepend=-1, append=shards))
-    shared[cuts[:-1]] = 0
-    rest = np.arange(LENGTH) >= shared[:, None]
-    rows = [(int(shard[a]), shared[a:b].astype(np.uint8).tobytes(), text[a:b][rest[a:b]].tobytes(),
-             doc[a:b].astype(np.int64).tobytes(), start[a:b].astype(np.int64).tobytes())
-            for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    rows = []
+    for one in np.unique(shard):
+        a, b = np.searchsorted(shard, (one, one + 1))
+        c, d = count[:a].sum(), count[:b].sum()
+        e, f = length[:a].sum(), length[:b].sum()
+        shared[c] = 0
+        rows.append((int(one), text[e:f].tobytes(), (place[order[c:d]] - e).astype(np.uint32).tobytes(),
+                     shared[c:d].astype(np.uint8).tobytes(), doc[a:b].tobytes(), start[a:b].tobytes(), count[a:b].tobytes()))
     columns = list(zip(*rows, strict=True))
     return pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                           names=["shard", "shared", "rest", "docs", "starts"])
+                           names=["shard", "text", "places", "shared", "docs", "starts", "counts"])
 
 
-def merge_runs(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int]]:
-    """Merge sorted front-coded runs: yields the number of a run and the bytes its string shares with the string before.
+def merge_runs(texts: list[bytes], places: list[list[int]], shared: list[bytes], length: int) -> Iterator[tuple[int, int]]:
+    """Merge sorted runs of strings of one length: yields the number of a run and the bytes that its next
+    string shares with the string yielded before.
 
-    A run gives for each string the length it shares with the string before it
-    in the run, and the rest. The tree keeps for every loser how much it shares
-    with the string that beat it. Of two strings, the one that shares more with
-    the last winner is smaller; only equal shares are compared, from there on.
+    The strings of run ``r`` start at ``places[r]`` in ``texts[r]``, and
+    ``shared[r]`` says how much each shares with the one before it. The tree
+    keeps for every loser how much it shares with the string that beat it. Of
+    two strings, the one that shares more with the last winner is smaller; only
+    equal shares are compared, and only from there on.
     """
     size = 1
-    while size < len(runs):
+    while size < len(texts):
         size *= 2
-    strings: list[bytes | None] = [None] * size
-    shares = [0] * size
-
-    def advance(run: int) -> None:
-        step = next(runs[run], None) if run < len(runs) else None
-        if step is None:
-            strings[run], shares[run] = None, -1
-        else:
-            strings[run], shares[run] = (strings[run] or b"")[:step[0]] + step[1], step[0]
+    steps = [zip(p, s, strict=True) for p, s in zip(places, shared, strict=True)]
+    at, shares = [0] * size, [-1] * size  # a share of -1: the run is at its end
 
     def play(a: int, b: int) -> tuple[int, int]:
         """Winner and loser; the loser's share becomes the one with the winner."""
-        if shares[a] != shares[b]:
-            return (a, b) if shares[a] > shares[b] else (b, a)
-        x, y, at = strings[a], strings[b], shares[a]
-        if x is None or y is None:
-            return a, b
-        if x == y:
-            shares[b] = len(y)
+        share = shares[a]
+        if share != shares[b]:
+            return (a, b) if share > shares[b] else (b, a)
+        if share < 0:
             return a, b
-        while x[at] == y[at]:
-            at += 1
-        if x[at] > y[at]:
+        x, y, i, j = texts[a], texts[b], at[a], at[b]
+        while share < length and x[i + share] == y[j + share]:
+            share += 1
+        if share < length and x[i + share] > y[j + share]:
             a, b = b, a
-        shares[b] = at
+        shares[b] = share
         return a, b
 
-    for run in range(size):
-        advance(run)
-    losers = [0] * size
-    winners = [*[0] * size, *range(size)]
+    for run, step in enumerate(steps):
+        at[run], shares[run] = next(step, (0, -1))
+    losers, winners = [0] * size, [*[0] * size, *range(size)]
     for node in range(size - 1, 0, -1):
         winners[node], losers[node] = play(winners[2 * node], winners[2 * node + 1])
-    winner = winners[1] if size > 1 else 0
-    while strings[winner] is not None:
+    winner = winners[1]
+    while shares[winner] >= 0:
         yield winner, shares[winner]
-        advance(winner)
+        at[winner], shares[winner] = next(steps[winner], (0, -1))
+        if shares[winner] == length:
+            continue  # equal to the last one: nothing can come before it
         node = (winner + size) // 2
         while node:
-            winner, losers[node] = play(winner, losers[node])
+            loser = losers[node]
+            if shares[winner] <= shares[loser]:
+                winner, losers[node] = play(winner, loser)
             node //= 2
 
 
 def _merge(table: pa.Table) -> pa.Table:
     """Starts of strings that equal an earlier one, among the sorted runs of a shard."""
-    def strings(shared: bytes, rest: bytes) -> Iterator[tuple[int, bytes]]:
-        at = 0
-        for n in shared:
-            yield n, rest[at:at + LENGTH - n]
-            at += LENGTH - n
-
-    runs = [strings(s.as_py(), r.as_py()) for s, r in zip(table.column("shared"), table.column("rest"), strict=True)]
-    lengths = [len(s.as_py()) for s in table.column("shared")]
-    doc, start = _column(table, "docs", np.int64), _column(table, "starts", np.int64)
-    merged = np.fromiter((x for pair in merge_runs(runs) for x in pair), np.int64).reshape(-1, 2)
-    # The n-th string that a run gives is the n-th of its own.
-    order = np.empty(len(merged), np.int64)
-    order[np.argsort(merged[:, 0], kind="stable")] = np.arange(len(merged))
-    assert sum(lengths) == len(merged)
-    group = np.cumsum(merged[:, 1] < LENGTH)
-    doc, start = doc[order], start[order]
+    doc, start = [], []
+    for row in table.select(["places", "docs", "starts", "counts"]).to_pylist():
+        places = np.frombuffer(row["places"], np.uint32).astype(np.int64)
+        docs, starts, counts = (np.frombuffer(row[n], np.int64) for n in ("docs", "starts", "counts"))
+        begins = np.cumsum(counts + LENGTH - 1) - (counts + LENGTH - 1)
+        stretch = np.searchsorted(begins, places, side="right") - 1
+        doc.append(docs[stretch])
+        start.append(starts[stretch] + places - begins[stretch])
+    merged = np.fromiter((x for pair in merge_runs(
+        table.column("text").to_pylist(), [np.frombuffer(p.as_py(), np.uint32).tolist() for p in table.column("places")],
+        table.column("shared").to_pylist(), LENGTH) for x in pair), np.int64).reshape(-1, 2)
+    # Equal strings have one number; the n-th string that a run gives is its n-th one.
+    group = np.cumsum(merged[:, 1] < LENGTH)[np.argsort(merged[:, 0], kind="stable")]
+    doc, start = np.concatenate(doc), np.concatenate(start)
     by = np.lexsort((start, doc, group))
     again = by[1:][group[by][1:] == group[by][:-1]]
     again = again[np.lexsort((start[again], doc[again]))]
     doc, start = doc[again], start[again]
     new = np.flatnonzero(np.concatenate([np.ones(min(1, len(doc)), bool),
                                          (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)]))
-    return _found(doc[new], start[new], np.diff(np.append(new, len(doc))), np.ones(len(new), bool))
+    return _found(doc[new], start[new], np.diff(np.append(new, len(doc))), None)
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -285,7 +287,8 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     end exclusive) and ``kept``, the bytes left, which may begin or end inside a
     character.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter(
+        "doc_id is not null")  # said outright, so that both joins below share one shuffle of the texts
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
     filed = rows.mapInArrow(_file(shards), _FILED)
@@ -295,16 +298,16 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
         lambda key, table: _local(table) if key[0].as_py() < 0 else _decide(table), _FOUND), "stretches")
 
     def by_document(spans: DataFrame, name: str) -> DataFrame:
-        return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias(name))
+        return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "open_in")).alias(name))
 
-    unsure = by_document(found.filter("not repeated"), "open")
-    merged = rows.join(unsure, "doc_id").select("doc_id", "text", "open").mapInArrow(
-        _sorted_runs(shards), _RUNS).groupBy("shard").applyInArrow(lambda table: _merge(table), _FOUND)
-    repeated = by_document(found.filter("repeated").union(merged), "repeated")
+    unsure = by_document(found.filter("open_in is not null"), "open")
+    merged = rows.join(unsure, "doc_id").select("doc_id", "text", "open").mapInArrow(_sorted_runs, _RUNS).groupBy(
+        "shard").applyInArrow(lambda table: _merge(table), _FOUND)
+    repeated = by_document(found.filter("open_in is null").union(merged), "repeated")
     return rows.join(repeated, "doc_id", "left").select("doc_id", "text", "repeated").mapInArrow(
         _keep, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
 
 
 def _local(table: pa.Table) -> pa.Table:
     doc = _column(table, "docs", np.int64)
-    return _found(doc, _column(table, "starts", np.int64), _column(table, "counts", np.int32), np.ones(len(doc), bool))
+    return _found(doc, _column(table, "starts", np.int64), _column(table, "counts", np.int32), None)
