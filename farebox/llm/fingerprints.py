@@ -109,15 +109,16 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
 
     The edited text has its last third of code points replaced by the beginning
     of the next document, by falling ``doc_id`` (after the last: the first).
-    ``documents`` needs ``doc_id`` (integer, unique, not null) and ``text`` (null
-    counts as empty). Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
+    ``documents`` needs ``doc_id`` (integer, unique; rows without it are left out)
+    and ``text`` (null counts as empty). Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, and ``near_edited`` and
     ``near_next``, the likeness to the edited text and to the next document.
 
     Texts are shuffled once, by ranges of ids; the last row of a range finds its
     next document in a copy.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).filter(
+        "doc_id is not null")
     number, tops = id_ranges(rows)
     placed = rows.join(F.broadcast(tops), "doc_id", "left").select(
         "doc_id", "text", F.posexplode(F.array_compact(F.array(number, "also_in"))).alias("copy", "range"))

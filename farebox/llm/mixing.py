@@ -31,7 +31,7 @@ ORDERED_TOGETHER = 20_000
 def fit_counts(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their lengths add up to ``budget``, or nearly.
 
-    ``budget`` is at most the sum of all lengths. An even share of every
+    ``counts`` says how many there are. ``budget`` is at most the sum of all lengths. An even share of every
     length comes first, then longer documents, then a bounded knapsack over
     the last few thousand words.
     """
@@ -91,15 +91,15 @@ def _plan(histogram: pd.DataFrame) -> pd.DataFrame:
     size, target = int(histogram["source_size"].iloc[0]), float(histogram["target"].iloc[0])
     passes = min(int(target // size), MOST_COPIES) if size else 0
     rest = round(target) - passes * size
-    more = fit_counts(lengths, counts, rest) if passes < MOST_COPIES and rest > 0 else np.zeros_like(counts)
-    return histogram[["source_no", "size"]].assign(n=counts, passes=passes, more=more)
+    more = fit_counts(lengths, counts * (MOST_COPIES - passes), rest) if rest > 0 else np.zeros_like(counts)
+    return histogram[["source_no", "size"]].assign(n=counts, passes=passes + more // counts, more=more % counts)
 
 
 def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 0) -> DataFrame:
     """Decide how much of every document a mix takes so that sources reach their targets.
 
-    ``documents`` needs ``doc_id`` (unique, not null), ``text`` and ``source``;
-    other columns are ignored. A null text has no word, and a null source is a
+    ``documents`` needs ``doc_id`` (unique), ``text`` and ``source``; other columns
+    are ignored, and rows without ``doc_id`` are left out. A null text has no word, and a null source is a
     source of its own. Together the sources give as many words as they have.
     Returns ``doc_id``, ``size`` (words), ``source_size``, ``target`` (of its
     source) and ``taken`` (words taken, repeats counted: a multiple of
@@ -114,7 +114,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed:
         return F.xxhash64(F.lit(seed), "doc_id")
 
     sized = stored(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-                   .mapInArrow(sizes, "doc_id long, source string, size long"), "sizes")
+                   .filter("doc_id is not null").mapInArrow(sizes, "doc_id long, source string, size long"), "sizes")
     targets = stored(source_targets(sized, weights), "targets")
     numbered = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
         "doc_id", "size", "source_no", "source_size", "target")
@@ -139,6 +139,5 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed:
 def take_mix(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 0) -> DataFrame:
     """The mix itself: every document as often as it is taken, with all its columns."""
     copies = mix_sources(documents, weights, seed).filter("taken > 0").select(
-        F.col("doc_id").alias("taken_id"),
-        F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size"))).alias("copy_no"))
-    return documents.join(copies, documents["doc_id"] == F.col("taken_id")).drop("taken_id", "copy_no")
+        "doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size"))))
+    return documents.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id")).select("d.*")

@@ -147,8 +147,8 @@ def _links_within(likeness: Likeness):
 def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Group documents whose shingle sets are alike, directly or through others.
 
-    ``documents`` needs ``doc_id`` (integer, unique, not null) and ``text``;
-    other columns are ignored. Returns per document ``doc_id``, ``n_shingles``
+    ``documents`` needs ``doc_id`` (integer, unique) and ``text``; other columns
+    are ignored, and rows without ``doc_id`` are left out. Returns per document ``doc_id``, ``n_shingles``
     (size of its set), ``component_id`` (smallest ``doc_id`` of its group) and
     ``kept`` (it is that document). A null, empty or blank text has no shingle
     and stays alone; equal texts are always linked; an empty table gives an
@@ -158,7 +158,7 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
     Clusters of possible partners are cut into blocks of bounded size, and each
     pair of blocks is one task.
     """
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     sketches = stored(rows.mapInArrow(
         _sketch(likeness), "doc_id long, n_shingles long, digest binary, bands array<long>"), "sketches")
     classes = sketches.filter("digest is not null").groupBy("digest").agg(
@@ -195,5 +195,5 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """The documents that come first in their near-duplicate group, with all their columns."""
-    kept = near_duplicate_groups(documents, likeness).filter("kept").select(F.col("doc_id").alias("kept_id"))
-    return documents.join(kept, documents["doc_id"] == F.col("kept_id"), "left_semi")
+    kept = near_duplicate_groups(documents, likeness).filter("kept")
+    return documents.alias("d").join(kept.alias("k"), F.col("d.doc_id") == F.col("k.doc_id"), "left_semi")

@@ -138,7 +138,8 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
     """
     usable = vectors.select(F.col("vec_id").cast("long").alias("vec_id"),
                             F.col("embedding").cast("array<double>").alias("embedding"),
-                            is_query.alias("asks")).filter(_usable(F.col("embedding")))
+                            is_query.alias("asks")).filter(
+                                F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     index = stored(usable.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("vec_id", "embedding"),
                    "vectors")

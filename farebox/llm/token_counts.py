@@ -41,8 +41,9 @@ def _read_cache(documents: DataFrame, path: str) -> DataFrame:
 def count_tokens(documents: DataFrame, tokenizer: str, cache: str, by_word: bool = False) -> DataFrame:
     """Count every document's tokens, without begin, end or other added tokens.
 
-    ``documents`` needs ``doc_id`` (unique, not null) and ``text``; other
-    columns are ignored. Null counts as empty, and an empty text has no token.
+    ``documents`` needs ``doc_id`` (unique) and ``text``; other columns are
+    ignored, and rows without ``doc_id`` are left out. A null text counts as
+    empty, and an empty text has no token.
     ``cache`` is a folder on shared storage; it is made at the first use, and
     misses are appended to it. ``by_word`` holds for tokenizers that never join
     or count white space; texts that differ only in it then share a digest.
@@ -71,7 +72,7 @@ def count_tokens(documents: DataFrame, tokenizer: str, cache: str, by_word: bool
                 yield pa.record_batch({"version": pa.array([version] * len(part), pa.binary()),
                                        "digest": part.column(0), "n_tokens": pa.array(counts, pa.int64())})
 
-    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     known = stored(rows.mapInArrow(digests, "doc_id long, n_bytes long, digest binary"), "digests")
     held = _read_cache(documents, cache).filter(F.col("version") == F.lit(version))
     misses = (known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))

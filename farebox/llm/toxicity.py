@@ -101,8 +101,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     named = labels.select(F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     picked = [named.filter(F.col("toxic") == value).orderBy(F.xxhash64("labelled"), "labelled").limit(most)
               for value, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE))]
-    rows = documents.join(F.broadcast(picked[0].union(picked[1])), F.col("labelled") == documents["doc_id"]).select(
-        documents["text"], "toxic").filter("text is not null").collect()
+    texts = documents.select("doc_id", "text")
+    rows = texts.join(F.broadcast(picked[0].union(picked[1])), F.col("labelled") == F.col("doc_id")).select(
+        "text", "toxic").filter("text is not null").collect()
     toxic = sorted({row.text.encode().lower() for row in rows if row.toxic == 1})
     ordinary = sorted({row.text.encode().lower() for row in rows if row.toxic == 0})
     if not toxic or not ordinary:
