@@ -42,17 +42,24 @@ def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries and the weights of the strongest windows; ``weights[0]`` is the constant."""
+    """Both dictionaries, the evidence from which a window counts, and the weights of the strongest windows.
+
+    ``weights[0]`` is the constant.
+    """
 
     toxic: bytes
     ordinary: bytes
+    threshold: float = 0.0
     weights: np.ndarray = field(default_factory=lambda: np.zeros(WINDOWS + 1))
 
     def windows(self) -> _Windows:
         return _Windows(self.toxic, self.ordinary)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.weights[0] + evidence @ self.weights[1:])))
+        return 1 / (1 + np.exp(-(self.weights[0] + self.counted(evidence) @ self.weights[1:])))
+
+    def counted(self, evidence: np.ndarray) -> np.ndarray:
+        return np.where(evidence >= self.threshold, evidence, 0)
 
 
 class _Windows:
@@ -80,6 +87,17 @@ class _Windows:
         return sorted([*map(self.known.__getitem__, words), *[0.0] * WINDOWS], reverse=True)[:WINDOWS]
 
 
+def _fit_threshold(strongest: np.ndarray, labels: np.ndarray) -> float:
+    """The evidence that best tells toxic from ordinary documents by their strongest window alone.
+
+    Pieces of toxic words occur in ordinary ones, the more often the longer a
+    text is; the threshold keeps them from adding up.
+    """
+    limits = np.unique(strongest[strongest > 0])
+    right = [np.mean((strongest >= limit) == labels) for limit in limits]
+    return float(limits[len(right) - 1 - int(np.argmax(right[::-1]))]) if right else 0.0
+
+
 def _fit_weights(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic regression by Newton steps with a slight pull towards 0."""
     x = np.column_stack([np.ones(len(evidence)), evidence])
@@ -107,7 +125,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic = sorted({row.text.encode().lower() for row in rows if row.toxic == 1})
     ordinary = sorted({row.text.encode().lower() for row in rows if row.toxic == 0})
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", np.array([-3.0, *[0.0] * WINDOWS]))
+        return ToxicityModel(b"", b"", weights=np.array([-3.0, *[0.0] * WINDOWS]))
 
     # Half of the ordinary texts says which words are ordinary, the other half trains their dictionary.
     common = set().union(*(text.split() for text in ordinary[::2]))
@@ -117,8 +135,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
         _dictionary((b" " + b" ".join(w for w in text.split() if w in telling) + b" " for text in toxic), TOXIC_BYTES),
         _dictionary(ordinary[1::2] or ordinary, ORDINARY_BYTES))
     windows = model.windows()
-    model.weights = _fit_weights(np.array([windows.of(row.text) for row in rows]),
-                                 np.array([row.toxic for row in rows], float))
+    evidence, wanted = np.array([windows.of(row.text) for row in rows]), np.array([row.toxic for row in rows], float)
+    model.threshold = _fit_threshold(evidence[:, 0], wanted)
+    model.weights = _fit_weights(model.counted(evidence), wanted)
     return model
 
 
