@@ -69,7 +69,7 @@ def enrich_trips_as_of(trips: DataFrame, zones: DataFrame, at_col: str = "tpep_p
         F.unix_micros("end_date").alias("valid_to"),
     )
     versions = bounded_broadcast(versions, max_broadcast_rows)
-    at_micros = F.unix_micros(F.to_utc_timestamp(F.col(at_col).cast("timestamp"), F.current_timezone()))
+    at_micros = F.unix_micros(F.from_utc_timestamp(F.col(at_col).cast("timestamp"), F.current_timezone()))
     trips = trips.withColumn("_at_micros", at_micros)
     out = trips
     for side in ("pu", "do"):
@@ -140,7 +140,7 @@ def zone_version_gaps(trips: DataFrame, zones: DataFrame, at_col: str = "tpep_pi
     partial row per task.
     """
     ids = ("PULocationID", "DOLocationID") if "PULocationID" in trips.columns else ("pu_location_id", "do_location_id")
-    at_micros = F.unix_micros(F.to_utc_timestamp(F.col(at_col).cast("timestamp"), F.current_timezone()))
+    at_micros = F.unix_micros(F.from_utc_timestamp(F.col(at_col).cast("timestamp"), F.current_timezone()))
     refs = trips.select(
         at_micros.alias("_at"), F.col(at_col).alias("_pickup_at"),
         F.explode(F.array(

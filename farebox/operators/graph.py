@@ -66,6 +66,8 @@ def zone_flow_rank(cleansed: DataFrame, damping: float = DAMPING, tol: float = 1
         ranks = cut
         if change < tol:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iter} steps")
     return ranks.select(F.col("id").cast("int").alias("location_id"), "rank")
 
 
@@ -97,4 +99,6 @@ def zone_link_groups(cleansed: DataFrame, divisor: int = 2000, max_iter: int = 1
         labels = new
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"{changed} zones still change their group after {max_iter} steps")
     return labels.select(F.col("id").cast("int").alias("location_id"), F.col("label").cast("int").alias("group_id"))

@@ -8,7 +8,7 @@ zone holding a third of all trips never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PICKUP = "tpep_pickup_datetime"
@@ -74,11 +74,13 @@ def heavy_pickup_zones(landed: DataFrame, share: float = 0.045) -> DataFrame:
             .select(F.col("PULocationID").cast("int"), F.col("approx_trips").cast("bigint")))
 
 
-def stratified_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keep each row independently with probability ``fraction``.
+def sampled_rows(fraction: float = 0.01, seed: int = 42) -> Column:
+    """Filter for rows of files that keeps each with probability ``fraction``.
 
-    Independent Bernoulli draws give every stratum (vendor) its own
-    ``fraction`` of rows with no per-stratum pass and no list of strata on the
-    driver; the same seed over the same input gives the same sample.
+    A row's draw comes from the seed, its file's name and its place in the file,
+    so the same files give the same sample however they are split into tasks,
+    and repeated records are drawn independently.  Every stratum (vendor) keeps
+    its own ``fraction`` with no pass over strata.
     """
-    return df.filter(F.rand(seed) < F.lit(fraction))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1_000_000))
+    return draw < round(fraction * 1_000_000)

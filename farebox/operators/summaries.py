@@ -113,7 +113,8 @@ def monthly_kpis(enriched: DataFrame) -> DataFrame:
 
 def daily_series(daily: DataFrame, month: str) -> DataFrame:
     """Date, trips and revenue of one month of the daily summary, in date order."""
-    return (daily.filter(F.date_format("pickup_date", "yyyy-MM") == month)
+    first = F.to_date(F.lit(f"{month}-01"))
+    return (daily.filter((F.col("pickup_date") >= first) & (F.col("pickup_date") < F.add_months(first, 1)))
             .select("pickup_date", "total_trips", "total_revenue")
             .orderBy("pickup_date"))
 

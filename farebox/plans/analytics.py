@@ -41,7 +41,7 @@ SAMPLE_SEED = 20250601
 
 def stratified_trip_sample(spark: SparkSession, root: str) -> DataFrame:
     """A one-percent sample of the backfill's enriched trips within every vendor."""
-    return K.stratified_sample(I.backfill_enriched(spark, root), 0.01, SAMPLE_SEED)
+    return I.backfill_enriched(spark, root, K.sampled_rows(0.01, SAMPLE_SEED))
 
 
 def zone_flow_rank(spark: SparkSession, root: str) -> DataFrame:
@@ -70,7 +70,7 @@ def trip_duration_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def demand_forecast_zone_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Forecast November 2025's hourly pickups per zone from the four weeks before it."""
+    """Forecast November 2025's hourly pickups per zone from all earlier months."""
     return M.demand_forecast_zone_hourly(I.backfill_cleansed(spark, root), TEST_MONTH)
 
 
@@ -81,4 +81,4 @@ def zone_demand_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 def fare_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per trip: how far its fare lies from comparable trips, and whether to flag it."""
-    return M.fare_anomaly_scores(I.backfill_cleansed(spark, root))
+    return M.fare_anomaly_scores(I.all_cleansed(spark, root))

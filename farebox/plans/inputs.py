@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from farebox.functions.time import month_bounds
 from farebox.operators.cleanse import PICKUP, cleanse_trips, filter_range, stamp_processed
@@ -43,9 +43,9 @@ def trip_paths(root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{name}" for name in TRIP_TABLES]
 
 
-def landed(spark: SparkSession, root: str) -> DataFrame:
+def landed(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
     """Every landed trip row of both file layouts, in the raw schema with ``landing_month``."""
-    return read_landed(spark, trip_paths(root))
+    return read_landed(spark, trip_paths(root), where)
 
 
 def snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -86,16 +86,22 @@ def backfill_zones(spark: SparkSession, root: str) -> DataFrame:
     return scd2_initial(conform_zones(snap), BACKFILL_AT)
 
 
-def backfill_cleansed(spark: SparkSession, root: str) -> DataFrame:
+def all_cleansed(spark: SparkSession, root: str) -> DataFrame:
+    """Cleansed rows of every landed trip, whenever it was picked up."""
+    pin_utc(spark)
+    return cleanse_trips(stamp_processed(landed(spark, root), BACKFILL_AT))
+
+
+def backfill_cleansed(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
     """Cleansed rows of the backfill: pickups in June to November 2025."""
     pin_utc(spark)
-    raw = stamp_processed(landed(spark, root), BACKFILL_AT)
+    raw = stamp_processed(landed(spark, root, where), BACKFILL_AT)
     return cleanse_trips(filter_range(raw, PICKUP, BACKFILL_START, BACKFILL_END))
 
 
-def backfill_enriched(spark: SparkSession, root: str) -> DataFrame:
-    """Enriched rows of the backfill, named from the backfill zones."""
-    return enrich_trips(backfill_cleansed(spark, root), open_versions(backfill_zones(spark, root)))
+def backfill_enriched(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Enriched rows of the backfill, named from the backfill zones; ``where`` filters the landed rows."""
+    return enrich_trips(backfill_cleansed(spark, root, where), open_versions(backfill_zones(spark, root)))
 
 
 def backfill_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -165,8 +165,8 @@ def _bootstrap_before(lake: Lakehouse, inp: TripInputs, month: str, zones_as_of:
     refreshed up to ``zones_as_of``."""
     earlier = TripInputs(inp.landed.filter(F.col(LANDING_MONTH) < month), inp.snapshots)
     refresh_zone_history(lake, inp.snapshots, zones_as_of)
-    start = "2025-05-01 00:00:00"
-    backfill(lake, earlier, start, I.month_window(month)[0], None, I.BACKFILL_AT)
+    first = inp.landed.agg(F.min(LANDING_MONTH)).first()[0] or month
+    backfill(lake, earlier, I.month_window(first)[0], I.month_window(month)[0], None, I.BACKFILL_AT)
 
 
 def monthly_load(spark: SparkSession, root: str) -> DataFrame:

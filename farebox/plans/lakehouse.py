@@ -116,6 +116,9 @@ class Lakehouse:
             cols = "(" + ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields) + ")"
         parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by and schema else ""
         self.spark.sql(f"CREATE TABLE {table} {cols} USING {fmt} OPTIONS ({options}){parts}")
+        if parts:
+            # A partitioned table reads no row by name until the catalog knows its partition folders.
+            self.spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
     # ------------------------------------------------------------------ writes
     def _writer(self, df: DataFrame, fmt: str, partition_by: Sequence[str]):

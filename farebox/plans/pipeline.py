@@ -31,7 +31,7 @@ from farebox.operators.cleanse import (
 )
 from farebox.operators.enrich import enrich_trips, open_versions
 from farebox.operators.scd2 import (
-    conform_zones, require_valid_keys, scd2_apply, scd2_initial, valid_snapshots, zone_history,
+    InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply, scd2_initial, valid_snapshots, zone_history,
 )
 from farebox.operators.summaries import daily_trip_summary
 from farebox.plans.lakehouse import Lakehouse
@@ -162,6 +162,8 @@ def write_initial_zones(lake: Lakehouse, snapshot: DataFrame, at) -> DataFrame:
     The snapshot's keys are validated first; nothing is written if any is
     NULL, blank, malformed or repeated.
     """
+    if snapshot.isEmpty():
+        raise InvalidSnapshotError("the zone snapshot has no rows")
     require_valid_keys(snapshot)
     zones = scd2_initial(conform_zones(snapshot), at)
     lake.ensure_layers()
@@ -172,11 +174,19 @@ def write_initial_zones(lake: Lakehouse, snapshot: DataFrame, at) -> DataFrame:
     return read_zones(lake)
 
 
+def _midnight_micros(day: dt.date) -> int:
+    return (day - dt.date(1970, 1, 1)).days * 86_400_000_000
+
+
 def refresh_zone_history(lake: Lakehouse, snapshots: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Bring the stored zone history up to date with every valid snapshot dated on or before ``as_of``.
 
     Each pending snapshot is applied in date order at its date 00:00 UTC
-    (NULL-safe comparison).  Without a stored history the whole history is
+    (NULL-safe comparison).  A snapshot dated before the newest stored version
+    cannot take effect at its own date, which would end versions before they
+    start: the newest of such snapshots is applied at ``as_of``, unless later
+    ones follow anyway.  Applying a snapshot again changes nothing, so a run
+    that stopped before it was logged can be repeated.  Without a stored history the whole history is
     built in one pass.  The next history is staged, then replaces the stored
     one; the applied snapshot dates are logged.
     """
@@ -200,9 +210,11 @@ def refresh_zone_history(lake: Lakehouse, snapshots: DataFrame, as_of: str | dt.
     if not pending:
         return read_zones(lake)
     history = read_zones(lake)
-    for day in pending:
+    newest = history.agg(F.max(F.unix_micros("effective_date"))).first()[0] or 0
+    steps = [(day, _midnight_micros(day)) for day in pending if _midnight_micros(day) > newest]
+    for day, micros in steps or [(pending[-1], max(newest, _midnight_micros(cutoff)))]:
         snap = conform_zones(candidates.filter(F.col("snapshot_date") == F.lit(day)))
-        history = scd2_apply(history, snap, dt.datetime(day.year, day.month, day.day), null_safe=True)
+        history = scd2_apply(history, snap, F.timestamp_micros(F.lit(micros)), null_safe=True)
     lake.overwrite_via_staging(history, *ZONES)
     lake.append(pending_rows.withColumn("applied_at", F.current_timestamp()), *ZONE_LOG)
     return read_zones(lake)
@@ -233,7 +245,8 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
 
 # ---------------------------------------------------------------------------- monthly load
 
-def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag: int = 2) -> DataFrame:
+def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag: int = 2,
+              landed_until: str | None = None) -> DataFrame:
     """Load the month ``lag`` months before ``as_of`` through every layer.
 
     Bronze, cleansed, enriched, gold and export partitions of that month are
@@ -241,14 +254,17 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     every table as one run does, and other months are untouched.  Cleansing
     reads all of bronze by pickup time, so rows of the month landed in
     earlier files are included; rows landed later are picked up when the
-    month is rerun.  Returns the month's daily summary read back.
+    month is rerun.  ``landed_until`` leaves out files landed after that month.  Returns the month's daily summary read back.
     """
     month = month_of(as_of, lag)
     lake.ensure_layers()
     replace_bronze_month(lake, inputs.landed, month, at)
     zones = refresh_zone_history(lake, inputs.snapshots, as_of)
 
-    cleansed = cleanse_trips(filter_month(read_bronze(lake), PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
+    bronze = read_bronze(lake)
+    if landed_until is not None:
+        bronze = bronze.filter(F.col(LANDING_MONTH) <= landed_until)
+    cleansed = cleanse_trips(filter_month(bronze, PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
 
     enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
@@ -325,7 +341,7 @@ def catch_up(lake: Lakehouse, inputs: TripInputs, log: DataFrame, at, lag: int =
     for month in todo:
         as_of = dt.date.fromisoformat(next_month(month, lag) + "-15")
         started = dt.datetime.now(dt.timezone.utc)
-        run_month(lake, inputs, as_of, at_ts, lag)
+        run_month(lake, inputs, as_of, at_ts, lag, landed_until=month)
         log_month(lake, month, started, dt.datetime.now(dt.timezone.utc))
     spark = lake.spark
     if not todo:

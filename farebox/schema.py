@@ -52,7 +52,7 @@ CLEANSED_NAMES = [
     "vendor", "tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_duration_mins",
     "passenger_count", "trip_distance", "rate_type", "store_and_fwd_flag",
     "pu_location_id", "do_location_id", "payment_type",
-    *MONEY_COLUMNS[:7], "congestion_surcharge", "airport_fee", "cbd_congestion_fee",
+    *MONEY_COLUMNS,
     PROCESSED,
 ]
 

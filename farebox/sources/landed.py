@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import bounded_broadcast
@@ -47,9 +47,12 @@ def conform_raw(df: DataFrame, keep: Sequence[str] = (LANDING_MONTH,)) -> DataFr
     return df.select(*cols)
 
 
-def read_landed(spark: SparkSession, paths: Iterable[str]) -> DataFrame:
-    """Read landed trip sources (one path per file-schema family) as raw rows."""
-    frames = [conform_raw(spark.read.parquet(path)) for path in paths]
+def read_landed(spark: SparkSession, paths: Iterable[str], where: Column | None = None) -> DataFrame:
+    """Read landed trip sources (one path per file-schema family) as raw rows.
+
+    ``where`` filters the rows of each source; it may use the file metadata column ``_metadata``.
+    """
+    frames = [conform_raw(df if where is None else df.filter(where)) for df in map(spark.read.parquet, paths)]
     if not frames:
         raise ValueError("no landed paths given")
     out = frames[0]

@@ -153,13 +153,17 @@ def merge_into_partitions(path: str, staging: str, keys: Sequence[str], partitio
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
+        if batch.isEmpty():
+            batch.unpersist()
+            return
         touched = batch.select(partition_col).distinct()
         merged = batch
         try:
             stored = spark.read.parquet(path).join(touched, partition_col, "left_semi")
             merged = stored.join(batch.select(*keys), list(keys), "left_anti").unionByName(batch)
-        except AnalysisException:
-            pass
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
         merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
         (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(path))
