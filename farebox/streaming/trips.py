@@ -30,8 +30,10 @@ from farebox.sources.landed import conform_raw
 
 def landed_stream(spark: SparkSession, sources: Sequence[tuple[str, str]], files_per_trigger: int = 1,
                   schemas: dict[str, StructType] | None = None) -> DataFrame:
-    """Landed rows as a stream: one file stream per (folder, file-name pattern) layout.
+    """Landed rows as a stream: one file stream per (folder, name pattern) layout.
 
+    What matches the pattern may be a file or a folder of files, so monthly
+    files can land in a table's folder under any name.
     A layout's file schema comes from ``schemas`` (by pattern) or from the
     files already landed under it.
     """
@@ -39,11 +41,10 @@ def landed_stream(spark: SparkSession, sources: Sequence[tuple[str, str]], files
     for folder, pattern in sources:
         schema = (schemas or {}).get(pattern)
         if schema is None:
-            schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
+            schema = spark.read.parquet(f"{folder}/{pattern}").schema
         stream = (spark.readStream.schema(schema)
-                  .option("pathGlobFilter", pattern)
                   .option("maxFilesPerTrigger", files_per_trigger)
-                  .parquet(folder))
+                  .parquet(f"{folder}/{pattern}*"))  # a glob, so the first file may still be to come
         streams.append(conform_raw(stream))
     out = streams[0]
     for s in streams[1:]:
