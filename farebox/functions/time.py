@@ -79,3 +79,13 @@ def month_bounds(month: str) -> tuple[dt.datetime, dt.datetime]:
     start = dt.datetime.fromisoformat(month + "-01")
     end = dt.datetime.fromisoformat(next_month(month) + "-01")
     return start, end
+
+
+def months_between(start: str | dt.date, end: str | dt.date) -> list[str]:
+    """``yyyy-MM`` of every month that ``[start, end)`` touches."""
+    month, last = month_of(str(start)), dt.datetime.fromisoformat(str(end)) - dt.timedelta(microseconds=1)
+    months = []
+    while month <= month_of(last):
+        months.append(month)
+        month = next_month(month)
+    return months

@@ -27,6 +27,7 @@ from farebox.operators.scd2 import (
 from farebox.operators.summaries import layer_row_counts
 from farebox.plans import inputs as I
 from farebox.plans.lakehouse import Lakehouse
+from farebox.plans.maintenance import load_schedule_check as schedule_check
 from farebox.plans.pipeline import (
     BRONZE, ZONES, TripInputs, append_export, backfill, catch_up, finished_months, read_bronze,
     read_cleansed, read_enriched, read_export, read_gold, read_zones, refresh_zone_history, run_month,
@@ -213,6 +214,12 @@ def pending_loads(spark: SparkSession, root: str) -> DataFrame:
     return pipeline_pending_loads(I.landed(spark, root), I.load_log(spark, root))
 
 
+def load_schedule_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each logged load beside the month that was due on its run date."""
+    I.pin_utc(spark)
+    return schedule_check(I.load_log(spark, root))
+
+
 def new_months_scan(spark: SparkSession, root: str) -> DataFrame:
     """Landed rows of months no run has loaded into bronze."""
     I.pin_utc(spark)

@@ -12,6 +12,8 @@ Tables (layer.name):
   pickup ``year_month``.
 * ``silver.zones`` - the versioned zone dimension, and
   ``silver.zone_snapshot_log`` - the snapshot dates applied to it.
+* ``silver.zone_names_used`` - per pickup ``year_month``, the zone names its
+  enriched trips carry, so a later rename can be told without comparing trips.
 * ``gold.daily_trip_summary`` - partitioned by ``year_month``.
 * ``export.trips_export`` - JSON partitioned by ``vendor`` then ``year_month``.
 * ``ops.load_log`` - one row per month and layer run.
@@ -25,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.time import instant, month_bounds, month_of, next_month, year_month
+from farebox.functions.time import instant, month_bounds, month_of, months_between, next_month, year_month
 from farebox.operators.cleanse import (
     PICKUP, cleanse_trips, filter_after, filter_month, filter_range, filter_since, stamp_processed,
 )
@@ -47,6 +49,7 @@ CLEANSED = ("silver", "trips_cleansed")
 ZONES = ("silver", "zones")
 ZONE_LOG = ("silver", "zone_snapshot_log")
 ENRICHED = ("silver", "trips_enriched")
+ZONE_NAMES_USED = ("silver", "zone_names_used")
 GOLD = ("gold", "daily_trip_summary")
 EXPORT = ("export", "trips_export")
 LOAD_LOG = ("ops", "load_log")
@@ -135,7 +138,7 @@ def write_export(lake: Lakehouse, enriched: DataFrame) -> None:
 
 def append_export(lake: Lakehouse, enriched: DataFrame, after) -> None:
     """Append enriched rows picked up strictly after ``after`` to the JSON export's partitions."""
-    rows = export_rows(filter_after(enriched, PICKUP, after))
+    rows = _balanced(export_rows(filter_after(enriched, PICKUP, after)), *EXPORT_PARTITIONS)
     lake.append(rows, *EXPORT, partition_by=EXPORT_PARTITIONS, fmt="json")
     lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=EXPORT_PARTITIONS)
 
@@ -237,6 +240,8 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
         lake.overwrite(zones, *ZONES)
     enriched = with_pickup_month(enrich_trips(read_cleansed(lake), open_versions(read_zones(lake))))
     lake.overwrite(enriched, *ENRICHED, partition_by=[YEAR_MONTH])
+    lake.overwrite(zone_names(read_zones(lake), months_between(start, end)), *ZONE_NAMES_USED,
+                   partition_by=[YEAR_MONTH])
     daily = daily_trip_summary(read_enriched(lake)).withColumn(YEAR_MONTH, year_month("pickup_date"))
     lake.overwrite(daily, *GOLD, partition_by=[YEAR_MONTH])
     write_export(lake, read_enriched(lake).drop(YEAR_MONTH))
@@ -245,6 +250,37 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
 
 # ---------------------------------------------------------------------------- monthly load
 
+def zone_names(zones: DataFrame, months: list[str]) -> DataFrame:
+    """The names that open zone versions give, one row per id and month of ``months``."""
+    names = open_versions(zones).select("location_id", "zone", "borough")
+    return names.withColumn(YEAR_MONTH, F.explode(F.lit(months).cast("array<string>")))
+
+
+def rebuild_month(lake: Lakehouse, month: str, zones: DataFrame, landed_until: str | None = None) -> None:
+    """Replace one pickup month in every layer after bronze, from the rows bronze holds now."""
+    bronze = read_bronze(lake)
+    if landed_until is not None:
+        bronze = bronze.filter(F.col(LANDING_MONTH) <= landed_until)
+    cleansed = cleanse_trips(filter_month(bronze, PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
+    lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
+    rename_month(lake, month, zones)
+    daily = daily_trip_summary(read_enriched(lake, month)).withColumn(YEAR_MONTH, F.lit(month))
+    lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
+
+
+def rename_month(lake: Lakehouse, month: str, zones: DataFrame) -> None:
+    """Replace one month's enriched and exported trips, named from the open versions of ``zones``."""
+    enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
+    lake.replace_partition(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, YEAR_MONTH, month)
+
+    before = lake.partition_values(*EXPORT, "vendor", YEAR_MONTH, month) if lake.exists(*EXPORT) else []
+    rows = _balanced(export_rows(read_enriched(lake, month).drop(YEAR_MONTH)), *EXPORT_PARTITIONS)
+    lake.replace_subpartitions(rows, *EXPORT, "vendor", YEAR_MONTH, month, before)
+    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=EXPORT_PARTITIONS)
+    # Last, so that a run that stops before it renames the month again.
+    lake.replace_partition(zone_names(zones, [month]), *ZONE_NAMES_USED, YEAR_MONTH, month)
+
+
 def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag: int = 2,
               landed_until: str | None = None) -> DataFrame:
     """Load the month ``lag`` months before ``as_of`` through every layer.
@@ -261,22 +297,7 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     replace_bronze_month(lake, inputs.landed, month, at)
     zones = refresh_zone_history(lake, inputs.snapshots, as_of)
 
-    bronze = read_bronze(lake)
-    if landed_until is not None:
-        bronze = bronze.filter(F.col(LANDING_MONTH) <= landed_until)
-    cleansed = cleanse_trips(filter_month(bronze, PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
-    lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
-
-    enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
-    lake.replace_partition(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, YEAR_MONTH, month)
-
-    month_rows = read_enriched(lake, month).drop(YEAR_MONTH)
-    daily = daily_trip_summary(month_rows).withColumn(YEAR_MONTH, F.lit(month))
-    lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
-
-    before = lake.partition_values(*EXPORT, "vendor", YEAR_MONTH, month) if lake.exists(*EXPORT) else []
-    lake.replace_subpartitions(export_rows(month_rows), *EXPORT, "vendor", YEAR_MONTH, month, before)
-    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=["vendor", YEAR_MONTH])
+    rebuild_month(lake, month, zones, landed_until)
     return read_gold(lake, month).select(*DAILY_NAMES)
 
 

@@ -323,6 +323,15 @@ FROM months m CROSS JOIN layers l
 LEFT JOIN per_pair p ON p.landing_month = m.landing_month AND p.layer = l.layer
 WHERE p.ok IS NULL OR NOT p.ok"""
 
+LOAD_SCHEDULE_CHECK_SQL = """
+WITH runs AS (
+  SELECT DISTINCT run_id, landing_month, layer, CAST(started_at AT TIME ZONE 'UTC' AS DATE) AS run_date FROM load_log),
+due AS (SELECT *, CAST(date_trunc('month', run_date) - INTERVAL 2 MONTH AS DATE) AS due_month_start FROM runs)
+SELECT run_id, landing_month, layer, run_date, strftime(due_month_start, '%Y-%m') AS due_month, due_month_start,
+       CASE WHEN regexp_full_match(landing_month, '[0-9]{4}-(0[1-9]|1[0-2])')
+            THEN date_diff('month', CAST(landing_month || '-01' AS DATE), due_month_start) END AS months_behind
+FROM due"""
+
 ZONE_SNAPSHOT_VALIDATION_SQL = """
 WITH k AS (
   SELECT snapshot_date, LocationID IS NULL OR trim(LocationID) = '' AS blank,

@@ -13,9 +13,11 @@ pushes pickup-time and landing-month predicates into every Parquet reader.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farebox.operators.joins import bounded_broadcast
 from farebox.schema import LANDING_MONTH, RAW_COLUMNS
@@ -70,17 +72,30 @@ def read_month_folder(spark: SparkSession, landing_root: str, month: str) -> Dat
     return conform_raw(df.withColumn(LANDING_MONTH, F.lit(month)))
 
 
-def read_month_folders(spark: SparkSession, landing_root: str, pattern: str = "[0-9][0-9][0-9][0-9]-[0-9][0-9]") -> DataFrame:
-    """Read every month folder under ``landing_root`` in one scan, as raw rows.
+def read_month_folders(spark: SparkSession, landing_root: str, before: str | None = None) -> DataFrame:
+    """Read the month folders under ``landing_root`` (those before a month, if given) as raw rows.
 
-    The landing month comes from each row's file path (the folder name), so
-    one glob scan serves all months of one file layout.  Months whose files
-    disagree in column types should be read per layout and combined with
-    :func:`read_landed` instead.
+    Folders whose files share a schema are read in one scan, so there are as
+    many scans as file layouts, whatever the number of months.  The landing
+    month is the name of the folder a row was read from.
     """
-    df = spark.read.parquet(f"{landing_root.rstrip('/')}/{pattern}")
-    month = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2})/[^/]*$", 1)
-    return conform_raw(df.withColumn(LANDING_MONTH, month))
+    root = landing_root.rstrip("/")
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load(f"{root}/[0-9][0-9][0-9][0-9]-[0-9][0-9]").select(_folder_month().alias("month")))
+    months = sorted(r.month for r in files.distinct().collect() if before is None or r.month < before)
+    if not months:
+        raise FileNotFoundError(f"no month folders in {root}")
+    layouts: dict[str, tuple[StructType, list[str]]] = {}
+    for month in months:
+        schema = spark.read.parquet(f"{root}/{month}").schema
+        layouts.setdefault(schema.json(), (schema, []))[1].append(f"{root}/{month}")
+    frames = [conform_raw(spark.read.schema(schema).parquet(*folders).withColumn(LANDING_MONTH, _folder_month()))
+              for schema, folders in layouts.values()]
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _folder_month() -> Column:
+    return F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2})/[^/]*$", 1)
 
 
 def landed_months(landed: DataFrame) -> DataFrame:

@@ -20,10 +20,19 @@ def read_zone_snapshots(spark: SparkSession, path: str) -> DataFrame:
                      F.col("snapshot_date").cast("date").alias("snapshot_date"))
 
 
-def read_zone_csv(spark: SparkSession, path: str, snapshot_date: str | None = None) -> DataFrame:
+# Keep values exactly: quotes are doubled, outer spaces stay, and an empty text
+# (quoted) is told from NULL (nothing between the commas).
+CSV_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+EMPTY_TEXT = "\ue000"  # stands for a quoted empty text while a file is read
+
+
+def write_zone_csv(snapshot: DataFrame, path: str) -> None:
+    """Write one snapshot's four text columns as a zone lookup CSV with a header."""
+    snapshot.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read one zone lookup CSV with a header; every column stays text."""
-    df = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    df = df.select(*[F.col(c) for c in SNAPSHOT_COLUMNS])
-    if snapshot_date is not None:
-        df = df.withColumn("snapshot_date", F.lit(snapshot_date).cast("date"))
-    return df
+    df = spark.read.options(**CSV_OPTIONS, emptyValue=EMPTY_TEXT).csv(path)
+    return df.select(*[F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)).alias(c) for c in SNAPSHOT_COLUMNS])
