@@ -174,14 +174,16 @@ def zone_refresh_impact(trips: DataFrame, zones: DataFrame, snapshot: DataFrame,
                         max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Per zone id a conformed snapshot would change or add: trips per pickup month naming it.
 
-    ``changed`` keys have an open version whose tracked values differ from
-    the snapshot; ``new`` keys appear nowhere in the history, so trips naming
-    them have no zone names until the refresh.  Counts pickup and dropoff
-    references per month, the trips a re-enrichment after the refresh
-    rewrites.  The affected keys (bounded by the snapshot) are broadcast
+    ``changed`` keys have an open version whose zone or borough name differs
+    from the snapshot's (enriched trips carry nothing else of a zone); ``new``
+    keys appear nowhere in the history, so trips naming them have no zone
+    names until the refresh.  Counts pickup and dropoff references per month,
+    and the trips behind them, each once even if both ends lie in the zone.  The affected keys (bounded by the snapshot) are broadcast
     behind a row count; the trips are read once and combined map-side.
     """
-    changed = scd2_changed_keys(zones, snapshot, null_safe).withColumn("change_kind", F.lit("changed"))
+    no_service = {"service_zone": F.lit(None).cast("string")}
+    changed = scd2_changed_keys(zones.withColumns(no_service), snapshot.withColumns(no_service),
+                                null_safe).withColumn("change_kind", F.lit("changed"))
     new = (snapshot.select("location_id").distinct()
            .join(zones.select("location_id").distinct(), "location_id", "left_anti")
            .withColumn("change_kind", F.lit("new")))
@@ -190,11 +192,13 @@ def zone_refresh_impact(trips: DataFrame, zones: DataFrame, snapshot: DataFrame,
     refs = trips.select(
         year_month(at_col).alias("year_month"),
         F.explode(F.array(
-            F.struct(F.col(ids[0]).cast("int").alias("location_id"), F.lit(True).alias("_is_pickup")),
-            F.struct(F.col(ids[1]).cast("int").alias("location_id"), F.lit(False).alias("_is_pickup")),
+            F.struct(F.col(ids[0]).cast("int").alias("location_id"), F.lit(True).alias("_is_pickup"), F.lit(True).alias("_counts")),
+            F.struct(F.col(ids[1]).cast("int").alias("location_id"), F.lit(False).alias("_is_pickup"),
+                     (~F.col(ids[0]).eqNullSafe(F.col(ids[1]))).alias("_counts")),
         )).alias("r"),
-    ).select("year_month", "r.location_id", "r._is_pickup")
+    ).select("year_month", "r.location_id", "r._is_pickup", "r._counts")
     return (refs.join(keys, "location_id")
             .groupBy("location_id", "change_kind", "year_month")
             .agg(F.count(F.when(F.col("_is_pickup"), 1)).alias("pickup_refs"),
-                 F.count(F.when(~F.col("_is_pickup"), 1)).alias("dropoff_refs")))
+                 F.count(F.when(~F.col("_is_pickup"), 1)).alias("dropoff_refs"),
+                 F.count(F.when(F.col("_counts"), 1)).alias("trips")))

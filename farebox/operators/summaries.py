@@ -158,16 +158,14 @@ def surcharge_revenue_monthly(enriched: DataFrame) -> DataFrame:
 def month_over_month_change(kpis: DataFrame) -> DataFrame:
     """Trips and revenue per month with the change from the calendar month before.
 
-    The previous month is found by an equi-join on the month key shifted by
-    one, so a gap in the months gives NULL rather than the wrong neighbour.
+    The window runs over the monthly rows alone.  After a gap in the months
+    the previous row is no neighbour, so its trips are left out.
     """
-    cur = kpis.select("year_month", "trips", "total_revenue")
-    prev = kpis.select(
-        F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), 1), "yyyy-MM").alias("year_month"),
-        F.col("trips").alias("prev_trips"))
-    return (cur.join(prev, "year_month", "left")
-            .select("year_month", "trips", "total_revenue", "prev_trips",
-                    rounded_pct("trips - prev_trips", "prev_trips").alias("trips_change_pct")))
+    w = Window.orderBy("year_month")
+    month_before = F.date_format(F.add_months(F.to_date(F.concat("year_month", F.lit("-01"))), -1), "yyyy-MM")
+    prev = F.when(F.lag("year_month").over(w) == month_before, F.lag("trips").over(w))
+    return (kpis.select("year_month", "trips", "total_revenue", prev.alias("prev_trips"))
+            .withColumn("trips_change_pct", rounded_pct("trips - prev_trips", "prev_trips")))
 
 
 def layer_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -265,18 +263,18 @@ def rolling_7day_revenue(daily: DataFrame) -> DataFrame:
     """Trailing seven-day trips and revenue for each summary day.
 
     Each day's row is copied to the six following days (a fixed fan-out of
-    seven), then grouped by the target day: an equi-join-free range sum that
-    needs no window over all days in one task.  Only days that exist in the
-    summary are kept as targets.
+    seven), then grouped by the target day: a range sum that needs neither a
+    join nor a window over all days in one task.  A target day counts only if
+    its own row is among the copies.
     """
-    days = daily.select("pickup_date")
     spread = (daily.select("pickup_date", "total_trips",
                            F.col("total_revenue").cast("decimal(18,2)").alias("rev"))
               .withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(6))))
-              .select(F.date_add("pickup_date", F.col("k")).alias("pickup_date"), "total_trips", "rev"))
-    sums = spread.groupBy("pickup_date").agg(F.sum("total_trips").cast("bigint").alias("trips_7d"),
-                                              F.round(F.sum("rev"), 2).cast("double").alias("revenue_7d"))
-    return days.join(sums, "pickup_date", "inner").select("pickup_date", "trips_7d", "revenue_7d")
+              .select(F.date_add("pickup_date", F.col("k")).alias("pickup_date"), "k", "total_trips", "rev"))
+    return (spread.groupBy("pickup_date")
+            .agg(F.sum("total_trips").cast("bigint").alias("trips_7d"),
+                 F.round(F.sum("rev"), 2).cast("double").alias("revenue_7d"), F.min("k").alias("nearest"))
+            .filter("nearest = 0").drop("nearest"))
 
 
 def zone_revenue_rank(enriched: DataFrame) -> DataFrame:

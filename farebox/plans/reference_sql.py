@@ -546,17 +546,17 @@ newest AS (
 keys AS (
   SELECT n.location_id, 'changed' AS change_kind FROM newest n JOIN history h
     ON h.location_id = n.location_id AND h.end_date IS NULL
-   AND (h.borough IS DISTINCT FROM n.borough OR h.zone IS DISTINCT FROM n.zone
-        OR h.service_zone IS DISTINCT FROM n.service_zone)
+   AND (h.borough IS DISTINCT FROM n.borough OR h.zone IS DISTINCT FROM n.zone)
   UNION
   SELECT n.location_id, 'new' FROM newest n
   WHERE NOT EXISTS (SELECT 1 FROM history h WHERE h.location_id = n.location_id)),
 refs AS (
-  SELECT PULocationID AS location_id, true AS is_pickup, strftime(tpep_pickup_datetime, '%Y-%m') AS year_month FROM landed
+  SELECT PULocationID AS location_id, true AS is_pickup, true AS counts, strftime(tpep_pickup_datetime, '%Y-%m') AS year_month FROM landed
   UNION ALL
-  SELECT DOLocationID, false, strftime(tpep_pickup_datetime, '%Y-%m') FROM landed)
+  SELECT DOLocationID, false, PULocationID IS DISTINCT FROM DOLocationID, strftime(tpep_pickup_datetime, '%Y-%m') FROM landed)
 SELECT r.location_id, k.change_kind, r.year_month,
-       count(*) FILTER (WHERE is_pickup) AS pickup_refs, count(*) FILTER (WHERE NOT is_pickup) AS dropoff_refs
+       count(*) FILTER (WHERE is_pickup) AS pickup_refs, count(*) FILTER (WHERE NOT is_pickup) AS dropoff_refs,
+       count(*) FILTER (WHERE counts) AS trips
 FROM refs r JOIN keys k ON k.location_id = r.location_id
 GROUP BY r.location_id, k.change_kind, r.year_month"""
 
