@@ -22,6 +22,7 @@ Tables (layer.name):
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -256,23 +257,32 @@ def zone_names(zones: DataFrame, months: list[str]) -> DataFrame:
     return names.withColumn(YEAR_MONTH, F.explode(F.lit(months).cast("array<string>")))
 
 
-def rebuild_month(lake: Lakehouse, month: str, zones: DataFrame, landed_until: str | None = None) -> None:
+def _unlogged(layer: str) -> None:
+    """Take no note of a layer's start."""
+
+
+def rebuild_month(lake: Lakehouse, month: str, zones: DataFrame, landed_until: str | None = None,
+                  on_layer: Callable[[str], None] = _unlogged) -> None:
     """Replace one pickup month in every layer after bronze, from the rows bronze holds now."""
+    on_layer("silver_cleansed")
     bronze = read_bronze(lake)
     if landed_until is not None:
         bronze = bronze.filter(F.col(LANDING_MONTH) <= landed_until)
     cleansed = cleanse_trips(filter_month(bronze, PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
-    rename_month(lake, month, zones)
+    rename_month(lake, month, zones, on_layer)
+    on_layer("gold")
     daily = daily_trip_summary(read_enriched(lake, month)).withColumn(YEAR_MONTH, F.lit(month))
     lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
 
 
-def rename_month(lake: Lakehouse, month: str, zones: DataFrame) -> None:
+def rename_month(lake: Lakehouse, month: str, zones: DataFrame, on_layer: Callable[[str], None] = _unlogged) -> None:
     """Replace one month's enriched and exported trips, named from the open versions of ``zones``."""
+    on_layer("silver_enriched")
     enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
     lake.replace_partition(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, YEAR_MONTH, month)
 
+    on_layer("export")
     before = lake.partition_values(*EXPORT, "vendor", YEAR_MONTH, month) if lake.exists(*EXPORT) else []
     rows = _balanced(export_rows(read_enriched(lake, month).drop(YEAR_MONTH)), *EXPORT_PARTITIONS)
     lake.replace_subpartitions(rows, *EXPORT, "vendor", YEAR_MONTH, month, before)
@@ -282,7 +292,7 @@ def rename_month(lake: Lakehouse, month: str, zones: DataFrame) -> None:
 
 
 def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag: int = 2,
-              landed_until: str | None = None) -> DataFrame:
+              landed_until: str | None = None, on_layer: Callable[[str], None] = _unlogged) -> DataFrame:
     """Load the month ``lag`` months before ``as_of`` through every layer.
 
     Bronze, cleansed, enriched, gold and export partitions of that month are
@@ -290,14 +300,17 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     every table as one run does, and other months are untouched.  Cleansing
     reads all of bronze by pickup time, so rows of the month landed in
     earlier files are included; rows landed later are picked up when the
-    month is rerun.  ``landed_until`` leaves out files landed after that month.  Returns the month's daily summary read back.
+    month is rerun.  ``landed_until`` leaves out files landed after that month.  ``on_layer``
+    is called with each layer's name as its load starts.  Returns the month's
+    daily summary read back.
     """
     month = month_of(as_of, lag)
     lake.ensure_layers()
+    on_layer("bronze")
     replace_bronze_month(lake, inputs.landed, month, at)
     zones = refresh_zone_history(lake, inputs.snapshots, as_of)
 
-    rebuild_month(lake, month, zones, landed_until)
+    rebuild_month(lake, month, zones, landed_until, on_layer)
     return read_gold(lake, month).select(*DAILY_NAMES)
 
 
@@ -330,16 +343,38 @@ def pending_loads(landed: DataFrame, log: DataFrame) -> DataFrame:
             .select(LANDING_MONTH, "layer", "last_status"))
 
 
-def log_month(lake: Lakehouse, month: str, started, finished, status: str = "succeeded") -> None:
-    """Append one log row per layer for a month's run."""
-    spark = lake.spark
-    base = 0
-    if lake.exists(*LOAD_LOG):
-        base = lake.read(*LOAD_LOG).agg(F.max("run_id")).first()[0] or 0
-    rows = [(base + i + 1, month, layer, started, finished, status) for i, layer in enumerate(LOG_LAYERS)]
-    df = spark.createDataFrame(rows, "run_id bigint, landing_month string, layer string, "
-                                     "started_at timestamp, finished_at timestamp, status string")
-    lake.append(df, *LOAD_LOG)
+class MonthLog:
+    """Logs one month's run layer by layer.
+
+    A layer gets a ``running`` row as it starts and another row as it ends, so
+    a run that dies leaves its last layer ``running``.  Every row has its own run id.
+    """
+
+    def __init__(self, lake: Lakehouse, month: str):
+        self.lake, self.month = lake, month
+        last = lake.read(*LOAD_LOG).agg(F.max("run_id")).first()[0] if lake.exists(*LOAD_LOG) else None
+        self.run_id = last or 0
+        self.layer: str | None = None
+        self.started: dt.datetime | None = None
+
+    def _row(self, finished: dt.datetime | None, status: str) -> tuple:
+        self.run_id += 1
+        return self.run_id, self.month, self.layer, self.started, finished, status
+
+    def start(self, layer: str) -> None:
+        """End the layer before, if any, and start ``layer``."""
+        now = dt.datetime.now(dt.timezone.utc)
+        rows = [self._row(now, "succeeded")] if self.layer else []
+        self.layer, self.started = layer, now
+        self._append([*rows, self._row(None, "running")])
+
+    def end(self, status: str = "succeeded") -> None:
+        self._append([self._row(dt.datetime.now(dt.timezone.utc), status)])
+
+    def _append(self, rows: list[tuple]) -> None:
+        df = self.lake.spark.createDataFrame(rows, "run_id bigint, landing_month string, layer string, "
+                                                   "started_at timestamp, finished_at timestamp, status string")
+        self.lake.append(df.coalesce(1), *LOAD_LOG)
 
 
 def catch_up(lake: Lakehouse, inputs: TripInputs, log: DataFrame, at, lag: int = 2) -> DataFrame:
@@ -361,9 +396,14 @@ def catch_up(lake: Lakehouse, inputs: TripInputs, log: DataFrame, at, lag: int =
     at_ts = dt.datetime.fromisoformat(str(at)) if not isinstance(at, dt.datetime) else at
     for month in todo:
         as_of = dt.date.fromisoformat(next_month(month, lag) + "-15")
-        started = dt.datetime.now(dt.timezone.utc)
-        run_month(lake, inputs, as_of, at_ts, lag, landed_until=month)
-        log_month(lake, month, started, dt.datetime.now(dt.timezone.utc))
+        run_log = MonthLog(lake, month)
+        run_log.start("landing")
+        try:
+            run_month(lake, inputs, as_of, at_ts, lag, landed_until=month, on_layer=run_log.start)
+        except Exception:
+            run_log.end("failed")
+            raise
+        run_log.end()
     spark = lake.spark
     if not todo:
         return spark.createDataFrame([], "landing_month string, bronze_rows bigint, cleansed_rows bigint, "

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.enrich import enrich_trips_as_of
 from farebox.operators.scd2 import InvalidSnapshotError
-from farebox.plans import analytics, inputs as I
+from farebox.plans import analytics, inputs as I, pipeline
 from farebox.plans.lakehouse import Lakehouse
 from farebox.plans.pipeline import (
     BRONZE, CLEANSED, ENRICHED, EXPORT, GOLD, ZONE_LOG, ZONES, backfill, refresh_zone_history, run_month, write_initial_zones,
@@ -100,3 +100,24 @@ def test_zone_at_pickup_does_not_depend_on_the_session_time_zone(spark, sf0001):
             assert enrich_trips_as_of(trips, zones).first().pu_zone == "new"
     finally:
         spark.conf.set(key, before)
+
+
+def test_a_run_that_dies_leaves_its_layer_in_the_log(spark, sf0001, monkeypatch):
+    inputs = I.trip_inputs(spark, sf0001)
+    december = pipeline.TripInputs(inputs.landed.filter("landing_month = '2025-12'"), inputs.snapshots)
+    lake = Lakehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{uuid.uuid4().hex[:8]}", None)
+    log = I.load_log(spark, sf0001).limit(0)
+
+    def killed(*args):
+        raise RuntimeError("no space left")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(pipeline, "daily_trip_summary", killed)
+        with pytest.raises(RuntimeError):
+            pipeline.catch_up(lake, december, log, "2026-02-15")
+    rows = lake.read(*pipeline.LOAD_LOG).orderBy("run_id").collect()
+    assert [r.status for r in rows if r.layer == "gold"] == ["running", "failed"]
+    assert {r.layer for r in rows if r.status == "succeeded"} == set(pipeline.LOG_LAYERS) - {"gold"}
+
+    assert pipeline.catch_up(lake, december, log, "2026-02-15").count() == 1
+    assert pipeline.catch_up(lake, december, log, "2026-02-15").count() == 0
