@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import graph as G
@@ -117,10 +118,11 @@ def test_sample_size_per_vendor_and_seed(spark, sf001):
     assert sorted(map(repr, again.collect())) == sorted(map(repr, sample.collect()))
 
 
-def test_fare_model_beats_half_the_median_baseline(spark, sf001):
-    row = A.fare_model(spark, sf001).first()
+@pytest.mark.parametrize("model, share", [(A.fare_model, 0.5), (A.tip_model, 0.7), (A.trip_duration_model, 0.7)])
+def test_model_error_stays_below_a_share_of_the_median_baseline(spark, sf001, model, share):
+    row = model(spark, sf001).first()
     assert row.train_rows > 0 and row.test_rows > 0
-    assert row.model_mae <= 0.5 * row.baseline_mae
+    assert row.model_mae <= share * row.baseline_mae
 
 
 def test_forecast_total_tracks_the_held_out_month(spark, sf001):
