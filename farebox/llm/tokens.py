@@ -47,7 +47,8 @@ def id_encoder(path: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, without added begin or end tokens.
 
     Plain byte-level vocabularies run on ``tiktoken``, which gives the same ids
-    several times faster; every other file runs on its own library. Strings of
+    several times faster; every other file runs on its own library, and so does
+    a text that ``tiktoken`` cannot cut, such as one with a million spaces in a row. Strings of
     special tokens inside a text become those tokens, as the library does by default.
     """
     if path.endswith(".model"):
@@ -64,11 +65,21 @@ def id_encoder(path: str) -> Callable[[str], np.ndarray]:
         ranks = {bytes(byte[c] for c in token): rank for token, rank in settings["model"]["vocab"].items()
                  if token not in special}
         encoding = tiktoken.Encoding(path, pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
-    tokenizer = _json_tokenizer(path)
-    return lambda text: np.asarray(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
+        def encode(text: str) -> np.ndarray:
+            try:
+                return encoding.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                return _library_ids(path, text)
+        return encode
+    return lambda text: _library_ids(path, text)
+
+
+def _library_ids(path: str, text: str) -> np.ndarray:
+    return np.asarray(_json_tokenizer(path).encode(text, add_special_tokens=False).ids, np.uint32)
 
+
+@lru_cache(maxsize=4)
 def _json_tokenizer(path: str):
     from tokenizers import Tokenizer
 
