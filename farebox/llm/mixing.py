@@ -13,11 +13,11 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from farebox.llm.storage import stored
+from farebox.llm.storage import stored, with_row_keys
 from farebox.llm.words import word_counts
 
 # No document is taken more often than this.
@@ -105,31 +105,40 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed:
     source) and ``taken`` (words taken, repeats counted: a multiple of
     ``size``). The same documents and seed give the same mix.
     """
-    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(word_counts(batch.column(2)))],
-                                  names=["doc_id", "source", "size"])
+    return _mix(documents.filter("doc_id is not null"), "doc_id", weights, seed)
+
 
-    def order() -> Column:
-        return F.xxhash64(F.lit(seed), "doc_id")
+def _mix(documents: DataFrame, key: str, weights: Sequence[int], seed: int) -> DataFrame:
+    """The mix of rows told apart by column ``key``, which the result calls ``doc_id``.
 
-    sized = stored(documents.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), "text")
-                   .filter("doc_id is not null").mapInArrow(sizes, "doc_id long, source string, size long"), "sizes")
+    Rows are drawn by a hash of their ``doc_id``, or of their text if it is null, so the choice does not depend
+    on how they are stored.
+    """
+    def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([*batch.columns[:3], pa.array(word_counts(batch.column(3)))],
+                                  names=["doc_id", "draw", "source", "size"])
+
+    doc_id = F.col("doc_id").cast("long")
+    draw = F.xxhash64(F.lit(seed), doc_id, F.when(doc_id.isNull(), F.col("text")))
+    sized = stored(documents.select(F.col(key).cast("long").alias("doc_id"), draw.alias("draw"),
+                                    F.col("source").cast("string"), "text")
+                   .mapInArrow(sizes, "doc_id long, draw long, source string, size long"), "sizes")
     targets = stored(source_targets(sized, weights), "targets")
     numbered = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).select(
-        "doc_id", "size", "source_no", "source_size", "target")
+        "doc_id", "draw", "size", "source_no", "source_size", "target")
     plan = (numbered.groupBy("source_no", "size", "source_size", "target").agg(F.count("*").alias("n"))
             .groupBy("source_no").applyInPandas(_plan, "source_no int, size long, n long, passes int, more long"))
     plan = stored(plan, "plan")
 
     # Documents of one source and length are ordered in parts, so that a very common length needs no large sort.
-    part = F.pmod(order(), F.ceil(F.col("n") / ORDERED_TOGETHER))
+    part = F.pmod("draw", F.ceil(F.col("n") / ORDERED_TOGETHER))
     planned = numbered.join(plan, ["source_no", "size"]).withColumn("part", part)
     before = Window.partitionBy("source_no", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     quotas = (planned.groupBy("source_no", "size", "part").agg(F.count("*").alias("n_part"), F.max("more").alias("m"))
               .withColumn("quota", F.col("m") - F.coalesce(F.sum("n_part").over(before), F.lit(0)))
               .select("source_no", "size", "part", "quota"))
-    rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy(order(), "doc_id"))
+    rank = F.row_number().over(Window.partitionBy("source_no", "size", "part").orderBy("draw", "doc_id"))
     chosen = (rank <= F.col("quota")).cast("long")
     return (planned.join(quotas, ["source_no", "size", "part"])
             .withColumn("taken", F.col("size") * (F.col("passes") + chosen))
@@ -137,7 +146,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed:
 
 
 def take_mix(documents: DataFrame, weights: Sequence[int] = (1, 2, 3), seed: int = 0) -> DataFrame:
-    """The mix itself: every document as often as it is taken, with all its columns."""
-    copies = mix_sources(documents, weights, seed).filter("taken > 0").select(
-        "doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size"))))
-    return documents.alias("d").join(copies.alias("c"), F.col("d.doc_id") == F.col("c.doc_id")).select("d.*")
+    """The mix itself: every row as often as it is taken, with all its columns; ``doc_id`` may be null or repeated."""
+    keyed, key = with_row_keys(documents, "keyed-documents")
+    copies = _mix(keyed, key, weights, seed).filter("taken > 0").select(
+        F.col("doc_id").alias(key), F.explode(F.sequence(F.lit(1).cast("long"), F.expr("taken div size")))).select(key)
+    return keyed.join(copies, key).drop(key)

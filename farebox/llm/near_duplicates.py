@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.llm.components import connected_components
-from farebox.llm.storage import stored
+from farebox.llm.storage import stored, with_row_keys
 from farebox.llm.words import mix, text_slices, word_hashes
 
 # Chance that banding misses a pair exactly at the wanted similarity.
@@ -194,6 +194,18 @@ def near_duplicate_groups(documents: DataFrame, likeness: Likeness = Likeness())
 
 
 def drop_near_duplicates(documents: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The documents that come first in their near-duplicate group, with all their columns."""
-    kept = near_duplicate_groups(documents, likeness).filter("kept")
-    return documents.alias("d").join(kept.alias("k"), F.col("d.doc_id") == F.col("k.doc_id"), "left_semi")
+    """One row of each near-duplicate group, with all its columns: that of the smallest ``doc_id``, null last.
+
+    Rows are told apart by a key of their own, so ``doc_id`` may be null or
+    repeated. Texts without words are no copies of each other, but rows that
+    repeat such a document's ``doc_id`` are.
+    """
+    keyed, key = with_row_keys(documents, "keyed-documents")
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), likeness).select(
+        F.col("doc_id").alias("row"), "component_id", (F.col("n_shingles") == 0).alias("blank"))
+    ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").cast("long").alias("id"))
+    by_id = F.col("blank") & F.col("id").isNotNull()
+    first = (ids.join(groups, "row")
+             .groupBy(by_id.alias("by_id"), F.when(by_id, F.col("id")).otherwise(F.col("component_id")).alias("group"))
+             .agg(F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias(key)))
+    return keyed.join(first.select(key), key, "left_semi").drop(key)
