@@ -21,8 +21,9 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "address", "account")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
-# Words that announce an account number, a credential or an identity document.
-CUES = ("account", "api_key", "apikey", "iban", "passport", "passwd", "password", "secret", "ssn", "token")
+# Words that announce an account number or an identity document, and words that announce a credential.
+NUMBER_CUES = ("account", "iban", "passport", "ssn")
+CREDENTIAL_CUES = ("api_key", "apikey", "passwd", "password", "secret", "token")
 
 _LOCAL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -31,8 +32,14 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _HOST = re.compile(r"://[^\s\"'<>|]*[A-Za-z0-9/]")
 _SCHEMES = ("http", "https", "ftp", "ssh")
-_ACCOUNT = re.compile(r"[\s_]*(?:(?:number|no|id|key)\b\.?)?[\s:=#\"']{1,6}([A-Za-z0-9][A-Za-z0-9_-]{6,}[A-Za-z0-9])",
-                      re.IGNORECASE)
+_LEAD = r"[\s_]*(?:(?:number|no|id|key)\b\.?)?[\s:=#\"']{1,6}"
+_ACCOUNT = re.compile(_LEAD + r"([A-Za-z0-9][A-Za-z0-9_-]{6,}[A-Za-z0-9])", re.IGNORECASE)
+_IBAN = re.compile(_LEAD + r"([A-Z]{2}[0-9]{2}(?:[\s-]?[A-Z0-9]{4}){2,7}(?:[\s-]?[A-Z0-9]{1,3})?)(?![A-Z0-9])",
+                   re.IGNORECASE | re.ASCII)
+_SOCIAL = re.compile(_LEAD + r"([0-9]{3}[\s-][0-9]{2}[\s-][0-9]{4})(?![0-9])", re.IGNORECASE)
+# What is assigned to a credential's name: a quoted string, or all up to the next white space but for closing marks.
+_CREDENTIAL = re.compile(r"""(?:[_-]\w{1,40}+|\s++(?:number|no|id|key)\b)?+\s*+["']?+\s*+[:=]{1,2}+>?+\s*+
+                         (?:"([^"\n]+)"|'([^'\n]+)'|["']?+(\S*[^\s.,;"']))""", re.IGNORECASE | re.VERBOSE)
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -80,13 +87,39 @@ def _account(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
     return found and (found.start(1), found.end(1), sum(c in "0123456789" for c in found[1]) >= 4)
 
 
+def _is_iban(text: str) -> bool:
+    """Whether the number, turned so that its country comes last and with letters read as 10 to 35, leaves 1 over 97."""
+    signs = re.sub(r"[\s-]", "", text)
+    return len(signs) >= 15 and int("".join(str(int(c, 36)) for c in signs[4:] + signs[:4])) % 97 == 1
+
+
+def _number(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
+    """An IBAN or a social security number, in groups or not, or any other account number in one piece."""
+    found = _IBAN.match(text, at)
+    if found:
+        start, end = found.span(1)
+        # Short words after the number look like more groups of it.
+        for last in [end, *(start + gap.start() for gap in reversed([*re.finditer(r"[\s-]", found[1])]))]:
+            if _is_iban(text[start:last]):
+                return start, last, True
+    found = _SOCIAL.match(text, at)
+    return (*found.span(1), True) if found else _account(text, at, free)
+
+
+def _credential(text: str, at: int, free: int) -> tuple[int, int, bool] | None:
+    """Whatever is assigned to the credential's name; without a sign between them, only what looks like an account."""
+    found = _CREDENTIAL.match(text, at)
+    return (*found.span(found.lastindex), True) if found else _account(text, at, free)
+
+
 # What each anchor may begin: kind and parser.
 _Parser = Callable[[str, int, int], tuple[int, int, bool] | None]
 _AT_SIGN: tuple[tuple[str, _Parser], ...] = (("email", _email),)
 _DIGIT: tuple[tuple[str, _Parser], ...] = (("ip", _ip), ("card", _card))
 _PLUS: tuple[tuple[str, _Parser], ...] = (("phone", _phone),)
 _SCHEME: tuple[tuple[str, _Parser], ...] = (("address", _address),)
-_CUE: tuple[tuple[str, _Parser], ...] = (("account", _account),)
+_NUMBER_CUE: tuple[tuple[str, _Parser], ...] = (("account", _number),)
+_CREDENTIAL_CUE: tuple[tuple[str, _Parser], ...] = (("account", _credential),)
 
 
 @lru_cache(maxsize=1)
@@ -100,9 +133,10 @@ def _anchors():
     automaton.add_word("://", (-2, _SCHEME))
     for digit in "0123456789":
         automaton.add_word(digit, (0, _DIGIT))
-    for cue in CUES:
-        for form in {cue, cue.upper(), cue.capitalize()}:
-            automaton.add_word(form, (1, _CUE))
+    for cues, parsers in ((NUMBER_CUES, _NUMBER_CUE), (CREDENTIAL_CUES, _CREDENTIAL_CUE)):
+        for cue in cues:
+            for form in {cue, cue.upper(), cue.capitalize()}:
+                automaton.add_word(form, (1, parsers))
     automaton.make_automaton()
     return automaton
 
