@@ -3,7 +3,9 @@
 Vectors are brought to unit length and turned by fast Hadamard pseudo-rotations.
 The signed axis nearest to the turned vector is its bucket, one for each of
 several tables. A query probes its few nearest axes in every table, and exact
-inner products rank what it finds there.
+inner products rank what it finds there. As longer vectors have larger products
+at the same angle, vectors are kept in bands of similar length, and a query
+probes every band.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.storage import stored
 
-# Vectors for which a bucket is searched as one part; more vectors make more parts.
+# Vectors of a band for which a bucket is searched as one part; more vectors make more parts.
 PART_VECTORS = 50_000
 _BLOCKS = "bucket int, part int, ids array<long>, vectors binary"
 
@@ -67,30 +69,32 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return rows
 
 
-def _blocks(tables: Tables, width: int, longest: float, parts: int, probes: int):
-    """Vectors as blocks by bucket: one per table for candidates (``probes`` 0), several for queries."""
+def _blocks(tables: Tables, width: int, bands: dict[int, tuple[int, int]], probes: int):
+    """Vectors as blocks by bucket: one per table for candidates (``probes`` 0), several for queries.
+
+    ``bands`` has the first part and the number of parts of each band; the third column names a candidate's band.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), width)
-            if probes:
-                unit = np.column_stack([vectors / np.linalg.norm(vectors, axis=1, keepdims=True), np.zeros(len(ids))])
-            else:
-                # One more coordinate gives shorter vectors unit length too and leaves the order of products as it is.
-                scaled = vectors / longest
-                unit = np.column_stack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))])
+            unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+            band = np.zeros(len(ids), np.int64) if probes else batch.column(2).to_numpy()
             rows = []
             for table in range(tables.count):
                 turned = _rotated(unit, table, tables.axes)
                 nearest = np.argsort(-np.concatenate([turned, -turned], axis=1), axis=1, kind="stable")
                 for probe in range(max(1, probes)):
-                    axis = nearest[:, probe]
-                    for bucket in np.unique(axis):
-                        inside = axis == bucket
-                        rows.append((table * 2 * tables.axes + int(bucket), ids[inside], vectors[inside].tobytes()))
-            columns = list(zip(*rows, strict=True)) or [(), (), ()]
+                    place = band * 2 * tables.axes + nearest[:, probe]
+                    for group in np.unique(place):
+                        inside = place == group
+                        of_band, bucket = divmod(int(group), 2 * tables.axes)
+                        first, parts = (0, 1) if probes else bands[of_band]
+                        rows.append((table * 2 * tables.axes + bucket, first + int(ids[inside][0]) % parts,
+                                     ids[inside], vectors[inside].tobytes()))
+            columns = list(zip(*rows, strict=True)) or [(), (), (), ()]
             yield pa.record_batch([
-                pa.array(columns[0], pa.int32()), pa.array([int(i[0]) % parts for i in columns[1]], pa.int32()),
-                pa.array(columns[1], pa.list_(pa.int64())), pa.array(columns[2], pa.binary())],
+                pa.array(columns[0], pa.int32()), pa.array(columns[1], pa.int32()),
+                pa.array(columns[2], pa.list_(pa.int64())), pa.array(columns[3], pa.binary())],
                 names=["bucket", "part", "ids", "vectors"])
     return run
 
@@ -141,17 +145,25 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, tables
                             is_query.alias("asks")).filter(
                                 F.col("vec_id").isNotNull() & _usable(F.col("embedding")))
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    index = stored(usable.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select("vec_id", "embedding"),
-                   "vectors")
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    n, width, longest = usable.agg(F.count("*"), F.max(F.size("embedding")), F.max(F.sqrt(squares))).first()
-    width, longest, parts = width or 1, longest or 1.0, math.ceil((n or 1) / PART_VECTORS)
+    length = F.least(F.greatest(F.sqrt(squares), F.lit(1e-300)), F.lit(1e300))
+    index = stored(usable.withColumn("copy", copy).filter(F.col("copy") <= k + 1).select(
+        "vec_id", "embedding", length.alias("length")), "vectors")
+    n, width, longest = index.agg(F.count("*"), F.max(F.size("embedding")), F.max("length")).first()
+    width = width or 1
+    # Band 0 holds the longest vector and those over half as long, band 1 those over a quarter, and so on.
+    band = F.greatest(F.floor(F.log2(F.lit(longest or 1.0)) - F.log2("length")), F.lit(0).cast("long"))
+    banded = index.select("vec_id", "embedding", band.alias("band"))
+    bands, parts = {}, 0
+    for number, size in sorted(banded.groupBy("band").count().collect()):
+        bands[number] = parts, math.ceil(size / PART_VECTORS)
+        parts += bands[number][1]
     queries = usable.filter("asks").select("vec_id", "embedding")
 
     def search(asked: DataFrame, probed: Tables, probes: int) -> DataFrame:
-        candidates = index.mapInArrow(_blocks(probed, width, longest, parts, 0), _BLOCKS)
-        wanted = asked.mapInArrow(_blocks(probed, width, longest, 1, probes), _BLOCKS).withColumn(
-            "part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        candidates = banded.mapInArrow(_blocks(probed, width, bands, 0), _BLOCKS)
+        wanted = asked.mapInArrow(_blocks(probed, width, bands, probes), _BLOCKS).withColumn(
+            "part", F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1))))
         matched = wanted.groupBy("bucket", "part").cogroup(candidates.groupBy("bucket", "part")).applyInArrow(
             _best(k, width), "query_id long, vec_id long, score double")
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
