@@ -13,6 +13,7 @@ from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
 from farebox.llm.neighbours import nearest_neighbours
 from farebox.llm.packing import pack_documents
+from farebox.llm.periodic_runs import find_periodic_runs
 from farebox.llm.personal_data import BASE_KINDS, find_personal_data
 from farebox.llm.repeated_text import remove_repeated_text
 from farebox.llm.storage import shared_folder
@@ -102,3 +103,17 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_tokens(table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"),
                           shared_folder(spark, "token-counts"), by_word=True)
     return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the longest one (nulls without any), and digests of all runs
+    and of the text that writes each run once."""
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("before"), (-run["period"]).alias("turn"))))
+    listed = F.array_join(F.transform("runs", lambda run: F.concat(
+        F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))), "")
+    return find_periodic_runs(documents).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), longest.alias("longest"), F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
+        "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length", (-F.col("longest.turn")).alias("period"),
+        F.expr("1000 * longest.length div -longest.turn").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
