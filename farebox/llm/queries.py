@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.fingerprints import compare_with_next
 from farebox.llm.language_model import score_texts
+from farebox.llm.lexical_search import search
 from farebox.llm.mixing import mix_sources
 from farebox.llm.near_duplicates import Likeness, near_duplicate_groups
 from farebox.llm.neighbours import nearest_neighbours
@@ -117,3 +118,8 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
         F.sha2("collapsed", 256).alias("collapsed_sha256")).select(
         "doc_id", "n_runs", (-F.col("longest.before")).alias("start"), "longest.length", (-F.col("longest.turn")).alias("period"),
         F.expr("1000 * longest.length div -longest.turn").alias("exponent_milli"), "runs_sha256", "collapsed_sha256")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), most=50)
