@@ -17,6 +17,7 @@ from farebox.llm.packing import pack_documents
 from farebox.llm.periodic_runs import find_periodic_runs
 from farebox.llm.personal_data import BASE_KINDS, find_personal_data
 from farebox.llm.repeated_text import remove_repeated_text
+from farebox.llm.similarity_join import Overlap, join_alike
 from farebox.llm.storage import shared_folder
 from farebox.llm.token_counts import count_tokens
 from farebox.llm.toxicity import fit_toxicity, score_toxicity
@@ -123,3 +124,8 @@ def periodic_run_report(documents: DataFrame) -> DataFrame:
 def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best by its words."""
     return search(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"), most=50)
+
+
+def alike_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share 85 percent of their joint four-word shingles, directly or through others."""
+    return join_alike(table(spark, data_dir, "documents"), Overlap(words=4, percent=85))
