@@ -7,8 +7,8 @@ many beginnings say little alone, so two of them make a key; beginnings are
 extended until alike sets must share such a pair. Members only pair up within
 classes, which keeps the number of pairs in proportion to a set's size.
 
-Sets that meet under a key are compared by their parities first. Those cannot
-rule out a pair that is alike. The full sets then decide.
+Sets that meet under a key are compared by small marks first, which leaves few
+that are not alike. The full sets then decide.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from farebox.llm.components import connected_components
 from farebox.llm.near_duplicates import shingle_sets
 from farebox.llm.storage import stored
 from farebox.llm.words import mix
+from farebox.operators.joins import bounded_broadcast
 
 # A member in more beginnings than this is frequent.
 RARE = 4
@@ -35,7 +36,9 @@ CELL_BITS, COMMON = 20, 4
 # Sets under one key, and members of sets of one cluster, that a task compares with each other or with another such block.
 BLOCK_SETS, BLOCK_MEMBERS = 4000, 1_500_000
 # Members of a set for each class in which frequent members pair up.
-_CLASS = 12
+_CLASS = 16
+# Bits of a mark. A mark looks at half to all as many members; a pair at the limit is missed with a chance below 1e-8.
+_MARK_BITS = 256
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -49,13 +52,23 @@ class Overlap(NamedTuple):
         """Members that a set of this size may have beyond those it shares with one alike."""
         return (100 - self.percent) * size // 100
 
-    def classes(self, size: int) -> set[int]:
-        """Numbers of classes to pair within: sets that are alike have one number in common, however their sizes differ."""
-        return {max(1, (1 << (n.bit_length() - 1)) // _CLASS) for n in (size, 100 * size // self.percent)}
+    def levels(self, size: int) -> list[int]:
+        """Levels at which a set is indexed; sets that are alike have one in common, however their sizes differ."""
+        return sorted({size.bit_length(), (100 * size // self.percent).bit_length()})
 
-    def apart(self, a: int, b: int, differ: int) -> bool:
-        """Whether sets of sizes ``a`` and ``b`` that differ in this many members or more cannot be alike."""
-        return (100 + self.percent) * differ > (100 - self.percent) * (a + b)
+    def most_apart(self, a: int, b: int) -> int:
+        """Members that two sets of these sizes may not share if they are alike."""
+        return (100 - self.percent) * (a + b) // (100 + self.percent)
+
+
+def _classes(level: int) -> int:
+    """Number of classes within which frequent members of sets of a level pair up."""
+    return max(1, (1 << (level - 1)) // _CLASS)
+
+
+def _thinned(level: int) -> int:
+    """A mark of this level looks at one of so many members."""
+    return max(1, (1 << level) // _MARK_BITS)
 
 
 def _cell_counts(words: int):
@@ -76,7 +89,7 @@ def beginning(members: np.ndarray, levels: np.ndarray, overlap: Overlap) -> np.n
     if level.any():
         members = members[np.argsort(level, kind="stable")]
     needed, length = overlap.spare(len(members)) + 1, 0
-    for classes in overlap.classes(len(members)):
+    for classes in map(_classes, overlap.levels(len(members))):
         # The first member of a class has none to pair with; every further one counts.
         _, first = np.unique(members[:needed + classes] % np.uint64(classes), return_index=True)
         paired = np.ones(min(needed + classes, len(members)), np.int64)
@@ -85,15 +98,19 @@ def beginning(members: np.ndarray, levels: np.ndarray, overlap: Overlap) -> np.n
     return members[:length]
 
 
-def parities(members: np.ndarray) -> bytes:
-    """One bit for every place of a table as large as the set: whether an odd number of members falls there."""
-    bits = max(64, 1 << int(len(members) - 1).bit_length())
-    places = (members & np.uint64(bits - 1)).astype(np.int64)
+def parities(members: np.ndarray, bits: int) -> bytes:
+    """One bit for every place of a table: whether an odd number of members falls there."""
+    places = (members >> np.uint64(20) & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(places, minlength=bits).astype(np.uint8) & 1, bitorder="little").tobytes()
 
 
+def mark(members: np.ndarray, level: int) -> bytes:
+    """Parities of a part of the members, the same part for all sets of a level."""
+    return parities(members[members & np.uint64(_thinned(level) - 1) == 0], _MARK_BITS)
+
+
 def _sets(overlap: Overlap, levels: np.ndarray):
-    """doc_id, text -> doc_id, set size, digest, parities, and the beginning, split into members to count and common ones."""
+    """doc_id, text -> doc_id, set size, digest, a mark per level, and the beginning: members to count and common ones."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, digests, marks, counted, common = [], [], [], [], []
@@ -102,7 +119,7 @@ def _sets(overlap: Overlap, levels: np.ndarray):
                     own = members[a:b]
                     sizes.append(len(own))
                     digests.append(hashlib.blake2b(own, digest_size=16).digest() if len(own) else None)
-                    marks.append(parities(own))
+                    marks.append([mark(own, level) for level in overlap.levels(len(own))])
                     first = beginning(own, levels, overlap) if len(own) else own
                     known = levels[(first >> np.uint64(64 - CELL_BITS)).astype(np.int64)] > 0
                     counted.append(first[~known].view(np.int64))
@@ -110,33 +127,41 @@ def _sets(overlap: Overlap, levels: np.ndarray):
             lists = pa.list_(pa.int64())
             yield pa.record_batch({
                 "doc_id": batch.column(0), "n_shingles": pa.array(sizes, pa.int64()), "digest": pa.array(digests, pa.binary()),
-                "marks": pa.array(marks, pa.binary()), "counted": pa.array(counted, lists), "common": pa.array(common, lists)})
+                "marks": pa.array(marks, pa.list_(pa.binary())), "counted": pa.array(counted, lists), "common": pa.array(common, lists)})
     return run
 
 
+def _pairs(members: np.ndarray, classes: int) -> np.ndarray:
+    """A hash for every two members of the same class."""
+    members = np.sort(members)
+    own = members % np.uint64(classes)
+    order = np.argsort(own, kind="stable")
+    members, own, found = members[order], own[order], [members[:0]]
+    for shift in range(1, len(members)):
+        same = own[shift:] == own[:-shift]
+        if not same.any():
+            break
+        found.append(mix(members[:-shift][same] * _STEP + members[shift:][same]))
+    return np.concatenate(found)
+
+
 def _keys(overlap: Overlap):
-    """Index keys of every set: its rare members, and pairs of its frequent members of one class."""
+    """Index keys of every set: at each level its rare members, and pairs of its frequent members of one class."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, rows = [], []
-            columns = (batch.column(name).to_pylist() for name in ("n_shingles", "rare", "frequent"))
-            for row, (size, rare, frequent) in enumerate(zip(*columns, strict=True)):
-                found = [np.array(rare, np.int64)]
-                members = np.sort(np.array(frequent, np.int64).view(np.uint64))
-                for classes in overlap.classes(size):
-                    own = members % np.uint64(classes)
-                    order = np.argsort(own, kind="stable")
-                    one, own = members[order], own[order]
-                    for shift in range(1, len(one)):
-                        same = own[shift:] == own[:-shift]
-                        if not same.any():
-                            break
-                        found.append(mix(one[:-shift][same] * _STEP + one[shift:][same] + np.uint64(classes)).view(np.int64))
-                keys.append(np.concatenate(found))
-                rows.append(np.full(len(keys[-1]), row))
-            rows = np.concatenate([*rows, np.zeros(0, np.int64)])
-            yield pa.record_batch({"key": np.concatenate([*keys, np.zeros(0, np.int64)]),
-                                   **{name: batch.column(name).take(pa.array(rows)) for name in ("doc_id", "n_shingles", "marks")}})
+            keys, rows, levels, marks = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
+            columns = (batch.column(name).to_pylist() for name in ("n_shingles", "marks", "rare", "frequent"))
+            for row, (size, own, rare, frequent) in enumerate(zip(*columns, strict=True)):
+                rare, frequent = (np.array(members, np.int64).view(np.uint64) for members in (rare, frequent))
+                for level, of_level in zip(overlap.levels(size), own, strict=True):
+                    found = np.concatenate([rare, _pairs(frequent, _classes(level))])
+                    keys.append(mix(found + np.uint64(level)))
+                    rows.append(np.full(len(found), row))
+                    levels += [level] * len(found)
+                    marks += [of_level] * len(found)
+            rows = pa.array(np.concatenate(rows))
+            yield pa.record_batch({"key": np.concatenate(keys).view(np.int64), "doc_id": batch.column("doc_id").take(rows),
+                                   "size": batch.column("n_shingles").take(rows), "level": pa.array(levels, pa.int32()), "mark": pa.array(marks, pa.binary())})
     return run
 
 
@@ -155,36 +180,23 @@ def _forest(nodes: list, near: Callable[[int, list], list[bool]]) -> list[tuple[
     return links
 
 
-def _by_parities(overlap: Overlap, sizes: list[int], marks: list[int], bits: list[int]) -> Callable[[int, list], list[bool]]:
-    def folded(i: int, width: int) -> int:
-        mark, own = marks[i], bits[i]
-        while own > width:
-            own //= 2
-            mark = (mark ^ (mark >> own)) & ((1 << own) - 1)
-        return mark
-
-    def near(node: int, others: list[int]) -> list[bool]:
-        size, mark, own = sizes[node], marks[node], bits[node]
-        result = []
-        for other in others:
-            if bits[other] == own:
-                differ = (mark ^ marks[other]).bit_count()
-            else:
-                width = min(own, bits[other])
-                differ = (folded(node, width) ^ folded(other, width)).bit_count()
-            result.append(not overlap.apart(size, sizes[other], max(differ, abs(size - sizes[other]))))
-        return result
-    return near
-
-
 def _candidates(overlap: Overlap):
     """Links between sets that meet under a key and may be alike. Rows come sorted by key."""
     def links(rows: list[tuple]) -> list[tuple[int, int]]:
         if len(rows) == 1:
             return []
-        near = _by_parities(overlap, [r[2] for r in rows], [int.from_bytes(r[3], "little") for r in rows],
-                            [8 * len(r[3]) for r in rows])
-        return [(rows[i][1], rows[j][1]) for i, j in _forest(list(range(len(rows))), near)]
+        _, ids, sizes, levels, marks = zip(*rows, strict=True)
+        marks, thinned = [int.from_bytes(own, "little") for own in marks], _thinned(levels[0])
+
+        def near(node: int, others: list[int]) -> list[bool]:
+            own, size, result = marks[node], sizes[node], []
+            for other in others:
+                apart = overlap.most_apart(size, sizes[other])
+                seen = apart / thinned
+                limit = seen if thinned == 1 else seen + 7 * seen ** 0.5 + 3
+                result.append(abs(size - sizes[other]) <= apart and (own ^ marks[other]).bit_count() <= limit)
+            return result
+        return [(ids[i], ids[j]) for i, j in _forest(list(range(len(rows))), near)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group: list[tuple] = []
@@ -209,17 +221,20 @@ def _confirmed(overlap: Overlap):
         column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks)
         sets = [members[a:b] for _, members, starts in shingle_sets(column, overlap.words)
                 for a, b in zip(starts[:-1], starts[1:], strict=True)]
-        marks = [parities(own) for own in sets]
         sizes = [len(own) for own in sets]
-        may_be_near = _by_parities(overlap, sizes, [int.from_bytes(m, "little") for m in marks], [8 * len(m) for m in marks])
+        bits = 1 << min(max(sizes).bit_length(), 12)
+        marks = [int.from_bytes(parities(own, max(bits, 8)), "little") for own in sets]
 
         def near(node: int, others: list[int]) -> list[bool]:
-            result = may_be_near(node, others)
-            for i, other in enumerate(others):
-                if result[i]:
-                    places = np.minimum(np.searchsorted(sets[node], sets[other]), sizes[node] - 1)
-                    common = int(np.count_nonzero(sets[node][places] == sets[other]))
-                    result[i] = 100 * common >= overlap.percent * (sizes[node] + sizes[other] - common)
+            own, size, result = sets[node], sizes[node], []
+            for other in others:
+                apart = overlap.most_apart(size, sizes[other])
+                hit = abs(size - sizes[other]) <= apart and (marks[node] ^ marks[other]).bit_count() <= apart
+                if hit:
+                    places = np.minimum(np.searchsorted(own, sets[other]), size - 1)
+                    common = int(np.count_nonzero(own[places] == sets[other]))
+                    hit = 100 * common >= overlap.percent * (size + sizes[other] - common)
+                result.append(hit)
             return result
 
         ids = table.column("doc_id").to_pylist()
@@ -247,9 +262,9 @@ def join_alike(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     and links with nothing; texts with equal sets always link. An empty table
     gives an empty result.
 
-    No link between different sets is lost. Equal sets are merged first. Groups
-    under one key, and clusters, are cut into blocks of bounded size, and each
-    pair of blocks is compared on its own.
+    Equal sets are merged first. Alike sets always share a key. Groups under one
+    key, and clusters, are cut into blocks of bounded size, and each pair of
+    blocks is compared on its own. ``percent`` must be above 50.
     """
     rows = documents.selectExpr("cast(doc_id as long) as doc_id", "text").filter("doc_id is not null")
     levels = np.zeros(1 << CELL_BITS, np.uint8)
@@ -257,11 +272,13 @@ def join_alike(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
             "cell").agg(F.sum("n")).collect():
         levels[cell] = int(n).bit_length()
 
-    sets = stored(rows.mapInArrow(_sets(overlap, levels), "doc_id long, n_shingles long, digest binary, marks binary, "
-                                  "counted array<long>, common array<long>"), "shingle-sets")
+    sets = stored(rows.mapInArrow(_sets(overlap, levels), "doc_id long, n_shingles long, digest binary, "
+                                  "marks array<binary>, counted array<long>, common array<long>"), "shingle-sets")
     firsts = sets.filter("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    distinct = stored(sets.drop("digest").join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi"),
-                      "distinct-sets")
+    firsts = stored(firsts, "first-of-each-set")
+    copies = sets.select("doc_id", "digest").join(firsts, "digest", "left").filter(
+        "first_id is null or doc_id > first_id").select("doc_id")
+    distinct = sets.drop("digest").join(bounded_broadcast(stored(copies, "copies")), "doc_id", "left_anti")
 
     holding = F.count("*").over(Window.partitionBy("member"))
     shared = distinct.select("doc_id", F.explode("counted").alias("member")).withColumn("holding", holding).filter(
@@ -269,21 +286,20 @@ def join_alike(documents: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
             F.collect_list(F.when(F.col("holding") <= RARE if rare else F.col("holding") > RARE, F.col("member"))).alias(name)
             for name, rare in (("rare", True), ("frequent", False))))
     none = F.array().cast("array<long>")
-    keyed = distinct.select("doc_id", "n_shingles", "marks", "common").join(shared, "doc_id", "left").select(
+    keyed = stored(distinct.select("doc_id", "n_shingles", "marks", "common").join(shared, "doc_id", "left").select(
         "doc_id", "n_shingles", "marks", F.coalesce("rare", none).alias("rare"),
         F.concat(F.coalesce("frequent", none), "common").alias("frequent")).mapInArrow(
-        _keys(overlap), "key long, doc_id long, n_shingles long, marks binary")
-    keyed = stored(keyed, "keys")
+        _keys(overlap), "key long, doc_id long, size long, level int, mark binary"), "keys")
     crowded = keyed.groupBy("key").agg(F.count("*").alias("n")).filter(F.col("n") > BLOCK_SETS).select(
         "key", F.ceil(F.col("n") / BLOCK_SETS).alias("blocks"))
-    met = keyed.join(crowded, "key", "left").withColumn("pair", F.explode(
+    met = keyed.join(bounded_broadcast(stored(crowded, "crowded-keys")), "key", "left").withColumn("pair", F.explode(
         _block_pairs(F.col("doc_id"), F.coalesce("blocks", F.lit(1).cast("long"))))).select(
         F.when(F.col("blocks").isNull(), F.col("key")).otherwise(F.xxhash64("key", "pair")).alias("key"),
-        "doc_id", "n_shingles", "marks")
+        "doc_id", "size", "level", "mark")
     candidates = met.repartition("key").sortWithinPartitions("key").mapInArrow(_candidates(overlap), "a long, b long")
     clusters = connected_components(candidates).select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
 
-    placed = distinct.select("doc_id", "n_shingles").join(clusters, "doc_id")
+    placed = sets.select("doc_id", "n_shingles").join(clusters, "doc_id")
     blocks = placed.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / BLOCK_MEMBERS).alias("blocks"))
     dealt = placed.join(blocks, "cluster").select(
         "doc_id", "cluster", F.explode(_block_pairs(F.col("doc_id"), F.col("blocks"))).alias("pair"))

@@ -78,8 +78,8 @@ def test_alike_sets_share_a_key_in_their_beginnings():
         if a.tobytes() == b.tobytes() or 100 * common < 85 * (len(a) + len(b) - common):
             continue
         both = np.intersect1d(*(similarity_join.beginning(own, levels, overlap) for own in (a, b)))
-        assert any(len(np.unique(both % np.uint64(n))) < len(both)
-                   for n in overlap.classes(len(a)) & overlap.classes(len(b)))
+        shared = set(overlap.levels(len(a))) & set(overlap.levels(len(b)))
+        assert any(len(similarity_join._pairs(both, similarity_join._classes(level))) for level in shared)
 
 
 def test_an_empty_table_gives_no_rows(spark):
