@@ -173,14 +173,45 @@ def snapshot_instant(col: str = "snapshot_date") -> Column:
     return F.timestamp_seconds(F.unix_date(F.col(col)).cast("bigint") * 86400)
 
 
+def versions_of(sightings: DataFrame) -> DataFrame:
+    """Zone versions from dated values: each row says what a key's values were at ``effective_date``.
+
+    A version starts where a key first appears or where its values differ from
+    the key's previous appearance, and ends where the key's next version
+    starts.  The order in which the rows became known plays no part.
+    """
+    w = Window.partitionBy(KEY).orderBy("effective_date")
+    differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(w)) for c in ZONE_TRACKED])
+    starts = sightings.withColumn("_start", (F.row_number().over(w) == 1) | differs).filter("_start")
+    return starts.select(KEY, *ZONE_TRACKED, "effective_date", F.lead("effective_date").over(w).alias("end_date"))
+
+
+def version_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions that two histories do not share, told apart by key and start.
+
+    ``change`` is ``added``, ``removed`` or ``redated`` (the end differs);
+    ``end_before`` and ``end_after`` are NULL for an open or absent version.
+    """
+    old, new = (df.select(*[F.col(c).alias(f"{side}_{c}") for c in (KEY, *ZONE_TRACKED, "effective_date", "end_date")])
+                for side, df in (("old", before), ("new", after)))
+    same = [F.col(f"old_{c}") == F.col(f"new_{c}") for c in (KEY, "effective_date")]
+    change = (F.when(F.col(f"old_{KEY}").isNull(), "added").when(F.col(f"new_{KEY}").isNull(), "removed")
+              .when(~F.col("old_end_date").eqNullSafe(F.col("new_end_date")), "redated"))
+
+    def value(column: str) -> Column:
+        return F.when(F.col(f"new_{KEY}").isNull(), F.col(f"old_{column}")).otherwise(F.col(f"new_{column}")).alias(column)
+
+    return old.join(new, same[0] & same[1], "full").withColumn("change", change).filter("change is not null").select(
+        value(KEY), value("effective_date"), "change", *map(value, ZONE_TRACKED),
+        F.col("old_end_date").alias("end_before"), F.col("new_end_date").alias("end_after"))
+
+
 def zone_history(snapshots: DataFrame, null_safe: bool = True, checkpoint_every: int = 1) -> DataFrame:
     """Apply every valid snapshot in date order, each at its date 00:00 UTC.
 
     Invalid snapshots are dropped whole.  With ``null_safe`` the whole
-    history is one window pass per key: a version starts where a key first
-    appears or where its values differ from the key's previous appearance,
-    and ends where the key's next version starts.  Keys absent from a
-    snapshot have no row there, so they stay open.
+    history is one window pass per key (:func:`versions_of`).  Keys absent
+    from a snapshot have no row there, so they stay open.
 
     Without ``null_safe`` a change is judged against the open version, which
     may be older than the key's previous appearance, so the snapshots are
@@ -192,14 +223,7 @@ def zone_history(snapshots: DataFrame, null_safe: bool = True, checkpoint_every:
     valid = valid_snapshots(snapshots)
     rows = conform_zones(valid).withColumn("_t", snapshot_instant())
     if null_safe:
-        w = Window.partitionBy(KEY).orderBy("snapshot_date")
-        prev = [F.lag(c).over(w) for c in ZONE_TRACKED]
-        first = F.row_number().over(w) == 1
-        differs = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(p) for c, p in zip(ZONE_TRACKED, prev)])
-        starts = rows.withColumn("_start", first | differs).filter("_start")
-        w2 = Window.partitionBy(KEY).orderBy("_t")
-        return starts.select(KEY, *ZONE_TRACKED, F.col("_t").alias("effective_date"),
-                             F.lead("_t").over(w2).alias("end_date"))
+        return versions_of(rows.withColumnRenamed("_t", "effective_date"))
     ensure_checkpoint_dir(rows.sparkSession)
     rows = rows.checkpoint()
     dates = sorted(r[0] for r in rows.select("snapshot_date").distinct().collect())

@@ -305,7 +305,7 @@ def zone_refresh(spark: SparkSession, root: str) -> DataFrame:
     snap = I.snapshot_rows(spark, root, "2025-11-01")
     require_valid_keys(snap)
     nxt = scd2_apply(read_zones(lake), conform_zones(snap), "2025-11-01T00:00:00", null_safe=True)
-    lake.overwrite_via_staging(nxt, *ZONES)
+    lake.replace(nxt, *ZONES)
     return read_zones(lake).select(*ZONE_NAMES)
 
 

@@ -17,11 +17,14 @@ from farebox.functions.rounding import rounded_sum
 from farebox.functions.time import instant, lagged_month, lagged_month_start, month_of, year_month
 from farebox.operators.cleanse import PICKUP, stamp_processed
 from farebox.operators.joins import bounded_broadcast
-from farebox.operators.scd2 import InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply
+from farebox.operators.scd2 import (
+    InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply, scd2_initial, version_changes,
+)
 from farebox.plans.lakehouse import Lakehouse
 from farebox.plans.pipeline import (
-    BRONZE, CLEANSED, ENRICHED, EXPORT, GOLD, ZONE_NAMES_USED, ZONES, read_bronze, read_cleansed, read_gold,
-    read_zones, rebuild_month, rename_month, write_bronze, write_initial_zones, zone_names,
+    BRONZE, CLEANSED, ENRICHED, EXPORT, GOLD, ZONE_NAMES_USED, ZONE_SIGHTINGS, ZONES, read_bronze, read_cleansed,
+    read_enriched, read_export, read_gold, read_zones, rebuild_month, refresh_zone_history, rename_month, write_bronze,
+    write_initial_zones, zone_names,
 )
 from farebox.schema import LANDING_MONTH, YEAR_MONTH, export_schema, raw_schema
 from farebox.session import ensure_checkpoint_dir
@@ -65,10 +68,27 @@ def refresh_zones_from_file(lake: Lakehouse, path: str, at) -> DataFrame:
     history = read_by_name(lake, ZONES)
     if not history.filter(F.col("effective_date") > instant(at)).isEmpty():
         raise ValueError(f"the zone history already holds versions that start after {at}")
-    lake.overwrite_via_staging(scd2_apply(history, conform_zones(snapshot), at, null_safe=True), *ZONES)
+    zones = conform_zones(snapshot)
+    lake.append(scd2_initial(zones, at).drop("end_date"), *ZONE_SIGHTINGS)
+    lake.replace(scd2_apply(history, zones, at, null_safe=True), *ZONES)
     return read_by_name(lake, ZONES)
 
 
+def apply_zone_snapshot(lake: Lakehouse, snapshot: DataFrame) -> DataFrame:
+    """Work one dated snapshot into the stored zone history, even if newer ones came before it.
+
+    It takes effect at its own date.  Returns the versions that this adds,
+    removes or ends at another time; none if the snapshot's keys are bad or it
+    was applied before.
+    """
+    day = snapshot.agg(F.max("snapshot_date")).first()[0]
+    if day is None:
+        raise InvalidSnapshotError("the zone snapshot has no dated rows")
+    ensure_checkpoint_dir(lake.spark)
+    before = read_zones(lake).checkpoint()
+    return version_changes(before, refresh_zone_history(lake, snapshot, day)).checkpoint()
+
+
 # ---------------------------------------------------------------------------- repairs of stored months
 
 def _daily_figures(lake: Lakehouse, months: list[str], suffix: str) -> DataFrame:
@@ -84,7 +104,7 @@ def _rebuild_and_compare(lake: Lakehouse, months: list[str]) -> DataFrame:
     before = _daily_figures(lake, months, "before").checkpoint()
     for month in months:
         rebuild_month(lake, month, read_zones(lake))
-    return (_daily_figures(lake, months, "after").join(before, "pickup_date", "left")
+    return (_daily_figures(lake, months, "after").join(before, "pickup_date", "full")
             .select("pickup_date", "trips_before", "trips_after", "revenue_before", "revenue_after"))
 
 
@@ -105,9 +125,42 @@ def recover_late_trips(lake: Lakehouse) -> DataFrame:
     stored = read_cleansed(lake).groupBy(YEAR_MONTH).agg(F.count(F.lit(1)).alias("stored"))
     due = held.join(stored, YEAR_MONTH, "left").filter("held > coalesce(stored, 0)")
     months = sorted(r[0] for r in due.select(YEAR_MONTH).collect())
-    return (_rebuild_and_compare(lake, months)
-            .withColumn("trips_before", F.coalesce("trips_before", F.lit(0).cast("bigint")))
-            .filter("trips_after > trips_before"))
+    return _rebuild_and_compare(lake, months).fillna(0, ["trips_before"]).filter("trips_after > trips_before")
+
+
+def reload_reissued_month(lake: Lakehouse, reissued: DataFrame, landing_month: str, at) -> DataFrame:
+    """Replace a landed file by the one its publisher issued again, and reload every month it has trips in.
+
+    ``reissued`` holds the new file's rows.  A pickup month is reloaded if the
+    old or the new file has trips in it and a file landed for it.  Returns the
+    dates whose trips or revenue change, with their published figures before
+    and after; loading the same file again returns none.
+    """
+    def pickup_months(rows: DataFrame) -> set[str]:
+        return {r[0] for r in rows.select(year_month(PICKUP)).distinct().collect()}
+
+    bronze = read_bronze(lake)
+    landed = {r[0] for r in bronze.select(LANDING_MONTH).distinct().collect()} | {landing_month}
+    months = pickup_months(bronze.filter(F.col(LANDING_MONTH) == landing_month)) | pickup_months(reissued)
+    rows = stamp_processed(reissued.withColumn(LANDING_MONTH, F.lit(landing_month)), at)
+    lake.replace_partition(rows.select(*raw_schema().fieldNames()), *BRONZE, LANDING_MONTH, landing_month)
+    report = _rebuild_and_compare(lake, sorted(months & landed)).fillna(0, ["trips_before", "trips_after"])
+    changed = (F.col("trips_before") != F.col("trips_after")) | ~F.col("revenue_before").eqNullSafe(F.col("revenue_after"))
+    return report.filter(changed)
+
+
+def month_figures(lake: Lakehouse, month: str) -> DataFrame:
+    """Trips and revenue of a pickup month in each layer, as readers find them now."""
+    def figures(layer: str, rows: DataFrame, trips: Column, money: str) -> DataFrame:
+        return rows.filter(F.col(YEAR_MONTH) == month).agg(
+            F.coalesce(trips, F.lit(0)).cast("bigint").alias("trips"), rounded_sum(money).alias("revenue")).select(
+            F.lit(layer).alias("layer"), "trips", "revenue")
+
+    rows = F.count(F.lit(1))
+    return (figures("cleansed", read_cleansed(lake), rows, "total_amount")
+            .unionByName(figures("enriched", read_enriched(lake), rows, "total_amount"))
+            .unionByName(figures("gold", read_gold(lake), F.sum("total_trips"), "total_revenue"))
+            .unionByName(figures("export", read_export(lake), rows, "total_amount")))
 
 
 def repair_appended_month(lake: Lakehouse, month: str) -> DataFrame:
@@ -123,10 +176,9 @@ def repair_appended_month(lake: Lakehouse, month: str) -> DataFrame:
     for landing_month in repeated:
         rows = read_bronze(lake).filter(F.col(LANDING_MONTH) == landing_month)
         newest = rows.agg(F.max("processed_timestamp").alias("processed_timestamp"))
-        # Checkpointed, as the partition that is read is the one replaced.
-        kept = rows.join(F.broadcast(newest), "processed_timestamp", "left_semi").select(*rows.columns).checkpoint()
+        kept = rows.join(F.broadcast(newest), "processed_timestamp", "left_semi").select(*rows.columns)
         lake.replace_partition(kept, *BRONZE, LANDING_MONTH, landing_month)
-    return _rebuild_and_compare(lake, [month])
+    return _rebuild_and_compare(lake, [month]).filter("trips_after is not null")
 
 
 def reenrich_renamed_zones(lake: Lakehouse) -> DataFrame:

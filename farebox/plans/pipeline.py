@@ -12,6 +12,8 @@ Tables (layer.name):
   pickup ``year_month``.
 * ``silver.zones`` - the versioned zone dimension, and
   ``silver.zone_snapshot_log`` - the snapshot dates applied to it.
+* ``silver.zone_sightings`` - what every applied snapshot said of each zone
+  and from when, so that a snapshot which arrives late finds its place.
 * ``silver.zone_names_used`` - per pickup ``year_month``, the zone names its
   enriched trips carry, so a later rename can be told without comparing trips.
 * ``gold.daily_trip_summary`` - partitioned by ``year_month``.
@@ -24,8 +26,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.time import instant, month_bounds, month_of, months_between, next_month, year_month
@@ -34,13 +37,14 @@ from farebox.operators.cleanse import (
 )
 from farebox.operators.enrich import enrich_trips, open_versions
 from farebox.operators.scd2 import (
-    InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply, scd2_initial, valid_snapshots, zone_history,
+    KEY, InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply, scd2_initial, valid_snapshots, versions_of,
+    zone_history,
 )
 from farebox.operators.summaries import daily_trip_summary
-from farebox.plans.lakehouse import Lakehouse
+from farebox.plans.lakehouse import Lakehouse, Publication
 from farebox.session import ensure_checkpoint_dir
 from farebox.schema import (
-    DAILY_NAMES, EXPORT_NAMES, LANDING_MONTH, YEAR_MONTH,
+    DAILY_NAMES, EXPORT_NAMES, LANDING_MONTH, YEAR_MONTH, ZONE_TRACKED,
     export_schema, raw_schema,
 )
 from farebox.sources.load_log import LAYERS as LOG_LAYERS
@@ -49,6 +53,7 @@ BRONZE = ("bronze", "trips_raw")
 CLEANSED = ("silver", "trips_cleansed")
 ZONES = ("silver", "zones")
 ZONE_LOG = ("silver", "zone_snapshot_log")
+ZONE_SIGHTINGS = ("silver", "zone_sightings")
 ENRICHED = ("silver", "trips_enriched")
 ZONE_NAMES_USED = ("silver", "zone_names_used")
 GOLD = ("gold", "daily_trip_summary")
@@ -172,6 +177,7 @@ def write_initial_zones(lake: Lakehouse, snapshot: DataFrame, at) -> DataFrame:
     zones = scd2_initial(conform_zones(snapshot), at)
     lake.ensure_layers()
     lake.overwrite(zones, *ZONES)
+    lake.overwrite(zones.drop("end_date"), *ZONE_SIGHTINGS)
     if "snapshot_date" in snapshot.columns:
         dates = snapshot.select("snapshot_date").distinct()
         lake.overwrite(dates.withColumn("applied_at", instant(at)), *ZONE_LOG)
@@ -182,45 +188,64 @@ def _midnight_micros(day: dt.date) -> int:
     return (day - dt.date(1970, 1, 1)).days * 86_400_000_000
 
 
+def _due_snapshots(days: list[dt.date], applied: list[dt.date], history: DataFrame, as_of: dt.date) -> dict[dt.date, int]:
+    """When each snapshot takes effect, in microseconds; those that do not are left out.
+
+    Normally at its own date, however late it arrives.  A history that was
+    opened at a load time knows nothing from before: snapshots older than the
+    one it was opened with say nothing new, and of those dated before the load
+    the newest takes effect at ``as_of``, unless later ones follow anyway.
+    """
+    first, newest = history.agg(F.min(F.unix_micros("effective_date")), F.max(F.unix_micros("effective_date"))).first()
+    own = {day: _midnight_micros(day) for day in days}
+    if first is None or first in {_midnight_micros(day) for day in [*days, *applied]}:
+        return own
+    later = {day: at for day, at in own.items() if at > first}
+    last = max(days, default=dt.date.min)
+    if later or last <= max(applied, default=dt.date.min):
+        return later
+    return {last: max(newest, _midnight_micros(as_of))}
+
+
 def refresh_zone_history(lake: Lakehouse, snapshots: DataFrame, as_of: str | dt.date) -> DataFrame:
     """Bring the stored zone history up to date with every valid snapshot dated on or before ``as_of``.
 
-    Each pending snapshot is applied in date order at its date 00:00 UTC
-    (NULL-safe comparison).  A snapshot dated before the newest stored version
-    cannot take effect at its own date, which would end versions before they
-    start: the newest of such snapshots is applied at ``as_of``, unless later
-    ones follow anyway.  Applying a snapshot again changes nothing, so a run
-    that stopped before it was logged can be repeated.  Without a stored history the whole history is
-    built in one pass.  The next history is staged, then replaces the stored
-    one; the applied snapshot dates are logged.
+    A snapshot takes effect at its date 00:00 UTC, in whatever order snapshots
+    arrive: one that comes after newer ones splits the versions that its values
+    contradict.  ``snapshots`` may hold the new ones alone, as what earlier ones
+    said is kept.  Snapshots with bad keys are passed over.  Applying a snapshot
+    again changes nothing, so a run that stopped before it was logged can be
+    repeated.  The next history is staged, then replaces the stored one; the
+    dates dealt with are logged.
     """
     cutoff = dt.date.fromisoformat(str(as_of)[:10])
     # Validated once and checkpointed: every later step reads these rows.
     ensure_checkpoint_dir(lake.spark)
     candidates = valid_snapshots(snapshots.filter(F.col("snapshot_date") <= F.lit(cutoff))).checkpoint()
-    if not lake.exists(*ZONES):
-        history = zone_history(candidates, null_safe=True)
-        lake.ensure_layers()
-        lake.overwrite(history, *ZONES)
-        lake.overwrite(candidates.select("snapshot_date").distinct()
-                       .withColumn("applied_at", F.current_timestamp()), *ZONE_LOG)
+    stored = lake.exists(*ZONES)
+    applied = [r[0] for r in lake.read(*ZONE_LOG).select("snapshot_date").distinct().collect()] \
+        if stored and lake.exists(*ZONE_LOG) else []
+    days = sorted(r[0] for r in candidates.select("snapshot_date").distinct().collect())
+    history = read_zones(lake) if stored else zone_history(candidates.limit(0))
+    pending = [day for day in days if day not in applied]
+    due = _due_snapshots(pending, applied, history, cutoff)
+    if stored and not due:
         return read_zones(lake)
-    applied = lake.read(*ZONE_LOG) if lake.exists(*ZONE_LOG) else None
-    last = applied.agg(F.max("snapshot_date")).first()[0] if applied is not None else None
-    pending_rows = candidates.select("snapshot_date").distinct()
-    if last is not None:
-        pending_rows = pending_rows.filter(F.col("snapshot_date") > F.lit(last))
-    pending = sorted(r[0] for r in pending_rows.collect())
-    if not pending:
-        return read_zones(lake)
-    history = read_zones(lake)
-    newest = history.agg(F.max(F.unix_micros("effective_date"))).first()[0] or 0
-    steps = [(day, _midnight_micros(day)) for day in pending if _midnight_micros(day) > newest]
-    for day, micros in steps or [(pending[-1], max(newest, _midnight_micros(cutoff)))]:
-        snap = conform_zones(candidates.filter(F.col("snapshot_date") == F.lit(day)))
-        history = scd2_apply(history, snap, F.timestamp_micros(F.lit(micros)), null_safe=True)
-    lake.overwrite_via_staging(history, *ZONES)
-    lake.append(pending_rows.withColumn("applied_at", F.current_timestamp()), *ZONE_LOG)
+
+    instants = F.element_at(F.create_map(*[F.lit(v) for pair in due.items() for v in pair]), F.col("snapshot_date")) \
+        if due else F.lit(None).cast("bigint")
+    new = conform_zones(candidates.filter(F.col("snapshot_date").isin(list(due)))).select(
+        KEY, *ZONE_TRACKED, F.timestamp_micros(instants).alias("effective_date"))
+    lake.ensure_layers()
+    known = [history.drop("end_date")] + ([lake.read(*ZONE_SIGHTINGS)] if stored and lake.exists(*ZONE_SIGHTINGS) else [])
+    # The newest word on a key counts where several are given for one instant.
+    ranked = reduce(DataFrame.unionByName, [df.withColumn("_word", F.lit(i)) for i, df in enumerate([*known, new])])
+    latest = Window.partitionBy(KEY, "effective_date").orderBy(F.desc("_word"), *ZONE_TRACKED)
+    sightings = ranked.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1").drop("_rank", "_word").checkpoint()
+    lake.overwrite(sightings, *ZONE_SIGHTINGS)
+    lake.replace(versions_of(sightings), *ZONES)
+    log = lake.spark.createDataFrame([(day,) for day in due], "snapshot_date date")
+    lake.append(log.withColumn("applied_at", F.current_timestamp()), *ZONE_LOG)
     return read_zones(lake)
 
 
@@ -239,6 +264,8 @@ def backfill(lake: Lakehouse, inputs: TripInputs, start, end, zones: DataFrame,
     lake.overwrite(cleansed, *CLEANSED, partition_by=[YEAR_MONTH])
     if zones is not None:
         lake.overwrite(zones, *ZONES)
+        lake.overwrite(zones.drop("end_date"), *ZONE_SIGHTINGS)
+        lake.overwrite(lake.spark.createDataFrame([], "snapshot_date date, applied_at timestamp"), *ZONE_LOG)
     enriched = with_pickup_month(enrich_trips(read_cleansed(lake), open_versions(read_zones(lake))))
     lake.overwrite(enriched, *ENRICHED, partition_by=[YEAR_MONTH])
     lake.overwrite(zone_names(read_zones(lake), months_between(start, end)), *ZONE_NAMES_USED,
@@ -263,32 +290,43 @@ def _unlogged(layer: str) -> None:
 
 def rebuild_month(lake: Lakehouse, month: str, zones: DataFrame, landed_until: str | None = None,
                   on_layer: Callable[[str], None] = _unlogged) -> None:
-    """Replace one pickup month in every layer after bronze, from the rows bronze holds now."""
+    """Replace one pickup month in every layer after bronze, from the rows bronze holds now.
+
+    Readers keep the month's old rows in every layer until all new ones are
+    written; a run that dies before may simply be repeated.
+    """
+    new = lake.publication(YEAR_MONTH, month)
     on_layer("silver_cleansed")
     bronze = read_bronze(lake)
     if landed_until is not None:
         bronze = bronze.filter(F.col(LANDING_MONTH) <= landed_until)
     cleansed = cleanse_trips(filter_month(bronze, PICKUP, month)).withColumn(YEAR_MONTH, F.lit(month))
-    lake.replace_partition(cleansed, *CLEANSED, YEAR_MONTH, month)
-    rename_month(lake, month, zones, on_layer)
+    enriched = _write_named(new, new.write(cleansed, *CLEANSED, [YEAR_MONTH]), zones, month, on_layer)
+    _write_exported(new, enriched, on_layer)
     on_layer("gold")
-    daily = daily_trip_summary(read_enriched(lake, month)).withColumn(YEAR_MONTH, F.lit(month))
-    lake.replace_partition(daily, *GOLD, YEAR_MONTH, month)
+    new.write(daily_trip_summary(enriched).withColumn(YEAR_MONTH, F.lit(month)), *GOLD, [YEAR_MONTH])
+    new.publish()
 
 
 def rename_month(lake: Lakehouse, month: str, zones: DataFrame, on_layer: Callable[[str], None] = _unlogged) -> None:
     """Replace one month's enriched and exported trips, named from the open versions of ``zones``."""
+    new = lake.publication(YEAR_MONTH, month)
+    _write_exported(new, _write_named(new, read_cleansed(lake, month), zones, month, on_layer), on_layer)
+    new.publish()
+
+
+def _write_named(new: Publication, cleansed: DataFrame, zones: DataFrame, month: str,
+                 on_layer: Callable[[str], None]) -> DataFrame:
     on_layer("silver_enriched")
-    enriched = enrich_trips(read_cleansed(lake, month).drop(YEAR_MONTH), open_versions(zones))
-    lake.replace_partition(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, YEAR_MONTH, month)
+    new.write(zone_names(zones, [month]), *ZONE_NAMES_USED, [YEAR_MONTH])
+    enriched = enrich_trips(cleansed.drop(YEAR_MONTH), open_versions(zones))
+    return new.write(enriched.withColumn(YEAR_MONTH, F.lit(month)), *ENRICHED, [YEAR_MONTH])
+
 
+def _write_exported(new: Publication, enriched: DataFrame, on_layer: Callable[[str], None]) -> None:
     on_layer("export")
-    before = lake.partition_values(*EXPORT, "vendor", YEAR_MONTH, month) if lake.exists(*EXPORT) else []
-    rows = _balanced(export_rows(read_enriched(lake, month).drop(YEAR_MONTH)), *EXPORT_PARTITIONS)
-    lake.replace_subpartitions(rows, *EXPORT, "vendor", YEAR_MONTH, month, before)
-    lake.register(*EXPORT, fmt="json", schema=export_schema(), partition_by=EXPORT_PARTITIONS)
-    # Last, so that a run that stops before it renames the month again.
-    lake.replace_partition(zone_names(zones, [month]), *ZONE_NAMES_USED, YEAR_MONTH, month)
+    rows = _balanced(export_rows(enriched.drop(YEAR_MONTH)), *EXPORT_PARTITIONS)
+    new.write(rows, *EXPORT, EXPORT_PARTITIONS, fmt="json")
 
 
 def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag: int = 2,
@@ -296,7 +334,7 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     """Load the month ``lag`` months before ``as_of`` through every layer.
 
     Bronze, cleansed, enriched, gold and export partitions of that month are
-    replaced, never appended, so rerunning with the same parameters leaves
+    replaced (the last four at one stroke), never appended, so rerunning with the same parameters leaves
     every table as one run does, and other months are untouched.  Cleansing
     reads all of bronze by pickup time, so rows of the month landed in
     earlier files are included; rows landed later are picked up when the
@@ -450,7 +488,7 @@ def run_month_appending(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.dat
     last = newest.agg(F.max("snapshot_date")).first()[0]
     snap = conform_zones(newest.filter(F.col("snapshot_date") == F.lit(last)))
     when = zone_at if zone_at is not None else dt.datetime(last.year, last.month, last.day)
-    lake.overwrite_via_staging(scd2_apply(read_zones(lake), snap, when, null_safe=True), *ZONES)
+    lake.replace(scd2_apply(read_zones(lake), snap, when, null_safe=True), *ZONES)
 
     recent = filter_since(read_cleansed(lake).drop(YEAR_MONTH), PICKUP, start)
     enriched = with_pickup_month(enrich_trips(recent, read_zones(lake)))
