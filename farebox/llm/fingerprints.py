@@ -130,8 +130,10 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
         F.col("text").cast("binary").alias("text"),
         F.octet_length(F.left("text", n_chars - third)).alias("same"),
         F.concat(F.left("text", n_chars - third), F.left("next_text", third)).cast("binary").alias("edited"))
-    # Both texts begin alike, so the marks of that part are made once.
-    alike = F.when(F.col("same") > OVERLAP, F.col("same")).otherwise(0)
+    # Both texts begin alike, so the marks of that part are made once. A text that ends with it has no windows beyond,
+    # and what follows the last whole window would be taken for a short text.
+    beyond = F.least(F.octet_length("text"), F.octet_length("edited")) > F.col("same")
+    alike = F.when(beyond & (F.col("same") > OVERLAP), F.col("same")).otherwise(0)
     rest = F.greatest(alike - OVERLAP, F.lit(0))
     shared = texts.withColumn("alike", alike).withColumn("rest", rest).withColumn(
         "marks", winnow(F.substring("text", F.lit(1), F.col("alike"))))
