@@ -1,16 +1,20 @@
 """Toxic documents by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text.
-A window of text that shrinks more with the toxic dictionary speaks for
-toxicity. A logistic model turns the strongest windows of a document into a
+Two zstandard dictionaries are trained, one on toxic and one on ordinary texts.
+A window of text, a single word, speaks for toxicity if it shrinks more with the
+toxic dictionary. Insults recur in toxic texts, so their dictionary holds them or
+at least the stems that their forms share, while both dictionaries know ordinary
+words. A logistic model turns the strongest windows of a document into a
 calibrated score.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +22,11 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents of each kind that a fit reads at most.
-TOXIC_SAMPLE, ORDINARY_SAMPLE = 2_000, 4_000
-TOXIC_BYTES, ORDINARY_BYTES = 1024, 4096
-# Share of toxic documents that a word must occur in to enter the toxic dictionary.
-LEAST_SHARE = 0.05
+# Labelled documents of each kind that a fit reads at most, and the longest text among them in characters.
+TOXIC_SAMPLE, ORDINARY_SAMPLE, LONGEST = 2_000, 4_000, 50_000
+TOXIC_BYTES, ORDINARY_BYTES = 50_000, 300_000
+# One in so many sample texts of each kind sets the weights; the dictionaries are trained on the others.
+CALIBRATION = 3
 # Strongest windows of a document that its score looks at.
 WINDOWS = 3
 _REMEMBERED = 400_000
@@ -31,71 +35,64 @@ _TAIL = b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _dictionary(texts: Iterable[bytes], size: int) -> bytes:
-    """Content of a dictionary trained on 256-byte pieces; too few pieces to train on serve as they are."""
+    """Content of a dictionary trained on 256-byte pieces; too few pieces to train on serve as they are.
+
+    It is made of 16-byte strings whose 6-byte parts recur in many pieces: about a word or a stem each.
+    """
     pieces = [text[i:i + 256] for text in texts for i in range(0, len(text), 256)]
     pieces = [piece for piece in pieces if len(piece) >= 8]
     try:
-        return zstandard.train_dictionary(size, pieces).as_bytes()
+        return zstandard.train_dictionary(size, pieces, k=16, d=6).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b"".join(pieces)[-size:]
 
 
 @dataclass
 class ToxicityModel:
-    """Both dictionaries, the evidence from which a window counts, and the weights of the strongest windows.
-
-    ``weights[0]`` is the constant.
-    """
+    """Both dictionaries and the weights: a constant, one for each of the strongest windows, one for a text's length."""
 
     toxic: bytes
     ordinary: bytes
-    threshold: float = 0.0
-    weights: np.ndarray = field(default_factory=lambda: np.zeros(WINDOWS + 1))
+    weights: np.ndarray = field(default_factory=lambda: np.array([-3.0, *[0.0] * (WINDOWS + 1)]))
 
     def windows(self) -> _Windows:
         return _Windows(self.toxic, self.ordinary)
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
-        return 1 / (1 + np.exp(-(self.weights[0] + self.counted(evidence) @ self.weights[1:])))
-
-    def counted(self, evidence: np.ndarray) -> np.ndarray:
-        return np.where(evidence >= self.threshold, evidence, 0)
+        return 1 / (1 + np.exp(-np.clip(self.weights[0] + evidence @ self.weights[1:], -700, 700)))
 
 
 class _Windows:
     """Evidence of single words: the share of their bytes that the toxic dictionary saves over the ordinary one."""
 
     def __init__(self, toxic: bytes, ordinary: bytes):
+        self.by_toxic, self.by_ordinary = map(self._compressor, (toxic, ordinary))
+        self.known: dict[bytes, float] = {}
+
+    @staticmethod
+    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         parameters = zstandard.ZstdCompressionParameters(
-            window_log=14, hash_log=12, chain_log=12, search_log=5, min_match=4, target_length=48,
+            window_log=19, hash_log=17, chain_log=17, search_log=5, min_match=4, target_length=48,
             strategy=zstandard.STRATEGY_LAZY2, write_content_size=False, write_dict_id=False)
-        self.by_toxic, self.by_ordinary = (zstandard.ZstdCompressor(
-            compression_params=parameters,
-            dict_data=zstandard.ZstdCompressionDict(content + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
-            for content in (toxic, ordinary))
-        self.known: dict[bytes, float] = {}
+        dictionary = zstandard.ZstdCompressionDict(content + _TAIL, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(compression_params=parameters)
+        return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
 
     def of(self, text: str | None) -> list[float]:
-        """The strongest windows of a text, strongest first; a text without words has none, which counts as 0."""
-        words = set((text or "").encode().lower().split())
+        """The strongest windows of a text, strongest first (0 for missing ones), and the logarithm of its length.
+
+        Pieces of toxic words occur in ordinary ones by chance, the more often the longer a text is.
+        """
+        text = (text or "").encode().lower()
+        words = set(text.split())
         if len(self.known) > _REMEMBERED:
             self.known.clear()
         for word in words.difference(self.known):
             window = b" " + word + b" " + _TAIL
             saved = len(self.by_ordinary.compress(window)) - len(self.by_toxic.compress(window))
             self.known[word] = max(0.0, saved / (len(word) + 2))
-        return sorted([*map(self.known.__getitem__, words), *[0.0] * WINDOWS], reverse=True)[:WINDOWS]
-
-
-def _fit_threshold(strongest: np.ndarray, labels: np.ndarray) -> float:
-    """The evidence that best tells toxic from ordinary documents by their strongest window alone.
-
-    Pieces of toxic words occur in ordinary ones, the more often the longer a
-    text is; the threshold keeps them from adding up.
-    """
-    limits = np.unique(strongest[strongest > 0])
-    right = [np.mean((strongest >= limit) == labels) for limit in limits]
-    return float(limits[len(right) - 1 - int(np.argmax(right[::-1]))]) if right else 0.0
+        strongest = nlargest(WINDOWS, map(self.known.__getitem__, words))
+        return [*strongest, *[0.0] * (WINDOWS - len(strongest)), math.log1p(len(text))]
 
 
 def _fit_weights(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -113,31 +110,29 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from labelled documents: ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; other values are left out).
 
     Reads at most ``TOXIC_SAMPLE`` toxic and ``ORDINARY_SAMPLE`` ordinary
-    documents, picked by a hash of their ids, with their whole texts. Without
-    examples of both kinds every document scores below one half.
+    documents, picked by a hash of their ids, with their whole texts; texts over
+    ``LONGEST`` characters are not learnt from. Without examples of both kinds
+    every document scores below one half.
     """
     named = labels.select(F.col("doc_id").cast("long").alias("labelled"), F.col("toxic").cast("int").alias("toxic"))
     picked = [named.filter(F.col("toxic") == value).orderBy(F.xxhash64("labelled"), "labelled").limit(most)
               for value, most in ((1, TOXIC_SAMPLE), (0, ORDINARY_SAMPLE))]
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text").filter(F.char_length("text") <= LONGEST)
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), F.col("labelled") == F.col("doc_id")).select(
-        "text", "toxic").filter("text is not null").collect()
-    toxic = sorted({row.text.encode().lower() for row in rows if row.toxic == 1})
-    ordinary = sorted({row.text.encode().lower() for row in rows if row.toxic == 0})
-    if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", weights=np.array([-3.0, *[0.0] * WINDOWS]))
-
-    # Half of the ordinary texts says which words are ordinary, the other half trains their dictionary.
-    common = set().union(*(text.split() for text in ordinary[::2]))
-    support = Counter(word for text in toxic for word in set(text.split()) - common)
-    telling = {word for word, n in support.items() if n >= max(2, LEAST_SHARE * len(toxic))}
-    model = ToxicityModel(
-        _dictionary((b" " + b" ".join(w for w in text.split() if w in telling) + b" " for text in toxic), TOXIC_BYTES),
-        _dictionary(ordinary[1::2] or ordinary, ORDINARY_BYTES))
+        "text", "toxic").collect()
+    kinds = [sorted({row.text for row in rows if row.toxic == value}, key=lambda text: zlib.crc32(text.encode()))
+             for value in (0, 1)]
+    if not all(kinds):
+        return ToxicityModel(b"", b"")
+
+    # Texts that a dictionary holds would look clearer than new ones do, so others set the weights.
+    calibration = [(text, value) for value, texts in enumerate(kinds) for text in texts[::CALIBRATION]]
+    ordinary, toxic = ([text.encode().lower() for i, text in enumerate(texts) if i % CALIBRATION or len(texts) == 1]
+                       for texts in kinds)
+    model = ToxicityModel(_dictionary(toxic, TOXIC_BYTES), _dictionary(ordinary, ORDINARY_BYTES))
     windows = model.windows()
-    evidence, wanted = np.array([windows.of(row.text) for row in rows]), np.array([row.toxic for row in rows], float)
-    model.threshold = _fit_threshold(evidence[:, 0], wanted)
-    model.weights = _fit_weights(model.counted(evidence), wanted)
+    model.weights = _fit_weights(np.array([windows.of(text) for text, _ in calibration]),
+                                 np.array([value for _, value in calibration], float))
     return model
 
 
@@ -150,7 +145,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = model.windows()
         for batch in batches:
-            evidence = np.array([windows.of(text.as_py()) for text in batch.column(1)]).reshape(-1, WINDOWS)
+            evidence = np.array([windows.of(text.as_py()) for text in batch.column(1)]).reshape(-1, WINDOWS + 1)
             yield pa.record_batch({"doc_id": batch.column(0), "score": pa.array(model.score(evidence))})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
@@ -163,7 +158,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, limit: float = 0.5) -
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, at = model.windows(), names.index("text")
         for batch in batches:
-            evidence = np.array([windows.of(text.as_py()) for text in batch.column(at)]).reshape(-1, WINDOWS)
+            evidence = np.array([windows.of(text.as_py()) for text in batch.column(at)]).reshape(-1, WINDOWS + 1)
             yield batch.filter(pa.array(model.score(evidence) < limit))
 
     return documents.mapInArrow(run, documents.schema)
