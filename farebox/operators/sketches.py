@@ -8,6 +8,8 @@ zone holding a third of all trips never lands whole in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +47,45 @@ def approx_fare_quantiles_daily(enriched: DataFrame, accuracy: int = QUANTILE_AC
             .select("pickup_date", "fares", F.col("_q")[0].alias("p50_fare"), F.col("_q")[1].alias("p90_fare")))
 
 
+# Sizes of the stored sketches: ranks within about 0.2 percent, distinct counts within about 1 percent.
+QUANTILE_K, DISTINCT_LG_K = 2000, 14
+
+
+def daily_sketches(trips: DataFrame) -> DataFrame:
+    """One summary of bounded size per pickup date: trips, a quantile sketch of fares, a distinct sketch of zone pairs."""
+    pair = F.concat_ws("-", F.coalesce("PULocationID", F.lit("")), F.coalesce("DOLocationID", F.lit("")))
+    return trips.groupBy(F.col(PICKUP).cast("date").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.kll_sketch_agg_double("fare_amount", QUANTILE_K).alias("fares"),
+        F.hll_sketch_agg(pair, DISTINCT_LG_K).alias("pairs"))
+
+
+def period_fare_profile(daily: DataFrame) -> DataFrame:
+    """Fare quantiles and distinct zone pairs of every calendar month and week (from Monday), from daily sketches alone."""
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), F.trunc("pickup_date", name).alias("period_start"))
+                                  for name in ("month", "week")]))
+    merged = daily.withColumn("p", periods).groupBy("p.period", "p.period_start").agg(
+        F.sum("trips").alias("trips"), F.kll_merge_agg_double("fares", QUANTILE_K).alias("fares"),
+        F.hll_union_agg("pairs").alias("pairs"))
+    quantiles = [F.kll_sketch_get_quantile_double("fares", F.lit(share)).alias(f"p{share * 100:.0f}_fare") for share in (0.5, 0.9)]
+    return merged.select("period", "period_start", "trips", *quantiles, F.hll_sketch_estimate("pairs").alias("approx_pairs"))
+
+
+# Values that the frequent-items summary keeps track of: errors stay under a 250,000th of all rows.
+TRACKED_ITEMS = 1_000_000
+
+
+def shared_pickup_times(trips: DataFrame, least_share: float = 0.000075, least_trips: int = 4) -> DataFrame:
+    """Pickup times that improbably many trips share, a sign of meters with a reset clock, with their approximate trips.
+
+    A mergeable summary of frequent items counts the times, so memory does not
+    grow with the number of different ones.
+    """
+    times = F.expr(f"approx_top_k({PICKUP}, {math.ceil(2 / least_share)}, {TRACKED_ITEMS})")
+    found = trips.agg(F.count(PICKUP).alias("n"), times.alias("times")).select("n", F.explode("times").alias("t"))
+    return found.filter((F.col("t.count") >= least_trips) & (F.col("t.count") >= least_share * F.col("n"))).select(
+        F.col("t.item").alias(PICKUP), F.col("t.count").alias("approx_trips"))
+
+
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
 

@@ -74,6 +74,37 @@ def daily_trip_summary(enriched: DataFrame) -> DataFrame:
             .agg(*daily_measures()))
 
 
+# What the daily measures are made of: sums, counts and extremes that add up over parts of a day's trips.
+_TOTALS = {"passengers": ("passenger_count", "bigint"), "distance": ("trip_distance", "decimal(18,2)"),
+           "fare": ("fare_amount", "decimal(18,2)"), "revenue": ("total_amount", "decimal(18,2)")}
+
+
+def daily_parts(trips: DataFrame, *keys: str) -> DataFrame:
+    """Per pickup date and ``keys``: trips, exact sums, counts of values and fare extremes, to be merged later."""
+    totals = [part for name, (column, kind) in _TOTALS.items() for part in (
+        F.sum(F.col(column).cast(kind)).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n"))]
+    return trips.groupBy(F.col(PICKUP).cast("date").alias("pickup_date"), *keys).agg(
+        F.count(F.lit(1)).alias("new_trips"), *totals, F.max("fare_amount").alias("max_fare"), F.min("fare_amount").alias("min_fare"))
+
+
+def daily_revisions(parts: DataFrame, order: str) -> DataFrame:
+    """The daily measures as they stood after each part, in order of the column ``order``.
+
+    Each equals the measures of all trips up to that part: only sums and counts
+    are added, rounding comes last.  A date has few parts, however many trips.
+    """
+    until = Window.partitionBy("pickup_date").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    sums = {"total_trips": F.sum("new_trips"), "max_fare": F.max("max_fare"), "min_fare": F.min("min_fare")} | {
+        f"{name}_{kind}": F.sum(f"{name}_{kind}") for name in _TOTALS for kind in ("sum", "n")}
+    running = parts.select("pickup_date", order, "new_trips", *[value.over(until).alias(name) for name, value in sums.items()])
+    return running.select(
+        "pickup_date", order, "new_trips", "total_trips",
+        round_div("passengers_sum", "passengers_n", 1).alias("avg_passenger_per_trip"),
+        round_div("distance_sum", "distance_n", 2).alias("avg_distance_by_trip"),
+        round_div("fare_sum", "fare_n", 2).alias("avg_fare_per_trip"), "max_fare", "min_fare",
+        F.round("revenue_sum", 2).cast("double").alias("total_revenue"))
+
+
 def daily_summary_by_vendor(enriched: DataFrame) -> DataFrame:
     return (enriched
             .groupBy(F.col(PICKUP).cast("date").alias("pickup_date"), "vendor")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import graph as G
 from farebox.operators import models as M
+from farebox.operators import peaks as P
 from farebox.operators import sketches as K
+from farebox.operators.cleanse import filter_range
 from farebox.operators.enrich import open_versions
+from farebox.operators.quality import dedup_trips
 from farebox.plans import inputs as I
 
 # Train on pickups before November 2025, test on November 2025.
@@ -36,6 +39,26 @@ def approx_top_pickup_zones(spark: SparkSession, root: str) -> DataFrame:
     return K.heavy_pickup_zones(I.landed(spark, root))
 
 
+def period_fare_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Fare quantiles and distinct zone pairs per week and month, from one stored sketch per day."""
+    I.pin_utc(spark)
+    lake, daily = I.job_lakehouse(spark, "period_fare_profile"), ("gold", "daily_sketches")
+    lake.overwrite(K.daily_sketches(filter_range(I.landed(spark, root), K.PICKUP, I.BACKFILL_START, I.BACKFILL_END)), *daily)
+    return K.period_fare_profile(lake.read(*daily))
+
+
+def meter_clock_defaults(spark: SparkSession, root: str) -> DataFrame:
+    """Pickup times shared by improbably many landed trips."""
+    I.pin_utc(spark)
+    return K.shared_pickup_times(I.landed(spark, root))
+
+
+def peak_trips_under_way(spark: SparkSession, root: str) -> DataFrame:
+    """The most trips under way at once per pickup zone, over distinct landed records."""
+    I.pin_utc(spark)
+    return P.peak_trips_under_way(dedup_trips(I.landed(spark, root)))
+
+
 SAMPLE_SEED = 20250601
 
 

@@ -30,7 +30,8 @@ from farebox.plans.lakehouse import Lakehouse
 from farebox.plans.maintenance import load_schedule_check as schedule_check
 from farebox.plans.pipeline import (
     BRONZE, ZONES, TripInputs, append_export, backfill, catch_up, finished_months, read_bronze,
-    read_cleansed, read_enriched, read_export, read_gold, read_zones, refresh_zone_history, run_month,
+    add_file_to_summary, publish_latest_revisions, read_cleansed, read_daily_revisions, read_enriched, read_export,
+    read_gold, read_zones, refresh_zone_history, run_month,
     run_month_appending, write_bronze, write_export, write_initial_zones,
 )
 from farebox.plans.pipeline import pending_loads as pipeline_pending_loads
@@ -199,6 +200,16 @@ def monthly_catch_up(spark: SparkSession, root: str) -> DataFrame:
     return catch_up(lake, inp, log, dt.datetime(2026, 2, 15, 6, 0, tzinfo=UTC))
 
 
+def daily_summary_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Take in landed files one after another; returns every revision of each day's figures."""
+    I.pin_utc(spark)
+    lake, landed = I.job_lakehouse(spark, "daily_summary_revisions"), I.landed(spark, root)
+    for month in sorted(r[0] for r in landed.select(LANDING_MONTH).distinct().collect()):
+        add_file_to_summary(lake, I.landed(spark, root, F.col(LANDING_MONTH) == month), month)
+    publish_latest_revisions(lake)
+    return read_daily_revisions(lake)
+
+
 def monthly_load_appending(spark: SparkSession, root: str) -> DataFrame:
     """The older monthly chain (appends, every zone version, strict gold bound) after a backfill."""
     inp = I.trip_inputs(spark, root)

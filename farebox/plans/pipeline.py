@@ -17,6 +17,8 @@ Tables (layer.name):
 * ``silver.zone_names_used`` - per pickup ``year_month``, the zone names its
   enriched trips carry, so a later rename can be told without comparing trips.
 * ``gold.daily_trip_summary`` - partitioned by ``year_month``.
+* ``gold.daily_parts`` - per ``landing_month`` and pickup date, sums and counts
+  from which the daily summary is made without reading trips again.
 * ``export.trips_export`` - JSON partitioned by ``vendor`` then ``year_month``.
 * ``ops.load_log`` - one row per month and layer run.
 """
@@ -40,7 +42,7 @@ from farebox.operators.scd2 import (
     KEY, InvalidSnapshotError, conform_zones, require_valid_keys, scd2_apply, scd2_initial, valid_snapshots, versions_of,
     zone_history,
 )
-from farebox.operators.summaries import daily_trip_summary
+from farebox.operators.summaries import daily_parts, daily_revisions, daily_trip_summary
 from farebox.plans.lakehouse import Lakehouse, Publication
 from farebox.session import ensure_checkpoint_dir
 from farebox.schema import (
@@ -57,6 +59,7 @@ ZONE_SIGHTINGS = ("silver", "zone_sightings")
 ENRICHED = ("silver", "trips_enriched")
 ZONE_NAMES_USED = ("silver", "zone_names_used")
 GOLD = ("gold", "daily_trip_summary")
+DAILY_PARTS = ("gold", "daily_parts")
 EXPORT = ("export", "trips_export")
 LOAD_LOG = ("ops", "load_log")
 
@@ -352,6 +355,31 @@ def run_month(lake: Lakehouse, inputs: TripInputs, as_of: str | dt.date, at, lag
     return read_gold(lake, month).select(*DAILY_NAMES)
 
 
+# ---------------------------------------------------------------------------- daily summary from landed files
+
+def add_file_to_summary(lake: Lakehouse, file: DataFrame, landing_month: str) -> None:
+    """Keep the daily sums of one landed file; its trips are read once, those of earlier files not at all.
+
+    Adding a file again replaces what it gave before.
+    """
+    parts = daily_parts(file.filter(F.col(LANDING_MONTH) == landing_month)).withColumn(LANDING_MONTH, F.lit(landing_month))
+    lake.replace_partition(parts, *DAILY_PARTS, LANDING_MONTH, landing_month)
+
+
+def read_daily_revisions(lake: Lakehouse) -> DataFrame:
+    """The daily measures as they stood after each landed file, for pickup months that have a file of their own."""
+    parts = lake.read(*DAILY_PARTS).withColumn(LANDING_MONTH, F.col(LANDING_MONTH).cast("string"))
+    landed = parts.select(F.col(LANDING_MONTH).alias("_month")).distinct()
+    return daily_revisions(parts.join(landed, year_month("pickup_date") == F.col("_month"), "left_semi"), LANDING_MONTH)
+
+
+def publish_latest_revisions(lake: Lakehouse) -> None:
+    """Make the last revision of every date the daily summary."""
+    last = Window.partitionBy("pickup_date").orderBy(F.desc(LANDING_MONTH))
+    latest = read_daily_revisions(lake).withColumn("_rank", F.row_number().over(last)).filter("_rank = 1")
+    lake.overwrite(latest.select(*DAILY_NAMES).withColumn(YEAR_MONTH, year_month("pickup_date")), *GOLD, [YEAR_MONTH])
+
+
 # ---------------------------------------------------------------------------- load log and catch-up
 
 def finished_months(log: DataFrame) -> DataFrame:

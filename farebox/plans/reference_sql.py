@@ -692,3 +692,24 @@ pr(iter, id, x) AS (
   FROM pr JOIN share s ON s.src = pr.id CROSS JOIN n
   WHERE pr.iter < 300 GROUP BY s.dst)
 SELECT CAST(id AS INTEGER) AS location_id, x / sum(x) OVER () AS rank FROM pr WHERE iter = 300"""
+
+DAILY_SUMMARY_REVISIONS_SQL = LANDED_WITH + f""",
+trips AS (
+  SELECT *, CAST(tpep_pickup_datetime AS DATE) AS pickup_date
+  FROM landed WHERE strftime(tpep_pickup_datetime, '%Y-%m') IN (SELECT landing_month FROM landed)),
+revisions AS (SELECT pickup_date, landing_month AS revision, count(*) AS new_trips FROM trips GROUP BY 1, 2)
+SELECT pickup_date, revision AS landing_month, new_trips, {DAILY_MEASURES}
+FROM revisions JOIN trips USING (pickup_date) WHERE landing_month <= revision GROUP BY ALL"""
+
+PEAK_TRIPS_UNDER_WAY_SQL = LANDED_WITH + """,
+trips AS (SELECT DISTINCT * FROM landed WHERE tpep_pickup_datetime < tpep_dropoff_datetime),
+moments AS (
+  SELECT PULocationID, moment, sum(change) AS change
+  FROM (SELECT PULocationID, tpep_pickup_datetime AS moment, 1 AS change FROM trips
+        UNION ALL SELECT PULocationID, tpep_dropoff_datetime, -1 FROM trips)
+  GROUP BY 1, 2 HAVING sum(change) <> 0),
+levels AS (
+  SELECT PULocationID, moment, CAST(sum(change) OVER w AS BIGINT) AS peak_trips, lead(moment) OVER w AS peak_end
+  FROM moments WINDOW w AS (PARTITION BY PULocationID ORDER BY moment))
+SELECT PULocationID, peak_trips, moment AS peak_start, peak_end
+FROM levels QUALIFY row_number() OVER (PARTITION BY PULocationID ORDER BY peak_trips DESC, moment) = 1"""
