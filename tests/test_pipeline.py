@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -89,6 +90,15 @@ def test_json_export_round_trip_keeps_values(spark):
     assert sorted(map(repr, back.collect())) == sorted(map(repr, export_rows(df).collect()))
 
 
+def test_json_export_is_stored_compressed(spark):
+    lake = _lake(spark)
+    rows = spark.range(2000).selectExpr("id as a_rather_long_field_name", "'2025-10' as year_month")  # made up
+    lake.overwrite(rows, "export", "trips_export", partition_by=["year_month"], fmt="json")
+    files = [path for path in Path(lake.path("export", "trips_export")).rglob("part-*")]
+    assert files and sum(path.stat().st_size for path in files) < 2000 * len('{"a_rather_long_field_name":1}') / 4
+    assert lake.read("export", "trips_export", "json", rows.schema).agg(F.sum("a_rather_long_field_name")).first()[0] == 1999000
+
+
 def test_unknown_and_null_locations_keep_the_trip(spark):
     zones = spark.createDataFrame([(1, "A", "Zone A", "s")], "location_id int, borough string, zone string, "
                                   "service_zone string")
