@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import bounded_broadcast
-
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
 
@@ -20,25 +18,28 @@ def peak_trips_under_way(trips: DataFrame, place: str = "PULocationID") -> DataF
 
     Starts and ends are netted per moment, then summed up in two levels: over
     the days of a place, and over the moments of each day.  So the moments of a
-    busy place are spread over as many tasks as it has days.
+    busy place are spread over as many tasks as it has days.  Each moment also
+    learns which one follows it, so one pass over the trips gives the peaks.
     """
     under_way = trips.filter(F.col(PICKUP) < F.col(DROPOFF))
     ends = F.explode(F.array(F.struct(F.col(PICKUP).alias("at"), F.lit(1).alias("change")),
                              F.struct(F.col(DROPOFF).alias("at"), F.lit(-1).alias("change"))))
     moments = (under_way.select(place, ends.alias("e")).groupBy(place, F.col("e.at").alias("at"))
                .agg(F.sum("e.change").alias("change")).filter("change <> 0").withColumn("day", F.to_date("at")))
-    days = moments.groupBy(place, "day").agg(F.sum("change").alias("net"))
-    earlier = Window.partitionBy(place).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = moments.groupBy(place, "day").agg(F.sum("change").alias("net"), F.min("at").alias("first"))
+    in_order = Window.partitionBy(place).orderBy("day")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     opening = days.select(F.col(place).alias("_place"), F.col("day").alias("_day"),
-                          F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("open"))
+                          F.coalesce(F.sum("net").over(earlier), F.lit(0)).alias("open"),
+                          F.lead("first").over(in_order).alias("next_day"))
     today = Window.partitionBy(place, "day").orderBy("at")
-    levels = (moments.withColumn("risen", F.sum("change").over(today))
-              .join(opening, F.col(place).eqNullSafe(F.col("_place")) & (F.col("day") == F.col("_day")))
-              .select(place, "at", (F.col("open") + F.col("risen")).alias("level")))
-    most = levels.groupBy(place).agg(F.max("level").alias("peak_trips"))
-    peaks = (levels.join(bounded_broadcast(most.withColumnRenamed(place, "_place")),
-                         F.col(place).eqNullSafe(F.col("_place")) & (F.col("level") == F.col("peak_trips")))
-             .groupBy("_place", "peak_trips").agg(F.min("at").alias("peak_start")))
-    # Every moment changes the level, so the next one after the peak's start has fewer.
-    return (levels.join(bounded_broadcast(peaks), F.col(place).eqNullSafe(F.col("_place")) & (F.col("at") > F.col("peak_start")))
-            .groupBy(F.col("_place").alias(place), "peak_trips", "peak_start").agg(F.min("at").alias("peak_end")))
+    # Both sides of the join read the same moments; an equality would filter one side, and they would be made twice.
+    levels = (moments.withColumns({"risen": F.sum("change").over(today), "next": F.lead("at").over(today)})
+              .join(opening, F.col(place).eqNullSafe(F.col("_place")) & F.col("day").eqNullSafe(F.col("_day")))
+              .select(place, "at", (F.col("open") + F.col("risen")).alias("level"),
+                      F.coalesce("next", "next_day").alias("until")))
+    # Every moment changes the level, so the one after the peak's start has fewer.
+    peak = F.min(F.struct((-F.col("level")).alias("below"), "at", "until"))
+    return levels.groupBy(place).agg(peak.alias("peak")).filter("peak.below < 0").select(
+        place, (-F.col("peak.below")).alias("peak_trips"), F.col("peak.at").alias("peak_start"),
+        F.col("peak.until").alias("peak_end"))

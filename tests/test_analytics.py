@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import graph as G
 from farebox.operators import sketches as K
+from farebox.operators.peaks import peak_trips_under_way
 from farebox.plans import analytics as A
 from farebox.plans import inputs as I
 
@@ -165,3 +167,19 @@ def test_command_line_lists_jobs(capsys):
     assert main(["list"]) == 0
     listed = capsys.readouterr().out
     assert "backfill_history" in listed and "stream_export_json" in listed
+
+
+def test_peaks_read_the_trips_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    at = [dt.datetime(2025, 6, d, h) for d, h in ((1, 23), (2, 1), (2, 2), (4, 5))]
+    trips = spark.createDataFrame([(7, at[0], at[2]), (7, at[1], at[3])], "PULocationID int, tpep_pickup_datetime timestamp_ntz, "
+                                  "tpep_dropoff_datetime timestamp_ntz")  # made up
+    found = peak_trips_under_way(trips.mapInArrow(counted, trips.schema)).collect()
+    assert [tuple(r) for r in found] == [(7, 2, at[1], at[2])]
+    assert read.value == 2
