@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import graph as G
 from farebox.operators import sketches as K
+from farebox.operators.models import in_bounded_parts
 from farebox.operators.peaks import peak_trips_under_way
 from farebox.plans import analytics as A
 from farebox.plans import inputs as I
@@ -183,3 +184,12 @@ def test_peaks_read_the_trips_once(spark):
     found = peak_trips_under_way(trips.mapInArrow(counted, trips.schema)).collect()
     assert [tuple(r) for r in found] == [(7, 2, at[1], at[2])]
     assert read.value == 2
+
+
+def test_training_rows_are_spread_over_bounded_partitions(spark):
+    rows = spark.range(0, 1000, 1, 2)
+    spread = in_bounded_parts(rows, 100)
+    assert spread.rdd.getNumPartitions() == 10
+    assert max(spread.rdd.glom().map(len).collect()) <= 110
+    assert sorted(r[0] for r in spread.collect()) == list(range(1000))
+    assert in_bounded_parts(rows, 500) is rows
