@@ -15,6 +15,7 @@ from farebox.plans.lakehouse import Lakehouse
 from farebox.plans.pipeline import (
     BRONZE, CLEANSED, ENRICHED, EXPORT, GOLD, ZONE_LOG, ZONES, backfill, refresh_zone_history, run_month, write_initial_zones,
 )
+from farebox.schema import export_schema
 
 
 @pytest.fixture(scope="module")
@@ -121,3 +122,22 @@ def test_a_run_that_dies_leaves_its_layer_in_the_log(spark, sf0001, monkeypatch)
 
     assert pipeline.catch_up(lake, december, log, "2026-02-15").count() == 1
     assert pipeline.catch_up(lake, december, log, "2026-02-15").count() == 0
+
+
+def test_partitioned_exports_are_written_without_a_shuffle(spark):
+    lake = Lakehouse(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/{uuid.uuid4().hex[:8]}", None)
+    values = {"vendor": F.concat(F.lit("v"), F.col("id") % 3), "tpep_pickup_datetime": F.expr(
+        "timestamp_ntz'2025-06-01' + make_dt_interval(cast(id % 60 as int))")}
+    rows = spark.range(0, 300, 1, 2).select("id", *[
+        values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in export_schema() if f.name != "year_month"])
+    group = uuid.uuid4().hex
+    spark.sparkContext.setJobGroup(group, "export")
+    try:
+        pipeline.write_export(lake, rows)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(group)]
+    assert jobs and all(len(job.stageIds) == 1 for job in jobs)
+    written = pipeline.read_export(lake).groupBy("vendor", "year_month").count().collect()
+    assert len(written) == 6 and sum(r["count"] for r in written) == 300
