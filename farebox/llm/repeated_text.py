@@ -4,7 +4,8 @@ A byte goes if a string of ``LENGTH`` bytes around it also starts earlier. Most
 suffixes of a corpus occur once and need no sorting: every string of that length
 is filed under its least hashed gram, and strings filed under different grams
 differ. Neighbouring strings under one gram form a stretch; a stretch equal to
-an earlier one is decided whole. Only suffixes of the others are sorted: each
+an earlier one is decided whole. Only suffixes of the others are sorted, those of
+a common gram in parts by where in the string the gram lies: each
 task sorts its own, sends them front-coded, and a loser tree merges the sorted
 runs without comparing again what they are known to share.
 """
@@ -26,15 +27,16 @@ _GRAMS = LENGTH - GRAM + 1
 # Text bytes whose stretches, and whose suffixes, meet in one task.
 SHARD_BYTES = 24_000_000
 _PLACE = np.uint64((1 << 24) - 1)
-_FILED = "shard int, grams binary, stretches binary, docs binary, starts binary, counts binary"
-_FOUND = "doc_id long, start long, count long, open_in int"
+_FILED = "shard int, grams binary, stretches binary, docs binary, starts binary, counts binary, grams_at binary"
+_FOUND = "doc_id long, start long, count long, gram_at int, open_in int"
 _RUNS = "shard int, text binary, places binary, shared binary, docs binary, starts binary, counts binary"
-# Suffixes of a sorted run.
-_RUN = 300_000
+# Suffixes of a sorted run, and about how many are merged by one task.
+_RUN, MERGED = 300_000, 3_000_000
 
 
 def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Stretches of strings under one gram: gram hash, hash of the whole stretch, first start, number of starts."""
+    """Stretches of strings under one gram: gram hash, hash of the whole stretch, first start, number of starts,
+    and where the gram lies in the first string."""
     values = mix(np.arange(1, 257, dtype=np.uint64))
     hashes, step = values[data], 1
     while step < GRAM:
@@ -57,12 +59,13 @@ def _windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     edges = np.flatnonzero(changes)
     first, after = edges[:-1], edges[1:]
     first, after = first[inside[first]], after[inside[first]]
-    gram = hashes[first + ((least[first] - first.astype(np.uint64)) & _PLACE).astype(np.int64)]
+    gram_at = ((least[first] - first.astype(np.uint64)) & _PLACE).astype(np.int64)
+    gram = hashes[first + gram_at]
     stretch = (after - first).astype(np.uint64)
     for at in (first, after - 1):
         for k in (0, GRAM, 2 * GRAM, LENGTH - GRAM):
             stretch = mix(stretch * np.uint64(3) + hashes[at + k])
-    return gram, stretch, first, after - first
+    return gram, stretch, first, after - first, gram_at
 
 
 def _pieces(column: pa.Array) -> Iterator[tuple[Slice, int]]:
@@ -84,7 +87,7 @@ def _file(shards: int):
         for batch in batches:
             ids = batch.column(0).to_numpy()
             for part, base in _pieces(batch.column(1)):
-                gram, stretch, first, count = _windows(part.data, part.offsets)
+                gram, stretch, first, count, gram_at = _windows(part.data, part.offsets)
                 row = np.searchsorted(part.offsets, first, side="right") - 1
                 doc, start = ids[part.first + row], first - part.offsets[row] + base
                 shard = ((gram >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
@@ -95,11 +98,12 @@ def _file(shards: int):
                 order = order[np.argsort(shard[order], kind="stable")]
                 cuts = np.flatnonzero(np.diff(shard[order], prepend=-2, append=shards))
                 rows = [(int(shard[order[a]]), *(v[order[a:b]].astype(kind).tobytes() for v, kind in (
-                    (gram, np.uint64), (stretch, np.uint64), (doc, np.int64), (start, np.int64), (count, np.int32))))
+                    (gram, np.uint64), (stretch, np.uint64), (doc, np.int64), (start, np.int64), (count, np.int32),
+                    (gram_at, np.uint8))))
                     for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
-                columns = list(zip(*rows, strict=True)) or [()] * 6
+                columns = list(zip(*rows, strict=True)) or [()] * 7
                 yield pa.record_batch([pa.array(columns[0], pa.int32()), *(pa.array(c, pa.binary()) for c in columns[1:])],
-                                      names=["shard", "grams", "stretches", "docs", "starts", "counts"])
+                                      names=["shard", "grams", "stretches", "docs", "starts", "counts", "grams_at"])
     return run
 
 
@@ -107,9 +111,11 @@ def _column(table: pa.Table | pa.RecordBatch, name: str, kind: type) -> np.ndarr
     return np.frombuffer(b"".join(v.as_py() for v in table.column(name)), kind)
 
 
-def _found(doc: np.ndarray, start: np.ndarray, count: np.ndarray, open_in: pa.Array | None) -> pa.Table:
+def _found(doc: np.ndarray, start: np.ndarray, count: np.ndarray, gram_at: np.ndarray | None = None,
+           open_in: pa.Array | None = None) -> pa.Table:
     """Stretches that are repeated, or still open in a shard."""
     return pa.table({"doc_id": doc, "start": start.astype(np.int64), "count": count.astype(np.int64),
+                     "gram_at": pa.nulls(len(doc), pa.int32()) if gram_at is None else gram_at.astype(np.int32),
                      "open_in": pa.nulls(len(doc), pa.int32()) if open_in is None else open_in})
 
 
@@ -125,7 +131,7 @@ def _decide(table: pa.Table) -> pa.Table:
     wanted = ~new | (np.repeat(distinct, np.diff(np.append(np.flatnonzero(new_gram), len(gram)))) > 1)
     order = order[wanted]
     shard = pa.array(np.full(len(order), table.column("shard")[0].as_py(), np.int32), mask=~new[wanted])
-    return _found(doc[order], start[order], count[order], shard)
+    return _found(doc[order], start[order], count[order], _column(table, "grams_at", np.uint8)[order], shard)
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +259,7 @@ def _merge(table: pa.Table) -> pa.Table:
     doc, start = doc[again], start[again]
     new = np.flatnonzero(np.concatenate([np.ones(min(1, len(doc)), bool),
                                          (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)]))
-    return _found(doc[new], start[new], np.diff(np.append(new, len(doc))), None)
+    return _found(doc[new], start[new], np.diff(np.append(new, len(doc))))
 
 
 def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,6 +283,23 @@ def _keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                pa.array(columns[2], pa.binary())], names=["doc_id", "n_bytes", "removed", "kept"])
 
 
+def _in_parts(unsure: DataFrame, shards: int) -> DataFrame:
+    """Cut the open stretches of large shards, so that a task merges a bounded share of a common gram's suffixes.
+
+    Equal strings hold their least gram at the same place, so each part takes
+    a range of places and no string is compared with those of another part.
+    """
+    sizes = unsure.groupBy("open_in").agg(F.least(F.lit(_GRAMS), F.ceil(F.sum("count") / MERGED)).cast("int").alias("parts"))
+    part = unsure.join(F.broadcast(sizes), "open_in").withColumn("part", F.explode(F.expr(
+        f"sequence((gram_at - count + 1) * parts div {_GRAMS}, gram_at * parts div {_GRAMS})")))
+    # The gram's place falls by one from each string of a stretch to the next.
+    part = part.withColumns({"top": F.least("gram_at", F.expr(f"(({_GRAMS} * (part + 1) - 1) div parts)")),
+                             "low": F.greatest(F.expr("gram_at - count + 1"), F.expr(f"({_GRAMS} * part + parts - 1) div parts"))})
+    return part.select("doc_id", (F.col("start") + F.col("gram_at") - F.col("top")).alias("start"),
+                       (F.col("top") - F.col("low") + 1).alias("count"),
+                       (F.col("open_in") + F.col("part") * shards).cast("int").alias("open_in"))
+
+
 def remove_repeated_text(documents: DataFrame) -> DataFrame:
     """Take out every byte covered by a string of ``LENGTH`` bytes that also starts earlier.
 
@@ -300,7 +323,7 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
     def by_document(spans: DataFrame, name: str) -> DataFrame:
         return spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count", "open_in")).alias(name))
 
-    unsure = by_document(found.filter("open_in is not null"), "open")
+    unsure = by_document(_in_parts(found.filter("open_in is not null"), shards), "open")
     merged = rows.join(unsure, "doc_id").select("doc_id", "text", "open").mapInArrow(_sorted_runs, _RUNS).groupBy(
         "shard").applyInArrow(lambda table: _merge(table), _FOUND)
     repeated = by_document(found.filter("open_in is null").union(merged), "repeated")
@@ -310,4 +333,4 @@ def remove_repeated_text(documents: DataFrame) -> DataFrame:
 
 def _local(table: pa.Table) -> pa.Table:
     doc = _column(table, "docs", np.int64)
-    return _found(doc, _column(table, "starts", np.int64), _column(table, "counts", np.int32), None)
+    return _found(doc, _column(table, "starts", np.int64), _column(table, "counts", np.int32))

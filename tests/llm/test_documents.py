@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from farebox.llm import repeated_text
 from farebox.llm.components import connected_components
 from farebox.llm.fingerprints import GRAM, WINDOW, as_text, compare_with_next, fingerprints
 from farebox.llm.language_model import score_texts
@@ -200,6 +201,21 @@ def test_repeated_text_matches_a_set_of_strings(documents):
     assert sum(s.end - s.start for r in rows for s in r.removed) == sum(r.n_bytes - len(r.kept) for r in rows) > 5000
 
 
+def test_suffixes_of_a_common_gram_are_merged_in_parts(spark, documents, monkeypatch):
+    whole = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(documents).collect()}
+    monkeypatch.setattr(repeated_text, "MERGED", 100)
+    merged = spark.sparkContext.accumulator(0)
+    merge = repeated_text._merge
+
+    def counted(table):
+        merged.add(1)
+        return merge(table)
+
+    monkeypatch.setattr(repeated_text, "_merge", counted)
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_text(documents).collect()} == whole
+    assert merged.value > 10  # all texts fit one shard, which was merged as a whole before
+
+
 @pytest.mark.parametrize("runs", [1, 2, 5])
 def test_loser_tree_merges_front_coded_runs(runs):
     rng = random.Random(runs)
