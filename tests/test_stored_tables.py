@@ -41,6 +41,11 @@ def test_tables_read_by_name_hold_all_rows(lake):
         assert _by_name(lake, table).count() == lake.read(*table, fmt=fmt).count() > 0
 
 
+def test_trip_tables_are_stored_compactly(lake):
+    for table in (BRONZE, CLEANSED, ENRICHED):
+        assert all(path.endswith(".zstd.parquet") for path in lake.read(*table).inputFiles())
+
+
 def test_no_zone_version_ends_before_it_starts(lake, spark, sf0001):
     zones = lake.read(*ZONES)
     assert zones.filter("end_date < effective_date").count() == 0
