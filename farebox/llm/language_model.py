@@ -1,11 +1,14 @@
 """A hashed maximum-entropy language model.
 
 The probability of a word is that of its class in its context times that of the
-word in its class. Classes come from word endings. A softmax over hashed
-features of the words before (the last word, the one before it, and both
-together) predicts the class; relative frequencies over all training texts,
-smoothed, predict the word. The softmax is trained by gradient updates in every
-partition, averaged over partitions; texts are scored in numpy batches.
+word in its class and context. Classes come from word endings. Both are a softmax
+over hashed features of the words before (the last word, the one before it, and
+both together). Inside a class, a word weighs its smoothed frequency over all
+training texts times the exponential of its features' weights. These features pair
+the context with the word, whose part is hashed to one of ``GROUPS`` values: words
+that share it share one factor, so the sum over all words of a class needs one term
+for each value. Both are trained by gradient updates in every partition, averaged
+over partitions; texts are scored in numpy batches.
 """
 
 from __future__ import annotations
@@ -24,6 +27,8 @@ from farebox.llm.storage import stored
 from farebox.llm.words import last_bytes, mix, text_slices, word_hashes
 
 CLASSES = 32  # class 0 is the end of a text
+GROUPS = 16  # hashed values of a word inside its class
+CELLS = CLASSES * GROUPS  # a token's lowest bits: its group, then its class
 FEATURES = 1 << 13
 SMOOTHING = 0.1
 # Text bytes whose words are counted by one task.
@@ -45,14 +50,33 @@ def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         yield part.first, np.insert(hashes, starts[1:], _END), starts + np.arange(len(starts))
 
 
-def _features(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Hashed features of the place before each token, one row per token; none reaches into the text before."""
+def _features(tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed features of the place before each token, one row per token; none reaches into the text before.
+
+    The first predict the token's class, the second, which include that class, its group.
+    """
     before = np.concatenate([[_END], tokens[:-1]])
     before[starts[:-1]] = _END
     skipped = np.concatenate([[_END], before[:-1]])
     skipped[starts[:-1]] = _END
     keys = (before, skipped * np.uint64(3) + np.uint64(1), mix(before) * np.uint64(5) + skipped)
-    return np.stack([mix(k) % np.uint64(FEATURES) for k in keys], 1).astype(np.int64)
+    hashed, group = [mix(k) for k in keys], tokens & np.uint64(CLASSES - 1)
+    # Other bits of the same hashes, scattered by the class.
+    inside = [(h >> np.uint64(32)) + group * np.uint64(0x9E3779B1) for h in hashed]
+    return tuple(np.stack([h % np.uint64(FEATURES) for h in some], 1).astype(np.uint16) for some in (hashed, inside))
+
+
+def _wanted(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's class, and its group inside the class."""
+    cells = (tokens & np.uint64(CELLS - 1)).astype(np.int64)
+    return cells % CLASSES, cells // CLASSES
+
+
+class Constants(NamedTuple):
+    """The softmaxes without context: log shares of the classes, and per class of its groups."""
+
+    classes: np.ndarray
+    groups: np.ndarray
 
 
 def _probabilities(weights: np.ndarray, constant: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -146,7 +170,7 @@ def _count_words(shards: int, common: Common):
 
 def _weigh_words(table: pa.Table, shards: int) -> pa.Table:
     """For the tokens of one shard: per document the sum of log10(count + smoothing) and the number of known
-    tokens, packed by the documents' homes; and in home -1, per class, its tokens and distinct tokens in training."""
+    tokens, packed by the documents' homes; and in home -1, per group of a class, its tokens and distinct tokens in training."""
     def column(name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(v.as_py() for v in table.column(name)), kind)
 
@@ -157,10 +181,10 @@ def _weigh_words(table: pa.Table, shards: int) -> pa.Table:
     starts = np.concatenate([[0], np.cumsum(lengths[:-1], dtype=np.int64)])
     logs = np.add.reduceat(np.log10(counts + SMOOTHING)[at] * times, starts)
     known = np.add.reduceat(np.where(counts[at] > 0, times, 0), starts)
-    group = (words & np.uint64(CLASSES - 1)).astype(np.int64)
+    cell = (words & np.uint64(CELLS - 1)).astype(np.int64)
     docs = np.where(docs >= 0, docs, ~docs)
-    rows = [(-1, np.arange(CLASSES), np.bincount(group, weights=counts, minlength=CLASSES),
-             np.bincount(group[counts > 0], minlength=CLASSES))]
+    rows = [(-1, np.arange(CELLS), np.bincount(cell, weights=counts, minlength=CELLS),
+             np.bincount(cell[counts > 0], minlength=CELLS))]
     home = (mix(docs.astype(np.uint64)) % np.uint64(shards)).astype(np.int64)
     order = np.argsort(home, kind="stable")
     cuts = np.flatnonzero(np.diff(home[order], prepend=-1, append=shards))
@@ -173,7 +197,7 @@ def _weigh_words(table: pa.Table, shards: int) -> pa.Table:
 
 
 def _add_up(table: pa.Table) -> pa.Table:
-    """Sums over all shards, for the documents (or classes) of one home."""
+    """Sums over all shards, for the documents (or groups) of one home."""
     docs, logs, known = (np.frombuffer(b"".join(v.as_py() for v in table.column(n)), kind)
                          for n, kind in (("docs", np.int64), ("logs", np.float64), ("known", np.int64)))
     docs, at = np.unique(docs, return_inverse=True)
@@ -182,32 +206,40 @@ def _add_up(table: pa.Table) -> pa.Table:
                      "n": np.bincount(at, weights=known, minlength=len(docs)).astype(np.int64)})
 
 
-def _train(constant: np.ndarray):
-    """Gradient updates over the texts of a partition; returns its weights in blocks of features."""
+def _update(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, constant: np.ndarray,
+            features: np.ndarray, wanted: np.ndarray) -> None:
+    """One gradient update of a softmax over some tokens."""
+    error = -_probabilities(weights, constant, features)
+    error[np.arange(len(features)), wanted] += 1
+    used = features.T.ravel()
+    order = np.argsort(used, kind="stable")
+    first = np.flatnonzero(np.diff(used[order].astype(np.int32), prepend=-1))
+    rows = used[order[first]]
+    slope = np.add.reduceat(error[order % len(features)], first) / np.float32(len(features))
+    squares[rows] += (slope ** 2).mean(axis=1, keepdims=True)
+    weights[rows] += _STEP * slope / np.sqrt(squares[rows])
+    seen[rows] += np.diff(np.append(first, len(used)))
+
+
+def _train(constants: Constants):
+    """Gradient updates over the texts of a partition; returns its weights in blocks of features, those of the groups last."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros((FEATURES, CLASSES), np.float32)
-        squares = np.full((FEATURES, 1), 1e-3, np.float32)
-        seen = np.zeros(FEATURES, np.float32)
+        models = [(np.zeros((FEATURES, width), np.float32), np.full((FEATURES, 1), 1e-3, np.float32),
+                   np.zeros(FEATURES, np.float32)) for width in (CLASSES, GROUPS)]
         for batch in batches:
             for _, tokens, starts in _tokens(batch.column(0)):
-                features, wanted = _features(tokens, starts), (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
+                features, (classes, groups) = _features(tokens, starts), _wanted(tokens)
                 for i in range(0, len(tokens), _BATCH):
-                    part = features[i:i + _BATCH]
-                    error = -_probabilities(weights, constant, part)
-                    error[np.arange(len(part)), wanted[i:i + _BATCH]] += 1
-                    used = part.T.ravel()
-                    order = np.argsort(used, kind="stable")
-                    rows, first, n = np.unique(used[order], return_index=True, return_counts=True)
-                    slope = np.add.reduceat(error[order % len(part)], first) / len(part)
-                    squares[rows] += (slope ** 2).mean(axis=1, keepdims=True)
-                    weights[rows] += _STEP * slope / np.sqrt(squares[rows])
-                    seen[rows] += n
-        size = FEATURES // _BLOCKS
+                    part = slice(i, i + _BATCH)
+                    _update(*models[0], constants.classes, features[0][part], classes[part])
+                    _update(*models[1], constants.groups[classes[part]], features[1][part], groups[part])
+        blocks = [(s.tobytes(), w.tobytes()) for weights, _, seen in models
+                  for s, w in zip(np.split(seen, _BLOCKS), np.split(weights, _BLOCKS), strict=True)]
         yield pa.record_batch({
-            "block": pa.array(range(_BLOCKS), pa.int32()),
-            "part": pa.array([TaskContext.get().partitionId()] * _BLOCKS, pa.int32()),
-            "seen": pa.array([seen[i * size:(i + 1) * size].tobytes() for i in range(_BLOCKS)], pa.binary()),
-            "weights": pa.array([weights[i * size:(i + 1) * size].tobytes() for i in range(_BLOCKS)], pa.binary())})
+            "block": pa.array(range(len(blocks)), pa.int32()),
+            "part": pa.array([TaskContext.get().partitionId()] * len(blocks), pa.int32()),
+            "seen": pa.array([s for s, _ in blocks], pa.binary()),
+            "weights": pa.array([w for _, w in blocks], pa.binary())})
     return run
 
 
@@ -217,26 +249,31 @@ def _average(table: pa.Table) -> pa.Table:
     for s, w in zip(table.column("seen"), table.column("weights"), strict=True):
         s = np.frombuffer(s.as_py(), np.float32)
         seen = seen + s
-        total = total + s[:, None] * np.frombuffer(w.as_py(), np.float32).reshape(-1, CLASSES)
+        total = total + s[:, None] * np.frombuffer(w.as_py(), np.float32).reshape(len(s), -1)
     mean = (total / np.maximum(seen, 1)[:, None]).astype(np.float32)
     return pa.table({"block": table.column("block").slice(0, 1), "part": pa.array([0], pa.int32()),
                      "seen": pa.array([seen.tobytes()], pa.binary()), "weights": pa.array([mean.tobytes()], pa.binary())})
 
 
-def _score(weights: np.ndarray, constant: np.ndarray, norms: np.ndarray, common: Common):
-    """Tokens of every text, the log10 probability of its classes less the norm of every word's class, and for its
+def _score(weights: tuple[np.ndarray, np.ndarray], constants: Constants, norms: np.ndarray, common: Common):
+    """Tokens of every text, the log10 probability of its classes and groups less the norm of every word's group, and for its
     common tokens the sum of log10(count + smoothing) and the number of known ones."""
     common_logs = np.log10(common.counts + SMOOTHING)
 
+    def logs_of(weights: np.ndarray, constant: np.ndarray, features: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+        found = _probabilities(weights, constant, features)[np.arange(len(features)), wanted]
+        return np.log10(np.maximum(found, 1e-30))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, known, scores, word_logs = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0)]
             for _, tokens, starts in _tokens(batch.column(1)):
-                features, wanted = _features(tokens, starts), (tokens & np.uint64(CLASSES - 1)).astype(np.int64)
-                logs = np.concatenate([np.log10(np.maximum(_probabilities(weights, constant, features[i:i + _BATCH])[
-                    np.arange(min(_BATCH, len(tokens) - i)), wanted[i:i + _BATCH]], 1e-30))
-                    for i in range(0, len(tokens), _BATCH)])
-                scores.append(np.add.reduceat(logs - norms[wanted], starts[:-1]))
+                features, (classes, groups) = _features(tokens, starts), _wanted(tokens)
+                parts = [slice(i, i + _BATCH) for i in range(0, len(tokens), _BATCH)]
+                logs = np.concatenate([
+                    logs_of(weights[0], constants.classes, features[0][part], classes[part])
+                    + logs_of(weights[1], constants.groups[classes[part]], features[1][part], groups[part]) for part in parts])
+                scores.append(np.add.reduceat(logs - norms[groups, classes], starts[:-1]))
                 counts.append(np.diff(starts))
                 places, hits = common.find(tokens)
                 word_logs.append(np.add.reduceat(np.where(hits, common_logs[places], 0), starts[:-1]))
@@ -266,29 +303,30 @@ def score_texts(documents: DataFrame, teaches: str) -> DataFrame:
         rows.mapInArrow(_count_words(shards, common), _COUNTS).groupBy("shard").applyInArrow(
             lambda table: _weigh_words(table, shards), "home int, docs binary, logs binary, known binary")
         .groupBy("home").applyInArrow(lambda table: _add_up(table), "home int, doc_id long, logs double, n long"), "words")
-    classes = np.zeros((2, CLASSES))
-    for group, tokens, distinct in weighed.filter("home = -1").select("doc_id", "logs", "n").collect():
-        classes[:, group] = tokens, distinct
-    of_common = (common.tokens & np.uint64(CLASSES - 1)).astype(np.int64)
-    np.add.at(classes, (0, of_common), common.counts)
-    np.add.at(classes, (1, of_common), common.counts > 0)
-    norms = np.log10(classes[0] + SMOOTHING * (classes[1] + 1))
-    share = (classes[0] + 1) / (classes[0] + 1).sum()
-    constant = np.log(share).astype(np.float32)
+    cells = np.zeros((2, CELLS))
+    for cell, tokens, distinct in weighed.filter("home = -1").select("doc_id", "logs", "n").collect():
+        cells[:, cell] = tokens, distinct
+    of_common = (common.tokens & np.uint64(CELLS - 1)).astype(np.int64)
+    np.add.at(cells, (0, of_common), common.counts)
+    np.add.at(cells, (1, of_common), common.counts > 0)
+    mass = (cells[0] + SMOOTHING * (cells[1] + 1)).reshape(GROUPS, CLASSES)
+    share = cells[0].reshape(GROUPS, CLASSES).sum(axis=0) + 1
+    constants = Constants(np.log(share / share.sum()).astype(np.float32),
+                          np.log(mass / mass.sum(axis=0)).T.astype(np.float32))
 
     schema = "block int, part int, seen binary, weights binary"
-    blocks = rows.filter("teaches").select("text").mapInArrow(_train(constant), schema)
+    blocks = rows.filter("teaches").select("text").mapInArrow(_train(constants), schema)
     # Averaged in two steps, so that no task holds the weights of all partitions.
     blocks = blocks.withColumn("some", F.floor(F.col("part") / 256)).groupBy("block", "some").applyInArrow(
         lambda table: _average(table), schema).groupBy("block").applyInArrow(lambda table: _average(table), schema)
     trained = sorted(blocks.select("block", "weights").collect())
-    weights = np.concatenate([np.frombuffer(w, np.float32).reshape(-1, CLASSES) for _, w in trained]) \
-        if trained else np.zeros((FEATURES, CLASSES), np.float32)
+    flat = np.frombuffer(b"".join(w for _, w in trained), np.float32) if trained else np.zeros(FEATURES * (CLASSES + GROUPS), np.float32)
+    weights = tuple(w.reshape(FEATURES, -1) for w in np.split(flat, [FEATURES * CLASSES]))
 
-    total, distinct = classes.sum(axis=1)
+    total, distinct = cells.sum(axis=1)
     words = weighed.filter("home >= 0").select("doc_id", "logs", "n")
     scored = rows.select("doc_id", "text").mapInArrow(
-        _score(weights, constant, norms, common), "doc_id long, n_tokens long, class_score double, common_logs double, common_known long")
+        _score(weights, constants, np.log10(mass), common), "doc_id long, n_tokens long, class_score double, common_logs double, common_known long")
     logs = F.coalesce("logs", F.lit(0.0)) + F.col("common_logs")
     return scored.join(words, "doc_id", "left").select(
         "doc_id", "n_tokens", (F.coalesce("n", F.lit(0)) + F.col("common_known")).alias("n_known"),

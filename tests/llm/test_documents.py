@@ -373,6 +373,16 @@ def test_context_improves_the_language_model(spark):
     assert scores[0] > scores[1] + 0.1 * 40 * 80
 
 
+def test_context_tells_words_of_one_class_apart(spark):
+    # Made-up words with one ending, each of which is always followed by the same other one.
+    words, rng = [f"w{i}aaaa" for i in range(40)], random.Random(3)
+    rows = [(i, " ".join(words[(start + 7 * k) % 40] for k in range(80)), i % 10 != 0)
+            for i, start in enumerate(rng.randrange(40) for _ in range(400))]
+    scores = score_texts(spark.createDataFrame(rows, "doc_id long, text string, t boolean"), "t").filter(
+        "doc_id % 10 = 0").agg(F.sum("score"), F.sum("base_score")).first()
+    assert scores[0] > scores[1] + 0.4 * 40 * 80
+
+
 def test_mix_reaches_its_targets(documents):
     rows = mix_sources(documents).collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(words_of(t)) for i, t in TEXTS.items()}
